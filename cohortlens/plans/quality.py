@@ -113,8 +113,8 @@ def _describe_sql(source: str, columns, scales=None) -> str:
     for c in columns:
         v = f"CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END"
         parts.append(f"""
-SELECT '{c}' AS column_name, count({c})::BIGINT AS count,
-  {r_sql(mean_sql(c, scales.get(c)), 3)} AS mean, {r_sql(f"stddev_samp({v})", 3)} AS std,
+SELECT '{c}' AS column_name, count({v})::BIGINT AS count,
+  {r_sql(mean_sql(v, scales.get(c)), 3)} AS mean, {r_sql(f"stddev_samp({v})", 3)} AS std,
   {r_sql(f"min({v})", 3)} AS min, {r_sql(f"quantile_cont({v}, 0.25)", 3)} AS q25,
   {r_sql(f"quantile_cont({v}, 0.5)", 3)} AS q50, {r_sql(f"quantile_cont({v}, 0.75)", 3)} AS q75,
   {r_sql(f"max({v})", 3)} AS max

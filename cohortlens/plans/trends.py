@@ -170,33 +170,9 @@ def gender_mean_of_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trend tables from one pass, stacked as (table, key, measure, value) rows."""
-    tables = trend_bundle_of(unified_table(spark, data_dir))
-    return stack_tables(tables)
-
-
-def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """Stack named result tables into one long table: each row carries its table
-    name, its key as JSON text, and one (measure, value) pair."""
-    frames = []
-    for name, df in tables.items():
-        numeric = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "long", "integer")]
-        key_cols = [f.name for f in df.schema.fields if f.name in ("year", "country", "age_group", "gender", "sleep_bucket", "activity_bucket", "social_support", "test", "category")]
-        measures = [c for c in numeric if c not in key_cols]
-        key = F.to_json(F.struct(*[F.col(k) for k in key_cols])) if key_cols else F.lit("{}")
-        frames.append(
-            df.select(
-                F.lit(name).alias("table_name"),
-                key.alias("row_key"),
-                F.inline(F.array(*[
-                    F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-                    for m in measures
-                ])),
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    from cohortlens.plans.bundles import stack_tables
+
+    return stack_tables(trend_bundle_of(unified_table(spark, data_dir)))
 
 
 # Reference SQL ---------------------------------------------------------------
