@@ -28,13 +28,13 @@ from cohortlens.operators.features import encode_features, feature_array, fill_m
 from cohortlens.operators.metrics import classification_report, confusion_matrix, roc_auc, summary_metrics
 from cohortlens.operators.models import WEIGHTED, build_pipeline, candidate_name, feature_importances, score
 from cohortlens.operators.split import balanced_weights, stratified_split, test_quotas
-from cohortlens.plans.unified import unified_table
-from cohortlens.sources.storage import checkpointed, is_complete, output_dir, path_exists, read_text, write_text
+from cohortlens.plans.unified import over_unified, unified_table
+from cohortlens.sources.storage import checkpointed, output_dir, path_exists, read_text, write_text
 from cohortlens.sources.tables import read_table
 
 CONTENT = ["record_id", *P.FEATURE_COLUMNS, "label"]
 METRIC_NAMES = ["accuracy", "f1_macro", "f1_weighted", "roc_auc", "cv_f1_mean", "cv_f1_std"]
-RUN_MARKER = "_RUN_COMPLETE"
+LATEST = "LATEST"
 
 
 # Features and split ------------------------------------------------------------
@@ -127,20 +127,31 @@ def _r4(x):
     return None if x is None else round(x, 4)
 
 
-def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_rows(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """The split feature table, materialised once so the 18 fits do not recompute it."""
-    return checkpointed(split_rows(spark, data_dir))
+    if unified is None:
+        return checkpointed(split_rows(spark, data_dir))
+    imputed = median_impute(encode_features(unified))
+    return checkpointed(stratified_split(imputed, "label", CONTENT, P.SPLIT_SEED, P.TEST_SHARE, folds=P.CV_FOLDS))
 
 
-def run_dir(spark: SparkSession, data_dir: str) -> str:
-    return output_dir(spark, data_dir, "model_run")
+def runs_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder holding one sub-folder per training run and the LATEST pointer."""
+    return output_dir(spark, data_dir, "model_runs")
 
 
 def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           candidates=tuple(P.CANDIDATES)) -> DataFrame:
-    """Training job; returns the leaderboard (one row per candidate)."""
-    out = out_dir or run_dir(spark, data_dir)
-    data = prepared_rows(spark, data_dir)
+                           candidates=tuple(P.CANDIDATES), unified: DataFrame | None = None) -> DataFrame:
+    """Training job; returns the leaderboard (one row per candidate).
+
+    Without ``out_dir`` the run goes to a new folder under ``runs_dir`` and is
+    published by writing the LATEST pointer last, so readers never see a
+    half-written run and a failed run leaves the previous one in place.
+    """
+    base = runs_dir(spark, data_dir)
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    out = out_dir or f"{base}/run-{stamp}"
+    data = prepared_rows(spark, data_dir, unified)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     board, models, all_preds, fold_rows = [], {}, None, []
@@ -196,19 +207,25 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
         "feature_importance": [{"feature": f, "importance": v} for f, v in importances],
     }
     write_text(spark, f"{out}/metadata.json", json.dumps(metadata))
-    write_text(spark, f"{out}/{RUN_MARKER}", "")
+    if out_dir is None:
+        write_text(spark, f"{base}/{LATEST}", out)
     return spark.read.parquet(f"{out}/leaderboard")
 
 
-def run_present(spark: SparkSession, out: str) -> bool:
-    return path_exists(spark, f"{out}/{RUN_MARKER}")
+def latest_run(spark: SparkSession, data_dir: str) -> str | None:
+    """Folder of the last completed training run, or None."""
+    pointer = f"{runs_dir(spark, data_dir)}/{LATEST}"
+    if not path_exists(spark, pointer):
+        return None
+    return read_text(spark, pointer).strip() or None
 
 
 def ensure_trained(spark: SparkSession, data_dir: str) -> str:
-    """The run folder of this data folder, training first if no complete run exists."""
-    out = run_dir(spark, data_dir)
-    if not run_present(spark, out):
-        train_and_select_model(spark, data_dir, out)
+    """The latest run folder of this data folder, training first if there is none."""
+    out = latest_run(spark, data_dir)
+    if out is None:
+        train_and_select_model(spark, data_dir)
+        out = latest_run(spark, data_dir)
     return out
 
 
@@ -228,8 +245,8 @@ def _stored_predictions(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 
 def _fit_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    out = run_dir(spark, data_dir)
-    if run_present(spark, out):
+    out = latest_run(spark, data_dir)
+    if out is not None:
         return _stored_predictions(spark, out, name)
     data = prepared_rows(spark, data_dir)
     model = fit_candidate(name, data.where(F.col("split") == "train"))
@@ -383,3 +400,73 @@ def _vec(c):
 def class_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows per label from the split rule (for checking reports against the split)."""
     return test_quotas(imputed_rows(spark, data_dir), "label", P.TEST_SHARE)
+
+
+# Reference SQL ---------------------------------------------------------------
+
+
+def _case_sql(col: str, mapping, default) -> str:
+    whens = " ".join(
+        f"WHEN {col} = '{k}' THEN {v}" for k, v in mapping.items()
+    )
+    return f"(CASE {whens} ELSE {default} END)"
+
+
+def _flag_sql(cond: str) -> str:
+    return f"(CASE WHEN {cond} THEN 1 ELSE 0 END)"
+
+
+def _encode_sql() -> str:
+    age = f"{_case_sql('age_group', P.AGE_NUMERIC, P.AGE_NUMERIC_DEFAULT)}::DOUBLE"
+    support = _case_sql("social_support", P.SUPPORT_CODES, P.SUPPORT_DEFAULT)
+    return f"""
+SELECT record_id, age_numeric, gender_encoded, country_encoded, is_youth, sleep_hours, sleep_deprived,
+       severely_sleep_deprived, activity_days_per_week, low_activity, anxiety_diagnosis, depression_diagnosis,
+       sought_help, comorbid, social_support_encoded, socially_isolated,
+       sleep_deprived * low_activity AS lifestyle_risk, is_youth * sleep_deprived AS youth_sleep_deprived, label
+FROM (
+  SELECT record_id, {age} AS age_numeric,
+         {_case_sql('gender', P.GENDER_CODES, P.GENDER_DEFAULT)}::INTEGER AS gender_encoded,
+         {_case_sql('country', P.COUNTRY_CODES, P.COUNTRY_DEFAULT)}::INTEGER AS country_encoded,
+         {_flag_sql(f"{age} < {P.YOUTH_AGE_LIMIT}")} AS is_youth,
+         sleep_hours, {_flag_sql("sleep_hours < 6")} AS sleep_deprived,
+         {_flag_sql("sleep_hours < 5")} AS severely_sleep_deprived,
+         activity_days_per_week, {_flag_sql("activity_days_per_week <= 1")} AS low_activity,
+         anxiety_diagnosis, depression_diagnosis, sought_help,
+         {_flag_sql("anxiety_diagnosis = 1 AND depression_diagnosis = 1")} AS comorbid,
+         {support}::INTEGER AS social_support_encoded, {_flag_sql(f"{support} <= 1")} AS socially_isolated,
+         high_risk::INTEGER AS label
+  FROM unified
+) AS e
+"""
+
+
+ENCODE_FEATURES_SQL = over_unified(_encode_sql())
+
+_MEDIAN_COLS = ["sleep_hours", "activity_days_per_week", "anxiety_diagnosis", "depression_diagnosis", "sought_help"]
+
+
+def _impute_sql() -> str:
+    cols = []
+    for c in ["record_id", *P.FEATURE_COLUMNS, "label"]:
+        if c in _MEDIAN_COLS:
+            cast = "DOUBLE" if c == "sleep_hours" else "INTEGER"
+            med = f"(SELECT median({c}) FROM encoded)"
+            fill = med if cast == "DOUBLE" else f"trunc({med})"
+            cols.append(f"coalesce({c}, CAST({fill} AS {cast})) AS {c}")
+        else:
+            cols.append(c)
+    return f"WITH encoded AS ({_encode_sql()}) SELECT {', '.join(cols)} FROM encoded"
+
+
+MEDIAN_IMPUTE_SQL = over_unified(_impute_sql())
+
+FEATURE_MATRIX_SQL = over_unified(
+    f"SELECT record_id, [{', '.join(f'{c}::DOUBLE' for c in P.FEATURE_COLUMNS)}] AS features, label "
+    f"FROM ({_impute_sql()}) AS m"
+)
+
+CLASS_BALANCE_SQL = over_unified(f"""
+SELECT label, count(*)::BIGINT AS n, count(*)::DOUBLE / sum(count(*)) OVER () AS share
+FROM ({_encode_sql()}) AS e GROUP BY label
+""")
