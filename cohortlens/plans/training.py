@@ -48,10 +48,16 @@ def imputed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return median_impute(feature_rows(spark, data_dir))
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Imputed features with ``split`` and ``fold``: the input of every fit."""
-    return stratified_split(imputed_rows(spark, data_dir), "label", CONTENT, P.SPLIT_SEED, P.TEST_SHARE,
-                            folds=P.CV_FOLDS)
+def split_rows(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
+    """Imputed features with ``split`` and ``fold``: the input of every fit.
+
+    The split reads its input three times (bucket totals, positions, label
+    quotas), so the imputed table is materialised first instead of recomputing
+    the median aggregate for each pass.
+    """
+    u = unified if unified is not None else unified_table(spark, data_dir)
+    imputed = checkpointed(median_impute(encode_features(u)))
+    return stratified_split(imputed, "label", CONTENT, P.SPLIT_SEED, P.TEST_SHARE, folds=P.CV_FOLDS)
 
 
 def encode_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +135,7 @@ def _r4(x):
 
 def prepared_rows(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """The split feature table, materialised once so the 18 fits do not recompute it."""
-    if unified is None:
-        return checkpointed(split_rows(spark, data_dir))
-    imputed = median_impute(encode_features(unified))
-    return checkpointed(stratified_split(imputed, "label", CONTENT, P.SPLIT_SEED, P.TEST_SHARE, folds=P.CV_FOLDS))
+    return checkpointed(split_rows(spark, data_dir, unified))
 
 
 def runs_dir(spark: SparkSession, data_dir: str) -> str:
