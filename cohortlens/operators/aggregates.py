@@ -79,13 +79,14 @@ def equal_width_histogram(
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    spark = df.sparkSession
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return F.broadcast(all_bins).join(counted, on="bin", how="left").select(
+    # At most ``bins`` rows: fold them into one map and unfold every bin from it.
+    as_map = counted.agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("_m"))
+    all_bins = as_map.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "_m")
+    return all_bins.select(
         "bin",
         ((F.col("bin") - 1) * F.lit(width) + F.lit(lo)).alias("bin_start"),
         (F.col("bin") * F.lit(width) + F.lit(lo)).alias("bin_end"),
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.coalesce(F.col("_m")[F.col("bin")], F.lit(0)).cast("long").alias("n"),
     )
 
 

@@ -120,30 +120,32 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def one_way_anova(df: DataFrame, value: str | Column, group: str | Column) -> DataFrame:
     """One-way ANOVA of ``value`` across the non-null labels of ``group``.
 
-    Two aggregates: moments per group (partial aggregation, so a hot group costs
-    nothing extra), then sums over the small per-group table. One row:
-    n_groups, n, f_statistic, df_between, df_within, p_value. F and p are null when
-    there are fewer than two groups, n <= k, or the within-group sum of squares is 0.
+    One grouping-sets aggregate gives the moments of every group and of all
+    values together (partial aggregation, so a hot group costs nothing extra);
+    a second aggregate over that small table finishes. The total sum of squares
+    comes from Spark's merged variance, SSW from the group variances, and
+    SSB = SST - SSW. One row: n_groups, n, f_statistic, df_between, df_within,
+    p_value. F and p are null when there are fewer than two groups, n <= k, or
+    the within-group sum of squares is 0.
     """
     v = _finite(col_of(value)).cast("double")
     g = col_of(group)
-    per_group = (
-        df.select(g.alias("_g"), v.alias("_v"))
-        .where(F.col("_g").isNotNull() & F.col("_v").isNotNull())
-        .groupBy("_g")
-        .agg(F.count("_v").alias("ng"), F.avg("_v").alias("mg"), F.var_pop("_v").alias("vg"))
+    kept = df.select(g.alias("_g"), v.alias("_v")).where(F.col("_g").isNotNull() & F.col("_v").isNotNull())
+    moments = kept.groupingSets([["_g"], []], "_g").agg(
+        F.grouping_id("_g").alias("_all"),
+        F.count("_v").alias("ng"),
+        F.var_pop("_v").alias("vg"),
     )
-    # The grand mean is a scalar subquery over the per-group table: computed once
-    # and handed to the next aggregate as a constant, with no join.
-    grand = per_group.select(F.sum(F.col("ng") * F.col("mg")) / F.sum("ng")).scalar()
-    totals = per_group.agg(
-        F.count(F.lit(1)).alias("k"),
-        F.sum("ng").alias("n"),
-        F.sum(F.col("ng") * F.col("vg")).alias("ssw"),
-        F.sum(F.col("ng") * (F.col("mg") - grand) * (F.col("mg") - grand)).alias("ssb"),
+    is_group = F.col("_all") == 0
+    totals = moments.agg(
+        F.count_if(is_group).alias("k"),
+        F.max(F.when(~is_group, F.col("ng"))).alias("n"),
+        F.sum(F.when(is_group, F.col("ng") * F.col("vg"))).alias("ssw"),
+        F.max(F.when(~is_group, F.col("ng") * F.col("vg"))).alias("sst"),
     )
     k, n = F.col("k").cast("double"), F.col("n").cast("double")
-    out = totals.withColumn("df_between", k - 1.0).withColumn("df_within", n - k)
+    out = totals.withColumn("ssb", F.greatest(F.col("sst") - F.col("ssw"), F.lit(0.0)))
+    out = out.withColumn("df_between", k - 1.0).withColumn("df_within", n - k)
     defined = (F.col("k") >= 2) & (F.col("n") > F.col("k")) & (F.col("ssw") > 0)
     f = F.when(defined, (F.col("ssb") / F.col("df_between")) / (F.col("ssw") / F.col("df_within")))
     out = out.withColumn("f_statistic", f)
