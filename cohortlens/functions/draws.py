@@ -1,0 +1,59 @@
+"""Pseudo-random draws as column expressions keyed by a row key.
+
+Every draw hashes the text ``'<seed>:<tag>:<key>'`` to a uniform number strictly
+between 0 and 1, with a different tag per draw. The result depends only on the
+key, so it does not change with partitioning, and the same recipe can be
+written in any SQL engine that has md5 (``conv`` of the first 8 hex digits).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cohortlens.functions.columns import clip, col_of, round_half_even
+
+TWO_32 = 4294967296.0
+
+
+def uniform(seed: int, tag: str, key: str | Column) -> Column:
+    text = F.concat(F.lit(f"{seed}:{tag}:"), col_of(key).cast("string"))
+    top = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return (top.cast("double") + F.lit(0.5)) / F.lit(TWO_32)
+
+
+def categorical(u: Column, values: Sequence, weights: Sequence[float]) -> Column:
+    """The first value whose cumulative weight exceeds ``u``."""
+    out = None
+    total = 0.0
+    for value, w in zip(values[:-1], weights[:-1]):
+        total += w
+        cond = u < F.lit(total)
+        out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
+    last = F.lit(values[-1])
+    return last if out is None else out.otherwise(last)
+
+
+def bernoulli(u: Column, p: float) -> Column:
+    """0/1 flag that is 1 with probability ``p``."""
+    return categorical(u, [0, 1], [1.0 - p, p])
+
+
+def uniform_int(u: Column, lo: int, hi: int) -> Column:
+    return (F.lit(lo) + F.floor(u * F.lit(hi - lo + 1))).cast("int")
+
+
+def normal(u1: Column, u2: Column, mean: float, sd: float, lo: float, hi: float, digits: int = 1) -> Column:
+    """Box-Muller normal draw, clipped to [lo, hi], then rounded half to even."""
+    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+    return round_half_even(clip(F.lit(mean) + F.lit(sd) * z, lo, hi), digits)
+
+
+def negative_binomial(u1: Column, u2: Column, p: float) -> Column:
+    """Failures before the second success with success probability ``p``: the sum
+    of two geometric draws (r = 2)."""
+    q = math.log(1.0 - p)
+    return (F.floor(F.log(u1) / F.lit(q)) + F.floor(F.log(u2) / F.lit(q))).cast("int")

@@ -335,13 +335,17 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, model_dir: str | No
     )
 
 
-def score_profiles(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def score_profiles(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                   age_map=P.AGE_NUMERIC) -> DataFrame:
     """Score every request row with the saved model: probability (4 decimals), the
-    predicted class and a risk level from the unrounded probability."""
+    predicted class and a risk level from the unrounded probability.
+
+    ``age_map`` defaults to the training encoding; ``P.AGE_NUMERIC_DASHBOARD``
+    gives the dashboard's variant, which encodes 11-12 as 11.5 (youth)."""
     out = model_dir or ensure_trained(spark, data_dir)
     model = load_model(spark, f"{out}/model")
     requests = read_table(spark, data_dir, "score_requests")
-    features = fill_missing(encode_features(requests, label=None, keep=("request_id",)), 0.0)
+    features = fill_missing(encode_features(requests, age_map=age_map, label=None, keep=("request_id",)), 0.0)
     scored = score(model, features, keep=("request_id",))
     return scored.select(
         "request_id",

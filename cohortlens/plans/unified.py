@@ -112,24 +112,30 @@ def over_unified(body: str) -> str:
     return f"WITH unified AS ({UNIFIED_TABLE_SQL}) SELECT * FROM ({body}) AS result"
 
 
-def harmonized_adult(spark: SparkSession, data_dir: str) -> DataFrame:
-    return harmonize_adult(read_table(spark, data_dir, "adult_survey"))
+def harmonized_adult(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Adult survey scored and mapped to the unified schema (every row kept)."""
+    return harmonize_adult(read_table(spark, data_dir, "adult_survey", fmt))
 
 
-def harmonized_canada(spark: SparkSession, data_dir: str) -> DataFrame:
-    return harmonize_canada(read_table(spark, data_dir, "school_survey_ca"))
+def harmonized_canada(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Canadian school survey scored, friends recoded to support, mapped to the unified schema."""
+    return harmonize_canada(read_table(spark, data_dir, "school_survey_ca", fmt))
 
 
-def harmonized_pakistan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return harmonize_pakistan(read_table(spark, data_dir, "school_survey_pk"))
+def harmonized_pakistan(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Pakistani school survey scored and mapped to the unified schema."""
+    return harmonize_pakistan(read_table(spark, data_dir, "school_survey_pk", fmt))
 
 
-def unified_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy unified table: scored, conformed, stacked, incomplete rows dropped."""
+def unified_table(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Lazy unified table: scored, conformed, stacked, incomplete rows dropped.
+
+    ``fmt`` selects Parquet or CSV raw exports (see ``read_table``).
+    """
     stacked = union_sources(
-        harmonized_adult(spark, data_dir),
-        harmonized_canada(spark, data_dir),
-        harmonized_pakistan(spark, data_dir),
+        harmonized_adult(spark, data_dir, fmt),
+        harmonized_canada(spark, data_dir, fmt),
+        harmonized_pakistan(spark, data_dir, fmt),
     )
     return drop_incomplete(stacked)
 

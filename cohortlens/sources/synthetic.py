@@ -1,0 +1,171 @@
+"""Survey tables generated from published marginals, for any number of keys.
+
+Each generator takes a DataFrame of row keys and adds the columns of one raw
+survey export, drawing every value from a hash of (seed, column, key). The work
+is one projection per row: no shuffle, no driver-side loop, the same rows for
+the same keys on any cluster. Conditional rules of the published surveys
+(extra bad days after a diagnosis or short sleep, higher rates for girls or
+senior grades) are applied as ``when`` expressions on the drawn columns.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cohortlens import presets as P
+from cohortlens.functions.columns import clip
+from cohortlens.functions.draws import bernoulli, categorical, negative_binomial, normal, uniform, uniform_int
+from cohortlens.operators.harmonize import (
+    drop_incomplete,
+    harmonize_adult,
+    harmonize_canada,
+    harmonize_pakistan,
+    union_sources,
+)
+from cohortlens.sources.tables import RAW_SCHEMAS
+
+
+def _u(seed: int, key: str):
+    return lambda tag: uniform(seed, tag, key)
+
+
+def _cat(u: Column, spec) -> Column:
+    values, weights = spec
+    return categorical(u, values, weights)
+
+
+def _normal(u, tag: str, spec) -> Column:
+    mean, sd, lo, hi = spec
+    return normal(u(f"{tag}_1"), u(f"{tag}_2"), mean, sd, lo, hi)
+
+
+def _conform(df: DataFrame, name: str) -> DataFrame:
+    """Project to the raw export's columns and types; columns not drawn are null."""
+    out = []
+    for item in RAW_SCHEMAS[name].split(","):
+        col, typ = item.strip().split(" ", 1)
+        out.append((F.col(col) if col in df.columns else F.lit(None)).cast(typ).alias(col))
+    return df.select(*out)
+
+
+def grade_age_group(grade: Column) -> Column:
+    """Grade g is the age group '(g+5)-(g+6)'."""
+    return F.concat((grade + 5).cast("string"), F.lit("-"), (grade + 6).cast("string"))
+
+
+def synthesize_adult(keys: DataFrame, key: str = "record_id") -> DataFrame:
+    u = _u(P.ADULT_SEED, key)
+    lo_y, hi_y = P.SYNTHETIC_YEARS
+    anxiety = bernoulli(u("anxiety"), P.ADULT_ANXIETY_P)
+    depression = bernoulli(u("depression"), P.ADULT_DEPRESSION_P)
+    sleep = _normal(u, "sleep", P.ADULT_SLEEP)
+    _, p = P.ADULT_BAD_DAYS_NEGBIN
+    days = clip(negative_binomial(u("days_1"), u("days_2"), p), 0, 30)
+    drawn = keys.select(
+        F.col(key).alias("response_id"),
+        uniform_int(u("year"), lo_y, hi_y).alias("year"),
+        categorical(u("state"), P.ADULT_STATES, [1.0 / len(P.ADULT_STATES)] * len(P.ADULT_STATES)).alias("state"),
+        _cat(u("age_group"), P.ADULT_AGE_GROUPS).alias("age_group"),
+        _cat(u("gender"), P.ADULT_GENDERS).alias("gender"),
+        days.alias("_days"),
+        sleep.alias("sleep_hours"),
+        uniform_int(u("activity"), 0, 7).alias("physical_activity_days"),
+        _cat(u("support"), P.ADULT_SUPPORT).alias("social_support"),
+        anxiety.alias("anxiety_diagnosis"),
+        depression.alias("depression_diagnosis"),
+        bernoulli(u("treatment"), P.ADULT_TREATMENT_P).alias("sought_treatment"),
+        F.lit("USA").alias("country"),
+        u("shift_diagnosis").alias("_u_dx"),
+        u("shift_sleep").alias("_u_sleep"),
+    )
+    dx_lo, dx_hi = P.ADULT_DIAGNOSIS_SHIFT
+    sl_lo, sl_hi = P.ADULT_SHORT_SLEEP_SHIFT
+    diagnosed = (F.col("anxiety_diagnosis") == 1) | (F.col("depression_diagnosis") == 1)
+    days = F.when(diagnosed, clip(F.col("_days") + uniform_int(F.col("_u_dx"), dx_lo, dx_hi), 0, 30)).otherwise(F.col("_days"))
+    drawn = drawn.withColumn("_days", days)
+    days = F.when(F.col("sleep_hours") < 6, clip(F.col("_days") + uniform_int(F.col("_u_sleep"), sl_lo, sl_hi), 0, 30)).otherwise(F.col("_days"))
+    return _conform(drawn.withColumn("poor_mental_health_days", days), "adult_survey")
+
+
+def synthesize_canada(keys: DataFrame, key: str = "record_id") -> DataFrame:
+    u = _u(P.CANADA_SEED, key)
+    lo_y, hi_y = P.SYNTHETIC_YEARS
+    g_lo, g_hi = P.CANADA_GRADES
+    gender = _cat(u("gender"), P.CANADA_GENDERS)
+    grade = uniform_int(u("grade"), g_lo, g_hi)
+    distress = F.when(gender == "Female", bernoulli(u("distress_female"), P.CANADA_DISTRESS_FEMALE_P)).otherwise(
+        bernoulli(u("distress"), P.CANADA_DISTRESS_P))
+    drawn = keys.select(
+        F.col(key).alias("response_id"),
+        uniform_int(u("year"), lo_y, hi_y).alias("year"),
+        _cat(u("province"), P.CANADA_PROVINCES).alias("province"),
+        F.concat(F.lit("Grade "), grade.cast("string")).alias("grade"),
+        gender.alias("gender"),
+        _cat(u("self_rating"), P.CANADA_SELF_RATING).alias("self_rated_mental_health"),
+        distress.alias("high_psychological_distress"),
+        bernoulli(u("anxiety"), P.CANADA_ANXIETY_P).alias("anxiety_symptoms"),
+        bernoulli(u("depression"), P.CANADA_DEPRESSION_P).alias("depression_symptoms"),
+        _normal(u, "sleep", P.CANADA_SLEEP).alias("sleep_hours_school_night"),
+        _normal(u, "screen", P.CANADA_SCREEN).alias("screen_time_hours"),
+        uniform_int(u("activity"), 0, 7).alias("physical_activity_days_per_week"),
+        _cat(u("friends"), P.CANADA_FRIENDS).alias("close_friends"),
+        bernoulli(u("help"), P.CANADA_HELP_P).alias("sought_help"),
+        F.lit("Canada").alias("country"),
+        grade_age_group(grade).alias("age_group"),
+    )
+    return _conform(drawn, "school_survey_ca")
+
+
+def synthesize_pakistan(keys: DataFrame, key: str = "record_id") -> DataFrame:
+    u = _u(P.PAKISTAN_SEED, key)
+    lo_y, hi_y = P.SYNTHETIC_YEARS
+    g_lo, g_hi = P.PAKISTAN_GRADES
+    gender = _cat(u("gender"), P.PAKISTAN_GENDERS)
+    grade = uniform_int(u("grade"), g_lo, g_hi)
+    anxiety = F.when(gender == "Female", bernoulli(u("anxiety_female"), P.PAKISTAN_ANXIETY_FEMALE_P)).otherwise(
+        bernoulli(u("anxiety"), P.PAKISTAN_ANXIETY_P))
+    depression = F.when(grade >= P.PAKISTAN_SENIOR_GRADE,
+                        bernoulli(u("depression_senior"), P.PAKISTAN_DEPRESSION_SENIOR_P)).otherwise(
+        bernoulli(u("depression"), P.PAKISTAN_DEPRESSION_P))
+    drawn = keys.select(
+        F.col(key).alias("response_id"),
+        uniform_int(u("year"), lo_y, hi_y).alias("year"),
+        _cat(u("province"), P.PAKISTAN_PROVINCES).alias("province"),
+        F.concat(F.lit("Grade "), grade.cast("string")).alias("grade"),
+        gender.alias("gender"),
+        anxiety.alias("anxiety_symptoms"),
+        depression.alias("depression_symptoms"),
+        _normal(u, "sleep", P.PAKISTAN_SLEEP).alias("sleep_hours_school_night"),
+        _cat(u("activity"), P.PAKISTAN_ACTIVITY).alias("physical_activity_days_per_week"),
+        _cat(u("support"), P.PAKISTAN_SUPPORT).alias("social_support"),
+        bernoulli(u("help"), P.PAKISTAN_HELP_P).alias("sought_help"),
+        _cat(u("self_rating"), P.PAKISTAN_SELF_RATING).alias("self_rated_mental_health"),
+        F.lit("Pakistan").alias("country"),
+        grade_age_group(grade).alias("age_group"),
+    )
+    return _conform(drawn, "school_survey_pk")
+
+
+def synthesize_surveys(keys: DataFrame, key: str = "record_id") -> dict[str, DataFrame]:
+    """Split keys between the three surveys by key residue (50:15:10 like the
+    published sample sizes) and generate each survey's raw export."""
+    residue = F.pmod(F.col(key), F.lit(P.SYNTHETIC_KEY_MODULUS))
+    adult = keys.where(residue.isin(list(P.SYNTHETIC_ADULT_RESIDUES)))
+    canada = keys.where(residue.isin(list(P.SYNTHETIC_CANADA_RESIDUES)))
+    pakistan = keys.where(~residue.isin(list(P.SYNTHETIC_ADULT_RESIDUES) + list(P.SYNTHETIC_CANADA_RESIDUES)))
+    return {
+        "adult_survey": synthesize_adult(adult, key),
+        "school_survey_ca": synthesize_canada(canada, key),
+        "school_survey_pk": synthesize_pakistan(pakistan, key),
+    }
+
+
+def synthetic_unified(keys: DataFrame, key: str = "record_id") -> DataFrame:
+    """Generated raw exports for ``keys``, harmonised into the unified table."""
+    raw = synthesize_surveys(keys, key)
+    return drop_incomplete(union_sources(
+        harmonize_adult(raw["adult_survey"]),
+        harmonize_canada(raw["school_survey_ca"]),
+        harmonize_pakistan(raw["school_survey_pk"]),
+    ))

@@ -45,8 +45,8 @@ RAW_SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def without_nan(df: DataFrame) -> DataFrame:
@@ -61,9 +61,28 @@ def without_nan(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table; known survey tables get their fixed schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one input table; known survey tables get their fixed schema.
+
+    ``fmt`` is "parquet" (one ``<name>.parquet`` file or folder) or "csv" (a
+    ``<name>.csv`` file or folder of CSV parts with a header line). CSV exports
+    need the fixed schema: empty fields and the text NaN become null. Free-text
+    fields may hold quoted line breaks, so CSV files are parsed whole (one task
+    per file); deliver large CSV exports as many files.
+    """
     reader = spark.read
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
+    if fmt == "csv":
+        if name not in RAW_SCHEMAS:
+            raise ValueError(f"CSV input needs a fixed schema; none is known for {name!r}")
+        # Doubles are read as text and cast, which accepts NaN in any letter case.
+        fields = [item.strip().split(" ", 1) for item in RAW_SCHEMAS[name].split(",")]
+        text_ddl = ", ".join(f"{c} {'string' if t == 'double' else t}" for c, t in fields)
+        raw = spark.read.schema(text_ddl).options(
+            header="true", mode="FAILFAST", multiLine="true", escape='"',
+            ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+        ).csv(table_path(data_dir, name, "csv"))
+        typed = raw.select(*[F.col(c).cast(t).alias(c) if t == "double" else F.col(c) for c, t in fields])
+        return without_nan(typed)
     return without_nan(reader.parquet(table_path(data_dir, name)))

@@ -104,3 +104,13 @@ def test_trend_bundle_equals_single_tables(spark, odd_dir):
         else:
             single = getattr(trends, name + "_of")(u)
         assert sorted(map(tuple, bundle[name].collect())) == sorted(map(tuple, single.select(*bundle[name].columns).collect())), name
+
+
+def test_raw_csv_exports_load_like_parquet(spark, odd_dir, tmp_path):
+    import pandas as pd
+
+    for name in ["adult_survey", "school_survey_ca", "school_survey_pk"]:
+        table = pd.read_parquet(f"{odd_dir}/{name}.parquet", dtype_backend="numpy_nullable")
+        table.to_csv(tmp_path / f"{name}.csv", index=False)
+    from_csv = unified.unified_table(spark, str(tmp_path), fmt="csv")
+    assert_same_rows(from_csv, run_sql(odd_dir, unified.UNIFIED_TABLE_SQL))
