@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cohortlens import presets as P
 from cohortlens.operators.ranking import range_bucket, running_total
 
-AUC_BUCKETS = 4096
+# Fine buckets: model probabilities crowd near 0, and each bucket is one window task.
+AUC_BUCKETS = 1 << 20
 
 
 def confusion_matrix(preds: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.ranking import range_bucket, running_total
 
-DEFAULT_BUCKETS = 1024
+DEFAULT_BUCKETS = 1 << 14
 APPROX_ACCURACY = 10_000  # relative rank error 1e-4
 
 

@@ -155,3 +155,19 @@ def test_training_job_laws(spark, small_dir):
 def test_loading_an_absent_model_fails(spark):
     with pytest.raises(FileNotFoundError):
         training.load_model(spark, tempfile.mkdtemp(prefix="no-model-") + "/missing")
+
+
+def test_positions_cover_each_label_once_with_a_large_copy_group(spark):
+    from cohortlens.operators.split import label_positions
+
+    # A third of the rows are copies of one row, the rest distinct.
+    rows = [(7, 1, 0.5)] * 1500 + [(i, i % 2, float(i % 11)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "record_id long, label int, x double").repartition(9)
+    pos = label_positions(df, "label", ["record_id", "x", "label"], 42, copy_salts=16)
+    for lab in (0, 1):
+        got = sorted(r.position for r in pos.where(F.col("label") == lab).select("position").collect())
+        assert got == list(range(len(got)))
+    split = stratified_split(df, "label", ["record_id", "x", "label"], 42, 0.2)
+    again = stratified_split(df.repartition(4), "label", ["record_id", "x", "label"], 42, 0.2)
+    key = ["record_id", "label", "x", "split"]
+    assert sorted(map(tuple, split.select(*key).collect())) == sorted(map(tuple, again.select(*key).collect()))
