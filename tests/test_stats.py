@@ -156,3 +156,17 @@ def test_full_analysis_runs(spark, small_dir):
     out = bundles.run_full_analysis(spark, small_dir)
     names = {r.table_name for r in out.select("table_name").distinct().collect()}
     assert {"yearly_trends", "sleep_correlation", "significance_bundle", "key_findings"} <= names
+
+
+def test_correlation_bundle_equals_its_parts(spark, odd_dir):
+    out = significance.correlation_bundle(spark, odd_dir)
+    got = {(r.table_name, r.row_key, r.measure): r.value for r in out.collect()}
+    sleep = significance.sleep_correlation(spark, odd_dir).collect()[0]
+    assert got[("sleep_correlation", "{}", "correlation")] == sleep.correlation
+    assert got[("sleep_correlation", "{}", "p_value")] == sleep.p_value
+    country = significance.country_test(spark, odd_dir).collect()[0]
+    assert got[("country_test", "{}", "t_statistic")] == country.t_statistic
+    support = {r.social_support: r.avg_risk_score for r in profiles.support_profile(spark, odd_dir).collect()}
+    for label, value in support.items():
+        key = '{"social_support":"' + label + '"}'
+        assert got[("support_profile", key, "avg_risk_score")] == value

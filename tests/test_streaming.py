@@ -78,3 +78,15 @@ def test_build_unified_table_writes_table_and_summary(spark, small_dir):
     written = unified.build_unified_table(spark, small_dir, out)
     assert_same_rows(written, run_sql(small_dir, unified.UNIFIED_TABLE_SQL))
     assert spark.read.parquet(f"{out}/summary_stats").count() == 8
+
+
+def test_setup_builds_only_missing_outputs(spark, small_dir):
+    previous = spark.conf.get("spark.cohortlens.workspace")
+    spark.conf.set("spark.cohortlens.workspace", tempfile.mkdtemp(prefix="setup-ws-"))
+    try:
+        first = {r.stage: (r.position, r.action) for r in exports.setup_missing_outputs(spark, small_dir).collect()}
+        assert first == {"unified_table": (1, "built"), "model": (2, "built")}
+        second = {r.stage: r.action for r in exports.setup_missing_outputs(spark, small_dir).collect()}
+        assert second == {"unified_table": "skipped", "model": "skipped"}
+    finally:
+        spark.conf.set("spark.cohortlens.workspace", previous)
