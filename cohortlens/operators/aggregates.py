@@ -54,6 +54,11 @@ def contingency(df: DataFrame, row: str, col: str, count_name: str = "n") -> Dat
     """
     kept = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
     counts = kept.groupBy(row, col).agg(F.count(F.lit(1)).alias(count_name))
+    return fill_grid(counts, row, col, count_name)
+
+
+def fill_grid(counts: DataFrame, row: str, col: str, count_name: str) -> DataFrame:
+    """Complete a table of observed (row, col, count) cells with 0 for absent pairs."""
     labels = counts.agg(
         F.collect_set(row).alias("_rows"), F.collect_set(col).alias("_cols")
     )

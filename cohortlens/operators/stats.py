@@ -136,25 +136,7 @@ def one_way_anova(df: DataFrame, value: str | Column, group: str | Column) -> Da
         F.count("_v").alias("ng"),
         F.var_pop("_v").alias("vg"),
     )
-    is_group = F.col("_all") == 0
-    totals = moments.agg(
-        F.count_if(is_group).alias("k"),
-        F.max(F.when(~is_group, F.col("ng"))).alias("n"),
-        F.sum(F.when(is_group, F.col("ng") * F.col("vg"))).alias("ssw"),
-        F.max(F.when(~is_group, F.col("ng") * F.col("vg"))).alias("sst"),
-    )
-    k, n = F.col("k").cast("double"), F.col("n").cast("double")
-    out = totals.withColumn("ssb", F.greatest(F.col("sst") - F.col("ssw"), F.lit(0.0)))
-    out = out.withColumn("df_between", k - 1.0).withColumn("df_within", n - k)
-    defined = (F.col("k") >= 2) & (F.col("n") > F.col("k")) & (F.col("ssw") > 0)
-    f = F.when(defined, (F.col("ssb") / F.col("df_between")) / (F.col("ssw") / F.col("df_within")))
-    out = out.withColumn("f_statistic", f)
-    return out.select(
-        F.coalesce(F.col("k"), F.lit(0)).cast("long").alias("n_groups"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        "f_statistic", "df_between", "df_within",
-        f_upper_tail(F.col("f_statistic"), F.col("df_between"), F.col("df_within")).alias("p_value"),
-    )
+    return anova_from_moments(moments)
 
 
 def chi_square_independence(df: DataFrame, row: str, col: str, yates: bool = True) -> DataFrame:
@@ -165,7 +147,12 @@ def chi_square_independence(df: DataFrame, row: str, col: str, yates: bool = Tru
     p_value. The table has one cell per pair of observed labels, so the work after
     the first aggregate is bounded by rows x columns of the table.
     """
-    cells = contingency(df, row, col, "o")
+    return chi_square_from_cells(contingency(df, row, col, "o"), row, col, "o", yates)
+
+
+def chi_square_from_cells(cells: DataFrame, row: str, col: str, count: str = "o", yates: bool = True) -> DataFrame:
+    """The chi-square test from a full grid of cell counts (absent pairs as 0)."""
+    cells = cells.select(row, col, F.col(count).alias("o"))
     margins_r = cells.groupBy(row).agg(F.sum("o").alias("_r"))
     margins_c = cells.groupBy(col).agg(F.sum("o").alias("_c"))
     full = cells.join(margins_r, row).join(margins_c, col)
@@ -192,6 +179,30 @@ def chi_square_independence(df: DataFrame, row: str, col: str, yates: bool = Tru
     return stat.withColumn("p_value", chi2_upper_tail(F.col("chi2_statistic"), F.col("degrees_of_freedom")))
 
 
+def anova_from_moments(moments: DataFrame) -> DataFrame:
+    """The one-way ANOVA from per-group rows (``_all`` = 0) and one all-values row
+    (``_all`` = 1), each with count ``ng`` and population variance ``vg``."""
+    is_group = F.col("_all") == 0
+    totals = moments.agg(
+        F.count_if(is_group).alias("k"),
+        F.max(F.when(~is_group, F.col("ng"))).alias("n"),
+        F.sum(F.when(is_group, F.col("ng") * F.col("vg"))).alias("ssw"),
+        F.max(F.when(~is_group, F.col("ng") * F.col("vg"))).alias("sst"),
+    )
+    k, n = F.col("k").cast("double"), F.col("n").cast("double")
+    out = totals.withColumn("ssb", F.greatest(F.col("sst") - F.col("ssw"), F.lit(0.0)))
+    out = out.withColumn("df_between", k - 1.0).withColumn("df_within", n - k)
+    defined = (F.col("k") >= 2) & (F.col("n") > F.col("k")) & (F.col("ssw") > 0)
+    f = F.when(defined, (F.col("ssb") / F.col("df_between")) / (F.col("ssw") / F.col("df_within")))
+    out = out.withColumn("f_statistic", f)
+    return out.select(
+        F.coalesce(F.col("k"), F.lit(0)).cast("long").alias("n_groups"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        "f_statistic", "df_between", "df_within",
+        f_upper_tail(F.col("f_statistic"), F.col("df_between"), F.col("df_within")).alias("p_value"),
+    )
+
+
 def effect_size(d: Column) -> Column:
     return effect_size_label(d, P.EFFECT_SIZE_BANDS, P.EFFECT_SIZE_TOP)
 

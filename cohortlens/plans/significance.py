@@ -10,7 +10,10 @@ from cohortlens import presets as P
 from cohortlens.functions.columns import exact_mean, round_half_even as r
 from cohortlens.operators.cohort import Cohort
 from cohortlens.operators.describe import describe
+from cohortlens.operators.aggregates import fill_grid
 from cohortlens.operators.stats import (
+    anova_from_moments,
+    chi_square_from_cells,
     chi_square_independence,
     correlation_matrix,
     effect_size,
@@ -187,20 +190,95 @@ HYPOTHESES = {
 }
 
 
+def significance_tables_of(u: DataFrame) -> dict[str, DataFrame]:
+    """The gender, age, sleep and help-seeking tests from one scan of ``u``.
+
+    One grouping-sets aggregate yields the conditional moments of the two
+    t-tests (grand total), the score moments per age group, and the counts per
+    (high_risk, sought_help) cell; the small result is kept in memory and each
+    test is finished from it exactly as its single-test query does.
+    """
+    score = F.col(P.SCORE)
+    sides = {
+        "male": F.col("gender") == "Male", "female": F.col("gender") == "Female",
+        "short": F.col("sleep_hours") < 6, "good": F.col("sleep_hours") >= 7,
+    }
+    aggs = [F.grouping_id("age_group", "high_risk", "sought_help").alias("_gid"),
+            F.count(F.lit(1)).alias("_rows"), F.count(score).alias("ng"), F.var_pop(score).alias("vg")]
+    with_age = F.when(F.col("age_group").isNotNull(), score)
+    aggs += [F.count(with_age).alias("_ng_all"), F.var_pop(with_age).alias("_vg_all")]
+    for name, cond in sides.items():
+        v = F.when(cond, score)
+        aggs += [F.count(v).alias(f"_{name}_n"), exact_mean(v, 2).alias(f"_{name}_mean"),
+                 F.var_samp(v).alias(f"_{name}_var")]
+    moments = u.groupingSets(
+        [["age_group"], ["high_risk", "sought_help"], []], "age_group", "high_risk", "sought_help"
+    ).agg(*aggs).persist()
+
+    total = moments.where(F.col("_gid") == 0b111)
+
+    def ttest(a: str, b: str) -> DataFrame:
+        return finish_ttest(total.select(
+            F.col(f"_{a}_n").alias("n1"), F.col(f"_{b}_n").alias("n2"),
+            F.col(f"_{a}_mean").alias("mean_1"), F.col(f"_{b}_mean").alias("mean_2"),
+            F.col(f"_{a}_var").alias("var_1"), F.col(f"_{b}_var").alias("var_2"),
+        ))
+
+    gender = ttest("male", "female").select(
+        r("mean_1", 3).alias("male_mean"), r("mean_2", 3).alias("female_mean"),
+        r("t", 4).alias("t_statistic"), r("p_value", 6).alias("p_value"),
+        significant(F.col("p_value")).alias("significant"),
+        r(-F.col("cohens_d"), 4).alias("cohens_d"), effect_size(F.col("cohens_d")).alias("effect_size"),
+    )
+    sleep = ttest("short", "good").select(
+        r("mean_1", 3).alias("low_sleep_mean"), r("mean_2", 3).alias("good_sleep_mean"),
+        F.col("n1").cast("long").alias("low_sleep_n"), F.col("n2").cast("long").alias("good_sleep_n"),
+        r("t", 4).alias("t_statistic"), r("p_value", 6).alias("p_value"),
+        significant(F.col("p_value")).alias("significant"),
+        r("cohens_d", 4).alias("cohens_d"), effect_size(F.col("cohens_d")).alias("effect_size"),
+    )
+    groups = moments.where((F.col("_gid") == 0b011) & F.col("age_group").isNotNull() & (F.col("ng") > 0)).select(
+        F.lit(0).alias("_all"), "ng", "vg")
+    everything = total.select(F.lit(1).alias("_all"), F.col("_ng_all").alias("ng"), F.col("_vg_all").alias("vg"))
+    anova = anova_from_moments(groups.unionByName(everything)).select(
+        "n_groups", "n", r("f_statistic", 4).alias("f_statistic"), r("p_value", 6).alias("p_value"),
+        significant(F.col("p_value")).alias("significant"),
+    )
+    observed = moments.where(
+        (F.col("_gid") == 0b100) & F.col("high_risk").isNotNull() & F.col("sought_help").isNotNull()
+    ).select("high_risk", "sought_help", F.col("_rows").alias("o"))
+    cells = fill_grid(observed, "high_risk", "sought_help", "o")
+    chi = chi_square_from_cells(cells, "high_risk", "sought_help", "o")
+
+    def help_rate(flag: int) -> Column:
+        part = cells.where(F.col("high_risk") == flag)
+        rate = part.select(F.try_divide(
+            F.sum(F.when(F.col("sought_help") == 1, F.col("o"))).cast("double"), F.sum("o").cast("double")))
+        return r(rate.scalar(), 4)
+
+    help_seeking = chi.select(
+        r("chi2_statistic", 4).alias("chi2_statistic"), r("p_value", 6).alias("p_value"),
+        "degrees_of_freedom", significant(F.col("p_value")).alias("significant"),
+        help_rate(1).alias("high_risk_help_rate"), help_rate(0).alias("low_risk_help_rate"),
+    )
+    return {"gender_test": gender, "age_anova": anova, "sleep_test": sleep, "help_chi_square": help_seeking}
+
+
 def significance_bundle_of(u: DataFrame) -> DataFrame:
+    tests = significance_tables_of(u)
     parts = [
-        gender_test_of(u).select(F.lit("gender").alias("test"), F.lit(1).alias("position"),
-                                 F.lit("t").alias("statistic_name"), F.col("t_statistic").alias("statistic"),
-                                 "p_value", "significant"),
-        age_anova_of(u).select(F.lit("age_groups").alias("test"), F.lit(2).alias("position"),
-                               F.lit("F").alias("statistic_name"), F.col("f_statistic").alias("statistic"),
-                               "p_value", "significant"),
-        sleep_test_of(u).select(F.lit("sleep").alias("test"), F.lit(3).alias("position"),
-                                F.lit("t").alias("statistic_name"), F.col("t_statistic").alias("statistic"),
-                                "p_value", "significant"),
-        help_chi_square_of(u).select(F.lit("help_seeking").alias("test"), F.lit(4).alias("position"),
-                                     F.lit("chi2").alias("statistic_name"), F.col("chi2_statistic").alias("statistic"),
-                                     "p_value", "significant"),
+        tests["gender_test"].select(F.lit("gender").alias("test"), F.lit(1).alias("position"),
+                                    F.lit("t").alias("statistic_name"), F.col("t_statistic").alias("statistic"),
+                                    "p_value", "significant"),
+        tests["age_anova"].select(F.lit("age_groups").alias("test"), F.lit(2).alias("position"),
+                                  F.lit("F").alias("statistic_name"), F.col("f_statistic").alias("statistic"),
+                                  "p_value", "significant"),
+        tests["sleep_test"].select(F.lit("sleep").alias("test"), F.lit(3).alias("position"),
+                                   F.lit("t").alias("statistic_name"), F.col("t_statistic").alias("statistic"),
+                                   "p_value", "significant"),
+        tests["help_chi_square"].select(F.lit("help_seeking").alias("test"), F.lit(4).alias("position"),
+                                        F.lit("chi2").alias("statistic_name"),
+                                        F.col("chi2_statistic").alias("statistic"), "p_value", "significant"),
     ]
     out = parts[0]
     for p in parts[1:]:
