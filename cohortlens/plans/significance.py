@@ -142,22 +142,25 @@ def battery_contrasts():
 def test_battery_of(rows: DataFrame) -> DataFrame:
     """Up to five rows: four pooled t-tests and an ANOVA over age groups.
 
-    All four contrasts come from one aggregate over the cohort; a t-test row is
+    One grouping-sets aggregate over the cohort gives the moments of all four
+    contrasts (grand total) and the score moments per age group; a t-test row is
     left out when either side is empty, the ANOVA row when there are fewer than
     two age groups.
     """
     score = F.col(P.SCORE)
-    v = F.when(score.isNotNull(), score)
-    aggs = []
     contrasts = battery_contrasts()
+    aggs = [F.grouping_id("age_group").alias("_gid"), F.count(score).alias("ng"), F.var_pop(score).alias("vg")]
+    with_age = F.when(F.col("age_group").isNotNull(), score)
+    aggs += [F.count(with_age).alias("_ng_all"), F.var_pop(with_age).alias("_vg_all")]
     for name, _, g1, g2 in contrasts:
-        a, b = F.when(g1, v), F.when(g2, v)
+        a, b = F.when(g1, score), F.when(g2, score)
         aggs += [
             F.count(a).alias(f"{name}__n1"), F.count(b).alias(f"{name}__n2"),
             exact_mean(a, 2).alias(f"{name}__mean_1"), exact_mean(b, 2).alias(f"{name}__mean_2"),
             F.var_samp(a).alias(f"{name}__var_1"), F.var_samp(b).alias(f"{name}__var_2"),
         ]
-    wide = rows.agg(*aggs)
+    moments = rows.groupingSets([["age_group"], []], "age_group").agg(*aggs).persist()
+    total = moments.where(F.col("_gid") == 1)
     structs = [
         F.struct(
             F.lit(name).alias("test"), F.lit(pos).alias("position"),
@@ -165,13 +168,16 @@ def test_battery_of(rows: DataFrame) -> DataFrame:
         )
         for name, pos, _, _ in contrasts
     ]
-    long = finish_ttest(wide.select(F.inline(F.array(*structs))))
+    long = finish_ttest(total.select(F.inline(F.array(*structs))))
     ttests = long.where((F.col("n1") > 0) & (F.col("n2") > 0)).select(
         "test", F.col("position").cast("int").alias("position"), F.lit("t-test").alias("method"),
         r("t", 3).alias("statistic"), F.col("p_value"), significant(F.col("p_value")).alias("significant"),
         F.col("mean_1"), F.col("mean_2"), F.lit(None).cast("long").alias("n_groups"),
     )
-    anova = one_way_anova(rows, P.SCORE, "age_group").where(F.col("n_groups") >= 2).select(
+    groups = moments.where((F.col("_gid") == 0) & F.col("age_group").isNotNull() & (F.col("ng") > 0)).select(
+        F.lit(0).alias("_all"), "ng", "vg")
+    everything = total.select(F.lit(1).alias("_all"), F.col("_ng_all").alias("ng"), F.col("_vg_all").alias("vg"))
+    anova = anova_from_moments(groups.unionByName(everything)).where(F.col("n_groups") >= 2).select(
         F.lit("age_groups").alias("test"), F.lit(5).alias("position"), F.lit("ANOVA").alias("method"),
         r("f_statistic", 3).alias("statistic"), F.col("p_value"), significant(F.col("p_value")).alias("significant"),
         F.lit(None).cast("double").alias("mean_1"), F.lit(None).cast("double").alias("mean_2"),

@@ -170,3 +170,11 @@ def test_correlation_bundle_equals_its_parts(spark, odd_dir):
     for label, value in support.items():
         key = '{"social_support":"' + label + '"}'
         assert got[("support_profile", key, "avg_risk_score")] == value
+
+
+def test_battery_omits_tests_without_both_sides(spark, odd_dir):
+    from cohortlens.operators.cohort import Cohort
+
+    rows = significance.test_battery(spark, odd_dir, Cohort(country="USA", ages=("25-34",))).collect()
+    assert [r.test for r in rows] == ["gender", "sleep"]
+    assert all(r.method == "t-test" and r.n_groups is None for r in rows)
