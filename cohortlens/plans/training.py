@@ -29,12 +29,13 @@ from cohortlens.operators.metrics import classification_report, confusion_matrix
 from cohortlens.operators.models import WEIGHTED, build_pipeline, candidate_name, feature_importances, score
 from cohortlens.operators.split import balanced_weights, stratified_split, test_quotas
 from cohortlens.plans.unified import over_unified, unified_table
-from cohortlens.sources.storage import checkpointed, output_dir, path_exists, read_text, write_text
+from cohortlens.sources.storage import (
+    checkpointed, latest, new_version, output_dir, path_exists, publish, read_text, write_text,
+)
 from cohortlens.sources.tables import read_table
 
 CONTENT = ["record_id", *P.FEATURE_COLUMNS, "label"]
 METRIC_NAMES = ["accuracy", "f1_macro", "f1_weighted", "roc_auc", "cv_f1_mean", "cv_f1_std"]
-LATEST = "LATEST"
 
 
 # Features and split ------------------------------------------------------------
@@ -139,7 +140,7 @@ def prepared_rows(spark: SparkSession, data_dir: str, unified: DataFrame | None
 
 
 def runs_dir(spark: SparkSession, data_dir: str) -> str:
-    """Folder holding one sub-folder per training run and the LATEST pointer."""
+    """Folder holding one sub-folder per training run and their publication markers."""
     return output_dir(spark, data_dir, "model_runs")
 
 
@@ -148,12 +149,11 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
     """Training job; returns the leaderboard (one row per candidate).
 
     Without ``out_dir`` the run goes to a new folder under ``runs_dir`` and is
-    published by writing the LATEST pointer last, so readers never see a
-    half-written run and a failed run leaves the previous one in place.
+    published when complete, so readers never see a half-written run and a
+    failed run leaves the previous one in place.
     """
     base = runs_dir(spark, data_dir)
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    out = out_dir or f"{base}/run-{stamp}"
+    out = out_dir or new_version(base)
     data = prepared_rows(spark, data_dir, unified)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
@@ -179,19 +179,19 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
     best_model = models[best["model"]]
     importances = sorted(feature_importances(best_model), key=lambda kv: (-kv[1], kv[0]))
 
-    best_model.write().overwrite().save(f"{out}/model")
-    all_preds.write.mode("overwrite").parquet(f"{out}/predictions")
+    best_model.write().save(f"{out}/model")
+    all_preds.write.mode("errorifexists").parquet(f"{out}/predictions")
     spark.createDataFrame(fold_rows, "model string, fold int, f1_macro double").coalesce(1).write.mode(
-        "overwrite").parquet(f"{out}/cv_scores")
+        "errorifexists").parquet(f"{out}/cv_scores")
     leaderboard = spark.createDataFrame(
         [tuple(r[c] for c in ["model", "position", *METRIC_NAMES, "selected"]) for r in board],
         "model string, position int, accuracy double, f1_macro double, f1_weighted double, roc_auc double, "
         "cv_f1_mean double, cv_f1_std double, selected boolean",
     )
-    leaderboard.coalesce(1).write.mode("overwrite").parquet(f"{out}/leaderboard")
+    leaderboard.coalesce(1).write.mode("errorifexists").parquet(f"{out}/leaderboard")
     spark.createDataFrame(
         [(f, float(v), i + 1) for i, (f, v) in enumerate(importances)], "feature string, importance double, rank int"
-    ).coalesce(1).write.mode("overwrite").parquet(f"{out}/importance")
+    ).coalesce(1).write.mode("errorifexists").parquet(f"{out}/importance")
 
     counts = {r["split"]: r["n"] for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     rate = data.agg(F.avg("label")).collect()[0][0]
@@ -211,16 +211,13 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
     }
     write_text(spark, f"{out}/metadata.json", json.dumps(metadata))
     if out_dir is None:
-        write_text(spark, f"{base}/{LATEST}", out)
+        publish(spark, base, out)
     return spark.read.parquet(f"{out}/leaderboard")
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> str | None:
     """Folder of the last completed training run, or None."""
-    pointer = f"{runs_dir(spark, data_dir)}/{LATEST}"
-    if not path_exists(spark, pointer):
-        return None
-    return read_text(spark, pointer).strip() or None
+    return latest(spark, runs_dir(spark, data_dir))
 
 
 def ensure_trained(spark: SparkSession, data_dir: str) -> str:
@@ -383,9 +380,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str, target_dir: str | None =
 
     out = ensure_trained(spark, data_dir)
     before = load_model(spark, f"{out}/model")
-    target = target_dir or f"{out}/roundtrip_model"
-    before.write().overwrite().save(target)
-    after = load_model(spark, target)
+    copies = target_dir or f"{out}/model_copies"
+    target = new_version(copies)
+    before.write().save(target)
+    publish(spark, copies, target)
+    after = load_model(spark, latest(spark, copies))
     test = prepared_rows(spark, data_dir).where(F.col("split") == "test")
     generated = [VECTOR, "scaled_features", "rawPrediction", "probability", "prediction"]
     first = before.transform(test).withColumn(

@@ -22,7 +22,7 @@ from cohortlens.operators.harmonize import (
     harmonize_pakistan,
     union_sources,
 )
-from cohortlens.sources.storage import is_complete, output_dir
+from cohortlens.sources.storage import latest, new_version, output_dir, publish
 from cohortlens.sources.tables import read_table
 
 _BASE_CASE = (
@@ -150,14 +150,14 @@ def read_unified(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_unified(unified: DataFrame, path: str) -> None:
-    """Write the table partitioned by country and year, replacing an earlier version.
+    """Write the table to a new folder, partitioned by country and year.
 
     Rows are sorted by the partition columns inside each task, so a task keeps one
     file open at a time and cohort queries prune whole folders by country and year.
     """
     (
         unified.sortWithinPartitions("country", "year")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("country", "year")
         .parquet(path)
     )
@@ -166,18 +166,27 @@ def write_unified(unified: DataFrame, path: str) -> None:
 def build_unified_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loading job: build and write the unified table and its summary statistics.
 
-    Returns the written table as read back from storage.
+    Each run writes a new version under ``out_dir`` (default: the workspace) and
+    publishes it when both parts are written, which replaces the earlier version
+    for every reader. Returns the written table as read back from storage.
     """
-    out = out_dir or output_dir(spark, data_dir, "unified_table")
-    write_unified(unified_table(spark, data_dir), f"{out}/table")
-    written = read_unified(spark, f"{out}/table")
-    summary_stats(written).coalesce(1).write.mode("overwrite").parquet(f"{out}/summary_stats")
+    base = out_dir or output_dir(spark, data_dir, "unified_table")
+    version = new_version(base)
+    write_unified(unified_table(spark, data_dir), f"{version}/table")
+    written = read_unified(spark, f"{version}/table")
+    summary_stats(written).coalesce(1).write.mode("errorifexists").parquet(f"{version}/summary_stats")
+    publish(spark, base, version)
     return written
 
 
+def current_unified(spark: SparkSession, data_dir: str) -> str | None:
+    """Folder of the current unified table of a data folder, or None."""
+    return latest(spark, output_dir(spark, data_dir, "unified_table"))
+
+
 def stored_unified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unified table of a data folder, built first if no complete copy exists."""
-    out = output_dir(spark, data_dir, "unified_table")
-    if not (is_complete(spark, f"{out}/table") and is_complete(spark, f"{out}/summary_stats")):
-        return build_unified_table(spark, data_dir, out)
-    return read_unified(spark, f"{out}/table")
+    """The unified table of a data folder, built first if none was published."""
+    version = current_unified(spark, data_dir)
+    if version is None:
+        return build_unified_table(spark, data_dir)
+    return read_unified(spark, f"{version}/table")

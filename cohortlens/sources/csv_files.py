@@ -21,8 +21,8 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write with a header row and no index column, replacing an earlier export."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write with a header row and no index column to a new folder."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_unified_csv(spark: SparkSession, path: str) -> DataFrame:

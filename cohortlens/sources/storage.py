@@ -88,15 +88,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text document (for example run metadata) to any Hadoop file system."""
+    """Write a small new text document (for example run metadata) to any Hadoop
+    file system; an existing file is an error, never replaced."""
     p, fs = _fs_path(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -104,11 +100,57 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+    """Read a small text document written by ``write_text`` or ``publish``."""
+    p, fs = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+# Versioned outputs ------------------------------------------------------------
+#
+# Jobs never delete or overwrite an earlier output. Each run writes a new version
+# folder and then publishes it by creating a new marker file under
+# ``<base>/_published``; readers take the newest marker. A run that fails before
+# publishing leaves the previous version current.
+
+
+def _stamp() -> str:
+    import datetime as dt
+
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def new_version(base: str) -> str:
+    """A folder name for a new version under ``base`` (not created yet)."""
+    return f"{base.rstrip('/')}/v-{_stamp()}"
+
+
+def publish(spark: SparkSession, base: str, version: str) -> None:
+    """Make ``version`` the current output of ``base``."""
+    p, fs = _fs_path(spark, f"{base.rstrip('/')}/_published/{_stamp()}")
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(version.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def latest(spark: SparkSession, base: str) -> str | None:
+    """The current version folder of ``base``, or None if nothing was published."""
+    p, fs = _fs_path(spark, f"{base.rstrip('/')}/_published")
+    if not fs.exists(p):
+        return None
+    names = sorted(status.getPath().getName() for status in fs.listStatus(p))
+    names = [n for n in names if not n.startswith((".", "_"))]
+    if not names:
+        return None
+    return read_text(spark, f"{base.rstrip('/')}/_published/{names[-1]}").strip() or None

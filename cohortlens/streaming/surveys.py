@@ -28,7 +28,7 @@ from cohortlens.operators.harmonize import (
     union_sources,
 )
 from cohortlens.plans.unified import over_unified, read_unified
-from cohortlens.sources.storage import fresh_dir
+from cohortlens.sources.storage import fresh_dir, latest, new_version, publish
 from cohortlens.sources.tables import RAW_SCHEMAS, table_path, without_nan
 
 SURVEYS = {
@@ -100,12 +100,14 @@ def run_kpi_stream(spark: SparkSession, sources: dict[str, str], out: str, check
     """Update the KPI table with everything available now; resumable from ``checkpoint``.
 
     Complete mode hands every micro-batch the whole (small) result, which is
-    written over the previous version, so replaying a batch after a failure
-    writes the same table again.
+    written as a new version of ``out`` and published; replaying a batch after a
+    failure publishes the same table again. Read the result with ``current_kpis``.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        finish_kpis(batch).coalesce(1).write.mode("overwrite").parquet(out)
+        version = new_version(out)
+        finish_kpis(batch).coalesce(1).write.mode("errorifexists").parquet(version)
+        publish(batch.sparkSession, out, version)
 
     query = (
         kpi_aggregate(harmonized_stream(spark, sources, max_files_per_trigger))
@@ -129,7 +131,15 @@ def stream_yearly_kpis(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Stream the raw exports of a data folder into per-(year, country) KPIs and return them."""
     base = out_dir or fresh_dir(spark, "stream-kpis")
     run_kpi_stream(spark, source_paths(data_dir), f"{base}/kpis", f"{base}/checkpoint")
-    return spark.read.schema(KPI_DDL).parquet(f"{base}/kpis")
+    return current_kpis(spark, f"{base}/kpis")
+
+
+def current_kpis(spark: SparkSession, out: str) -> DataFrame:
+    """The newest published KPI table of a KPI stream's output folder."""
+    version = latest(spark, out)
+    if version is None:
+        return spark.createDataFrame([], KPI_DDL)
+    return spark.read.schema(KPI_DDL).parquet(version)
 
 
 

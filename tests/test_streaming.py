@@ -52,7 +52,7 @@ def test_stream_resumes_without_loss_or_duplicates(spark, odd_dir):
     surveys.run_kpi_stream(spark, sources, kout, kckpt)
     surveys.run_kpi_stream(spark, sources, kout, kckpt)
     assert_same_rows(unified.read_unified(spark, out), run_sql(odd_dir, unified.UNIFIED_TABLE_SQL))
-    kpis = spark.read.schema(surveys.KPI_DDL).parquet(kout)
+    kpis = surveys.current_kpis(spark, kout)
     assert_same_rows(kpis, run_sql(odd_dir, surveys.STREAM_YEARLY_KPIS_SQL), atol=1e-6, keys=["year", "country"])
 
 
@@ -64,20 +64,28 @@ def test_csv_round_trip_is_exact(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="csv-test-") + "/export"
     back = exports.export_unified_csv(spark, odd_dir, out)
     assert_same_rows(back, run_sql(odd_dir, unified.UNIFIED_TABLE_SQL), atol=0)
+    folder = exports.current_export(spark, odd_dir, out)
     header = None
-    for name in sorted(os.listdir(out)):
+    for name in sorted(os.listdir(folder)):
         if name.endswith(".csv"):
-            with open(os.path.join(out, name), encoding="utf-8") as f:
+            with open(os.path.join(folder, name), encoding="utf-8") as f:
                 header = f.readline().strip()
             break
     assert header == ",".join(unified.P.UNIFIED_COLUMNS)
 
 
 def test_build_unified_table_writes_table_and_summary(spark, small_dir):
+    from cohortlens.sources.storage import latest
+
     out = tempfile.mkdtemp(prefix="unified-test-")
     written = unified.build_unified_table(spark, small_dir, out)
     assert_same_rows(written, run_sql(small_dir, unified.UNIFIED_TABLE_SQL))
-    assert spark.read.parquet(f"{out}/summary_stats").count() == 8
+    first = latest(spark, out)
+    assert spark.read.parquet(f"{first}/summary_stats").count() == 8
+    # A second build publishes a new version and leaves the first one in place.
+    unified.build_unified_table(spark, small_dir, out)
+    second = latest(spark, out)
+    assert second != first and os.path.isdir(first)
 
 
 def test_setup_builds_only_missing_outputs(spark, small_dir):
