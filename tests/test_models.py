@@ -26,6 +26,7 @@ def test_features_match_sql(spark, request, which, name, sql):
 def test_profile_encoding_by_hand(spark):
     from cohortlens.operators.features import encode_features
 
+    # Profiles made up for the test, including badly cased and missing answers.
     rows = [
         (1, "18-24", "Female", "USA", 5.0, 1, 1, 0, 0, "Rarely", 1),
         (2, "18-24", "Female", "USA", 4.5, 0, 1, 1, 0, "Never", 1),

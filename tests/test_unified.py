@@ -8,6 +8,7 @@ from oracle import assert_same_rows, run_sql
 
 
 def _adult(spark, rows):
+    # Respondent rows made up for the test.
     full = [
         (i, 2020, "R01", "25-34", "Male", d, s, 3, "Always", a, p, 0, "USA", None, None)
         for i, (d, a, p, s) in enumerate(rows)
@@ -28,6 +29,7 @@ def test_adult_scores_by_hand(spark):
 
 
 def test_canada_scores_by_hand(spark):
+    # Respondent rows made up for the test.
     base = (2020, "P1", "Grade 9", "Female")
     rows = [
         (1, *base, "Poor", 1, 1, 1, 7.0, 3.0, 2, 0, 1, "Canada", "14-15", None),
@@ -44,6 +46,7 @@ def test_canada_scores_by_hand(spark):
 
 
 def test_pakistan_scores_by_hand(spark):
+    # Respondent rows made up for the test.
     base = (2020, "P1", "Grade 9", "Female")
     rows = [
         (1, *base, 1, 1, 3.0, 0, "Never", 0, "Poor", "Pakistan", "14-15", None),
