@@ -10,6 +10,8 @@ senior grades) are applied as ``when`` expressions on the drawn columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,19 @@ from cohortlens.operators.harmonize import (
 from cohortlens.sources.tables import RAW_SCHEMAS
 
 
-def _u(seed: int, key: str):
-    return lambda tag: uniform(seed, tag, key)
+ADULT_DRAWS = ["year", "state", "age_group", "gender", "days_1", "days_2", "sleep_1", "sleep_2", "activity",
+               "support", "anxiety", "depression", "treatment", "shift_diagnosis", "shift_sleep"]
+CANADA_DRAWS = ["year", "province", "grade", "gender", "self_rating", "distress", "distress_female", "anxiety",
+                "depression", "sleep_1", "sleep_2", "screen_1", "screen_2", "activity", "friends", "help"]
+PAKISTAN_DRAWS = ["year", "province", "grade", "gender", "anxiety", "anxiety_female", "depression",
+                  "depression_senior", "sleep_1", "sleep_2", "activity", "support", "help", "self_rating"]
+
+
+def with_uniforms(keys: DataFrame, seed: int, key: str, tags) -> tuple[DataFrame, Callable[[str], Column]]:
+    """Add one uniform column per draw, so each hash is computed once and the
+    expressions built on the draws stay small."""
+    drawn = keys.select(F.col(key), *[uniform(seed, tag, key).alias(f"_u_{tag}") for tag in tags])
+    return drawn, (lambda tag: F.col(f"_u_{tag}"))
 
 
 def _cat(u: Column, spec) -> Column:
@@ -55,7 +68,7 @@ def grade_age_group(grade: Column) -> Column:
 
 
 def synthesize_adult(keys: DataFrame, key: str = "record_id") -> DataFrame:
-    u = _u(P.ADULT_SEED, key)
+    keys, u = with_uniforms(keys, P.ADULT_SEED, key, ADULT_DRAWS)
     lo_y, hi_y = P.SYNTHETIC_YEARS
     anxiety = bernoulli(u("anxiety"), P.ADULT_ANXIETY_P)
     depression = bernoulli(u("depression"), P.ADULT_DEPRESSION_P)
@@ -89,7 +102,7 @@ def synthesize_adult(keys: DataFrame, key: str = "record_id") -> DataFrame:
 
 
 def synthesize_canada(keys: DataFrame, key: str = "record_id") -> DataFrame:
-    u = _u(P.CANADA_SEED, key)
+    keys, u = with_uniforms(keys, P.CANADA_SEED, key, CANADA_DRAWS)
     lo_y, hi_y = P.SYNTHETIC_YEARS
     g_lo, g_hi = P.CANADA_GRADES
     gender = _cat(u("gender"), P.CANADA_GENDERS)
@@ -118,7 +131,7 @@ def synthesize_canada(keys: DataFrame, key: str = "record_id") -> DataFrame:
 
 
 def synthesize_pakistan(keys: DataFrame, key: str = "record_id") -> DataFrame:
-    u = _u(P.PAKISTAN_SEED, key)
+    keys, u = with_uniforms(keys, P.PAKISTAN_SEED, key, PAKISTAN_DRAWS)
     lo_y, hi_y = P.SYNTHETIC_YEARS
     g_lo, g_hi = P.PAKISTAN_GRADES
     gender = _cat(u("gender"), P.PAKISTAN_GENDERS)
