@@ -57,13 +57,15 @@ def exact_quantiles(
     stats = counts.groupBy(*gk).agg(
         F.sum("cnt").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
     )
+    # Buckets are equal-width on sign(v) * log(1 + |v|): the transform keeps the
+    # order, and a few far outliers no longer squeeze every other value into one bucket.
     if max_groups is not None:
         stats = F.broadcast(stats)
     with_range = counts.join(stats, on=gk, how="inner")
     ranked = running_total(
         with_range,
         gk,
-        range_bucket(F.col("value"), F.col("lo"), F.col("hi"), buckets),
+        range_bucket(_spread(F.col("value")), _spread(F.col("lo")), _spread(F.col("hi")), buckets),
         ["value"],
         weight="cnt",
         max_buckets=buckets,
@@ -94,6 +96,10 @@ def exact_quantiles(
     return order_stats.select(*gk, "q", lerp.alias("quantile"))
 
 
+def _spread(v):
+    return F.signum(v) * F.log1p(F.abs(v))
+
+
 def approx_quantiles(
     values: DataFrame,
     probs: Sequence[float],

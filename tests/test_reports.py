@@ -114,3 +114,17 @@ def test_exact_quantiles_independent_of_partitioning(spark):
     got = {r.column_name: r for r in a.collect()}["x"]
     assert got.q25 == round(float(np.percentile(xs, 25)), 3)
     assert got.q75 == round(float(np.percentile(xs, 75)), 3)
+
+
+def test_exact_quantiles_with_far_outliers(spark):
+    import numpy as np
+
+    from cohortlens.operators.describe import describe
+
+    values = [float(i % 97) / 7 for i in range(3000)] + [1e12, -5e9]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    row = describe(df, ["x"]).collect()[0]
+    xs = np.array(values)
+    assert row.q25 == round(float(np.percentile(xs, 25)), 3)
+    assert row.q50 == round(float(np.percentile(xs, 50)), 3)
+    assert row.q75 == round(float(np.percentile(xs, 75)), 3)
