@@ -304,10 +304,14 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/leaderboard").select("model", "cv_f1_mean", "cv_f1_std")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 17 features ranked by their importance in the selected model."""
+def feature_importance(spark: SparkSession, data_dir: str, top: int | None = None) -> DataFrame:
+    """The 17 features ranked by their importance in the selected model; ``top``
+    keeps the first ranks only (the dashboard shows 10)."""
     out = ensure_trained(spark, data_dir)
-    return spark.read.parquet(f"{out}/importance").orderBy("rank")
+    ranked = spark.read.parquet(f"{out}/importance")
+    if top is not None:
+        ranked = ranked.where(F.col("rank") <= top)
+    return ranked.orderBy("rank")
 
 
 def train_and_select_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
