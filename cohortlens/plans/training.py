@@ -356,6 +356,13 @@ def score_profiles(spark: SparkSession, data_dir: str, model_dir: str | None = N
     )
 
 
+def score_profiles_dashboard(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score requests as the dashboard form does: 11-12 encoded as age 11.5 (youth)
+    instead of the training default. Every other request scores as in
+    ``score_profiles``."""
+    return score_profiles(spark, data_dir, model_dir, age_map=P.AGE_NUMERIC_DASHBOARD)
+
+
 METADATA_DDL = (
     "model_name string, trained_at timestamp, best_model string, training_samples bigint, "
     "test_samples bigint, features array<string>, n_features int, target string, "

@@ -153,6 +153,18 @@ def test_training_job_laws(spark, small_dir):
     assert bad == 0
 
 
+def test_dashboard_scoring_differs_only_for_the_youngest(spark, small_dir):
+    train = {r.request_id: (r.probability, r.risk_level) for r in training.score_profiles(spark, small_dir).collect()}
+    dash = training.score_profiles_dashboard(spark, small_dir)
+    ages = {r.request_id: r.age_group for r in
+            spark.read.parquet(f"{small_dir}/score_requests.parquet").select("request_id", "age_group").collect()}
+    rows = dash.collect()
+    assert len(rows) == training.score_profiles(spark, small_dir).count()
+    for r in rows:
+        if ages[r.request_id] != "11-12":
+            assert (r.probability, r.risk_level) == train[r.request_id]
+
+
 def test_loading_an_absent_model_fails(spark):
     with pytest.raises(FileNotFoundError):
         training.load_model(spark, tempfile.mkdtemp(prefix="no-model-") + "/missing")
