@@ -157,13 +157,18 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
     data = prepared_rows(spark, data_dir, unified)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-    board, models, all_preds, fold_rows = [], {}, None, []
-    for position, name in enumerate(candidates, start=1):
+
+    def run_candidate(name: str):
         model = fit_candidate(name, train)
-        preds = score(model, test).withColumn("model", F.lit(name))
-        preds = checkpointed(preds)
-        metrics = evaluate(preds)
-        folds = cross_validate_candidate(name, data)
+        preds = checkpointed(score(model, test).withColumn("model", F.lit(name)))
+        return model, preds, evaluate(preds), cross_validate_candidate(name, data)
+
+    # Candidates are independent: their jobs are submitted from parallel driver
+    # threads and Spark schedules them side by side; results keep candidate order.
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+        results = list(pool.map(run_candidate, candidates))
+    board, models, all_preds, fold_rows = [], {}, None, []
+    for position, (name, (model, preds, metrics, folds)) in enumerate(zip(candidates, results), start=1):
         mean, std = _mean_std(folds)
         fold_rows += [(name, k, s) for k, s in enumerate(folds)]
         board.append({
