@@ -36,13 +36,20 @@ def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 def full_analysis_tables(u: DataFrame) -> dict[str, DataFrame]:
     from cohortlens.plans.findings import key_findings_of
-    from cohortlens.plans.significance import correlation_bundle_of, significance_bundle_of
+    from cohortlens.plans.profiles import sleep_profile_of
+    from cohortlens.plans.significance import (
+        correlation_bundle_of,
+        significance_bundle_of,
+        significance_tables_of,
+    )
     from cohortlens.plans.trends import trend_bundle_of
 
     tables = dict(trend_bundle_of(u))
     tables.update(correlation_bundle_of(u))
-    tables["significance_bundle"] = significance_bundle_of(u)
-    tables["key_findings"] = key_findings_of(u)
+    tests = significance_tables_of(u)
+    tables["significance_bundle"] = significance_bundle_of(u, tests)
+    tables["sleep_profile"] = sleep_profile_of(u)
+    tables["key_findings"] = key_findings_of(u, {**tables, **tests})
     return tables
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
+from cohortlens.functions.columns import exact_mean
 from cohortlens.plans.profiles import sleep_profile_of
 from cohortlens.plans.significance import country_test_of, gender_test_of, help_chi_square_of
 from cohortlens.plans.trends import age_group_summary_of, yearly_trends_of
@@ -46,9 +47,11 @@ def finding_trend_of(yearly: DataFrame) -> DataFrame:
 
 def finding_youth_of(age_summary: DataFrame) -> DataFrame:
     youth = F.col("age_group").isin(P.YOUTH_AGE_GROUPS)
+    # The group means are already rounded to 4 decimals; summing them as decimals
+    # makes the result independent of row order.
     means = age_summary.agg(
-        F.avg(F.when(youth, F.col("avg_risk_score"))).alias("youth"),
-        F.avg(F.when(~youth, F.col("avg_risk_score"))).alias("adult"),
+        exact_mean(F.when(youth, F.col("avg_risk_score")), 4).alias("youth"),
+        exact_mean(F.when(~youth, F.col("avg_risk_score")), 4).alias("adult"),
     )
     higher = F.coalesce(F.col("youth") > F.col("adult"), F.lit(False))
     severity = F.when(higher, "high").otherwise("low")
@@ -100,14 +103,22 @@ def finding_country_of(country: DataFrame) -> DataFrame:
                 F.when(F.col("significant"), 1.0).otherwise(0.0), title, desc)
 
 
-def key_findings_of(u: DataFrame) -> DataFrame:
+def key_findings_of(u: DataFrame, computed: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The six findings over ``u``; ``computed`` may hold report tables already
+    built from the same ``u`` (by name: yearly_trends, age_group_summary,
+    sleep_profile, gender_test, help_chi_square, country_test), which are reused."""
+    have = computed or {}
+
+    def table(name, build):
+        return have[name] if name in have else build(u)
+
     parts = [
-        finding_trend_of(yearly_trends_of(u)),
-        finding_youth_of(age_group_summary_of(u)),
-        finding_sleep_of(sleep_profile_of(u)),
-        finding_gender_of(gender_test_of(u)),
-        finding_help_of(help_chi_square_of(u)),
-        finding_country_of(country_test_of(u)),
+        finding_trend_of(table("yearly_trends", yearly_trends_of)),
+        finding_youth_of(table("age_group_summary", age_group_summary_of)),
+        finding_sleep_of(table("sleep_profile", sleep_profile_of)),
+        finding_gender_of(table("gender_test", gender_test_of)),
+        finding_help_of(table("help_chi_square", help_chi_square_of)),
+        finding_country_of(table("country_test", country_test_of)),
     ]
     out = parts[0]
     for p in parts[1:]:

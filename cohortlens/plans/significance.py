@@ -270,8 +270,8 @@ def significance_tables_of(u: DataFrame) -> dict[str, DataFrame]:
     return {"gender_test": gender, "age_anova": anova, "sleep_test": sleep, "help_chi_square": help_seeking}
 
 
-def significance_bundle_of(u: DataFrame) -> DataFrame:
-    tests = significance_tables_of(u)
+def significance_bundle_of(u: DataFrame, tests: dict[str, DataFrame] | None = None) -> DataFrame:
+    tests = tests or significance_tables_of(u)
     parts = [
         tests["gender_test"].select(F.lit("gender").alias("test"), F.lit(1).alias("position"),
                                     F.lit("t").alias("statistic_name"), F.col("t_statistic").alias("statistic"),

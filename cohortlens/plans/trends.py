@@ -78,7 +78,7 @@ def gender_trends_of(unified: DataFrame) -> DataFrame:
 def gender_mean_of_years_of(gender_trends: DataFrame) -> DataFrame:
     """Unweighted mean over years of each gender's rounded yearly mean risk."""
     return gender_trends.groupBy("gender").agg(
-        round_half_even(F.avg("avg_risk_score"), 3).alias("avg_risk")
+        round_half_even(exact_mean("avg_risk_score", 4), 3).alias("avg_risk")
     ).orderBy("gender")
 
 

@@ -156,6 +156,13 @@ def test_full_analysis_runs(spark, small_dir):
     out = bundles.run_full_analysis(spark, small_dir)
     names = {r.table_name for r in out.select("table_name").distinct().collect()}
     assert {"yearly_trends", "sleep_correlation", "significance_bundle", "key_findings"} <= names
+    # The findings built from reused report tables equal the standalone findings.
+    got = {(r.row_key, r.measure): r.value for r in out.where("table_name = 'key_findings'").collect()}
+    for f in findings.key_findings(spark, small_dir).collect():
+        key = '{"category":"' + f.category + '"}'
+        for m in ("position", "value_1", "value_2", "value_3"):
+            want = None if f[m] is None else float(f[m])
+            assert got.get((key, m)) == want, (f.category, m)
 
 
 def test_correlation_bundle_equals_its_parts(spark, odd_dir):
