@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse modulo 2**64
 UNSTEP = np.uint64(pow(int(STEP), -1, 1 << 64))
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64)
@@ -120,12 +120,12 @@ def representatives(units: Units, width: int, gram: int, slice_units: int = 1 <<
     return out
 
 
-def in_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """Rows (block, doc_id, text in bytes) for ``applyInArrow``, and the bytes of all texts."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     key = F.col(doc_id).cast("long")
     return docs.select(
-        F.pmod(F.xxhash64(key), F.lit(math.ceil(total / BLOCK_BYTES) or 1)).alias("block"),
+        F.pmod(F.xxhash64(key), F.lit(math.ceil(total / block_bytes) or 1)).alias("block"),
         key.alias("doc_id"),
         F.col(text).cast("binary").alias("text"),
     ), total
@@ -158,7 +158,9 @@ class RepeatSketch:
         units = self.units(table)
         windows = units.windows(self.width)
         at = representatives(units, self.width, self.gram)[windows]
-        places, of_window = np.unique(at, return_inverse=True)
+        fresh = np.ones(len(at), bool)
+        fresh[1:] = at[1:] != at[:-1]
+        places, of_window = at[fresh], np.cumsum(fresh) - 1
         hashes = span_hashes(units.values, places, places + self.gram)
         distinct, of_place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         return units, windows, at, distinct, counts, of_place[of_window]
@@ -178,10 +180,10 @@ class RepeatSketch:
         def merge(table: pa.Table) -> pa.Table:
             cells = [np.frombuffer(x, np.uint32).reshape(SKETCH_ROWS, -1) for x in table["cells"].to_pylist()]
             counts = [np.frombuffer(x, np.uint8) for x in table["counts"].to_pylist()]
-            sums = np.zeros((SKETCH_ROWS, SKETCH_WIDTH), np.int64)
-            for own, count in zip(cells, counts):
-                for row in range(SKETCH_ROWS):
-                    np.add.at(sums[row], own[row], count)
+            sums = [
+                np.bincount(np.concatenate([own[row] for own in cells]), np.concatenate(counts), SKETCH_WIDTH)
+                for row in range(SKETCH_ROWS)
+            ]
             masks = [
                 np.packbits(np.min([sums[row][own[row]] for row in range(SKETCH_ROWS)], axis=0) >= 2).tobytes()
                 for own in cells
