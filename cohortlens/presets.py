@@ -129,57 +129,3 @@ EFFECT_SIZE_BANDS = [(0.2, "negligible"), (0.5, "small"), (0.8, "medium")]
 EFFECT_SIZE_TOP = "large"
 
 SIGNIFICANCE_LEVEL = 0.05
-
-# Published marginals of the three surveys, used to generate survey tables of any
-# size. Category lists are (values, weights) in the order published; "B" is a
-# 0/1 flag with the given probability of 1; normal draws are (mean, sd, lo, hi),
-# clipped and rounded to one decimal.
-SYNTHETIC_YEARS = (2015, 2023)
-# Share of generated keys per survey: key % 15 in 0..9 adult, 10..12 Canada, 13..14 Pakistan.
-SYNTHETIC_KEY_MODULUS = 15
-SYNTHETIC_ADULT_RESIDUES = range(0, 10)
-SYNTHETIC_CANADA_RESIDUES = range(10, 13)
-
-ADULT_SEED = 42
-ADULT_STATES = ["California", "Texas", "Florida", "New York", "Pennsylvania", "Illinois", "Ohio",
-                "Georgia", "North Carolina", "Michigan"]
-ADULT_AGE_GROUPS = (["18-24", "25-34", "35-44", "45-54", "55-64", "65+"], [0.13, 0.18, 0.17, 0.16, 0.16, 0.20])
-ADULT_GENDERS = (["Male", "Female", "Non-binary"], [0.49, 0.49, 0.02])
-ADULT_BAD_DAYS_NEGBIN = (2, 0.25)  # failures before the 2nd success, p = 0.25; clipped to 0..30
-ADULT_SLEEP = (6.8, 1.5, 3.0, 12.0)
-ADULT_SUPPORT = (["Always", "Usually", "Sometimes", "Rarely", "Never"], [0.35, 0.30, 0.20, 0.10, 0.05])
-ADULT_ANXIETY_P = 0.28
-ADULT_DEPRESSION_P = 0.21
-ADULT_TREATMENT_P = 0.43
-# Bad days gain a uniform 3..9 when either diagnosis is 1, then 2..6 when sleep < 6; clipped after each.
-ADULT_DIAGNOSIS_SHIFT = (3, 9)
-ADULT_SHORT_SLEEP_SHIFT = (2, 6)
-
-CANADA_SEED = 123
-CANADA_PROVINCES = (["Ontario", "British Columbia", "Alberta", "Quebec", "Manitoba"], [0.40, 0.20, 0.18, 0.15, 0.07])
-CANADA_GRADES = (7, 12)
-CANADA_GENDERS = (["Male", "Female", "Non-binary/Other"], [0.48, 0.48, 0.04])
-CANADA_SELF_RATING = (["Excellent", "Very Good", "Good", "Fair", "Poor"], [0.20, 0.30, 0.28, 0.15, 0.07])
-CANADA_DISTRESS_P = 0.33
-CANADA_DISTRESS_FEMALE_P = 0.42
-CANADA_ANXIETY_P = 0.35
-CANADA_DEPRESSION_P = 0.28
-CANADA_SLEEP = (7.2, 1.2, 4.0, 11.0)
-CANADA_SCREEN = (5.5, 2.5, 0.0, 14.0)
-CANADA_FRIENDS = ([0, 1, 2, 3, 4, 5], [0.05, 0.10, 0.20, 0.25, 0.25, 0.15])
-CANADA_HELP_P = 0.32
-
-PAKISTAN_SEED = 456
-PAKISTAN_PROVINCES = (["Punjab", "Sindh", "KPK", "Balochistan", "Islamabad"], [0.52, 0.23, 0.13, 0.05, 0.07])
-PAKISTAN_GRADES = (6, 12)
-PAKISTAN_GENDERS = (["Male", "Female"], [0.51, 0.49])
-PAKISTAN_ANXIETY_P = 0.53
-PAKISTAN_ANXIETY_FEMALE_P = 0.65
-PAKISTAN_DEPRESSION_P = 0.30
-PAKISTAN_DEPRESSION_SENIOR_P = 0.38  # grades 10 to 12
-PAKISTAN_SENIOR_GRADE = 10
-PAKISTAN_SLEEP = (6.5, 1.3, 3.0, 10.0)
-PAKISTAN_ACTIVITY = ([0, 1, 2, 3, 4, 5, 6, 7], [0.25, 0.20, 0.20, 0.15, 0.10, 0.05, 0.03, 0.02])
-PAKISTAN_SUPPORT = (["Always", "Usually", "Sometimes", "Rarely", "Never"], [0.15, 0.25, 0.30, 0.20, 0.10])
-PAKISTAN_HELP_P = 0.15
-PAKISTAN_SELF_RATING = (["Excellent", "Very Good", "Good", "Fair", "Poor"], [0.12, 0.22, 0.32, 0.24, 0.10])
