@@ -26,6 +26,7 @@ from cohortlens.llm.windows import (
 GRAM = 40
 BLOCK_BYTES = 2 << 20
 SEGMENT_BYTES = 4 << 20
+BATCH_SUFFIXES = 1 << 18
 
 
 class SuffixLevels:
@@ -95,7 +96,7 @@ def remove_repeats(docs: DataFrame, width: int = 200, doc_id: str = "doc_id", te
         return as_table(rows, ["segment", "block", "texts", "places"], "llbb")
 
     def match(table: pa.Table) -> pa.Table:
-        index, batches = SuffixLevels(), []
+        index, batches, waiting = SuffixLevels(), [], []
         for block, packed, places in zip(*(table[name].to_pylist() for name in ("block", "texts", "places"))):
             count = int.from_bytes(packed[:4], "little")
             lengths = np.frombuffer(packed, np.uint32, count, 4).astype(np.int64)
@@ -105,8 +106,12 @@ def remove_repeats(docs: DataFrame, width: int = 200, doc_id: str = "doc_id", te
             offset = np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)
             begin = (np.cumsum(lengths) - lengths)[owner] + offset
             suffixes = span_hashes(BYTE_VALUES[data], begin, begin + width)
-            index.add(suffixes)
+            waiting.append(suffixes)
+            if sum(map(len, waiting)) >= BATCH_SUFFIXES:
+                index.add(np.concatenate(waiting))
+                waiting = []
             batches.append((block, np.frombuffer(places, np.uint32).reshape(-1, 2).astype(np.int64), owner, offset, suffixes))
+        index.add(np.concatenate([np.zeros(0, np.uint64), *waiting]))
         repeated, rows = index.repeated(), []
         for block, places, owner, offset, suffixes in batches:
             twice = np.bincount(places[:, 0], minlength=owner[-1] + 1) > 1

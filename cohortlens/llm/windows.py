@@ -211,9 +211,9 @@ class RepeatSketch:
 
 
 def as_table(rows: list[tuple], names: list[str], kinds: str) -> pa.Table:
-    """Rows as a table; kinds: l for long, b for binary."""
+    """Rows as a table; kinds: l for long, b for binary, a for an array of longs."""
     columns = list(zip(*rows)) or [()] * len(names)
-    types = {"l": pa.int64(), "b": pa.binary()}
+    types = {"l": pa.int64(), "b": pa.binary(), "a": pa.list_(pa.int64())}
     return pa.table([pa.array(column, types[kind]) for column, kind in zip(columns, kinds)], names=names)
 
 
