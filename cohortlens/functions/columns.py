@@ -90,13 +90,14 @@ def level_from_floor(p: str | Column, levels, default: str) -> Column:
 def exact_mean(c: str | Column, scale: int | None = None) -> Column:
     """Mean that skips nulls; null when there are no values.
 
-    For a column of fixed precision (``scale`` decimals) the sum is taken as a
-    decimal, so the result does not depend on summation order across partitions.
+    For a column that usually has ``scale`` decimals the sum is taken as a decimal
+    of ten or more, so longer values keep their digits and the result does not
+    depend on summation order across partitions.
     Integer columns sum exactly as longs.
     """
     x = col_of(c)
     if scale is not None:
-        total = F.sum(x.cast(f"decimal(30,{scale})")).cast("double")
+        total = F.sum(x.cast(f"decimal(28,{max(scale, 10)})")).cast("double")
     else:
         total = F.sum(x).cast("double")
     return F.try_divide(total, F.count(x).cast("double"))

@@ -73,9 +73,12 @@ def test_quotas(df: DataFrame, label: str, test_share: float) -> DataFrame:
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_label"))
     total = F.sum("n_label").over(Window.partitionBy())
     t = F.ceil(F.lit(test_share) * total)
-    exact = t * F.col("n_label") / total
-    base = F.floor(exact)
-    with_base = counts.withColumn("_t", t).withColumn("_base", base).withColumn("_rem", exact - base)
+    # The product of two counts can pass the range of a long.
+    with_base = (
+        counts.withColumns({"_t": t, "_total": total})
+        .withColumn("_product", F.col("_t").cast("decimal(19,0)") * F.col("n_label").cast("decimal(19,0)"))
+        .withColumns({"_base": F.expr("_product div _total"), "_rem": F.expr("_product % _total")})
+    )
     left = F.col("_t") - F.sum("_base").over(Window.partitionBy())
     order = F.row_number().over(Window.orderBy(F.desc("_rem"), F.col(label))) - 1
     return with_base.withColumn("_order", order).select(

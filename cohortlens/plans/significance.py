@@ -28,6 +28,7 @@ from cohortlens.plans.sqltext import (
     anova_sql, chi_square_sql, corr_matrix_sql, mean_sql, pearson_sql, r_sql, ttest_sql,
 )
 from cohortlens.plans.unified import over_unified, unified_table
+from cohortlens.sources.storage import checkpointed
 from cohortlens.sources.tables import read_table
 
 
@@ -149,9 +150,10 @@ def test_battery_of(rows: DataFrame) -> DataFrame:
     """
     score = F.col(P.SCORE)
     contrasts = battery_contrasts()
-    aggs = [F.grouping_id("age_group").alias("_gid"), F.count(score).alias("ng"), F.var_pop(score).alias("vg")]
+    aggs = [F.grouping_id("age_group").alias("_gid"), F.count(score).alias("ng"), F.var_pop(score).alias("vg"),
+            F.avg(score).alias("mg")]
     with_age = F.when(F.col("age_group").isNotNull(), score)
-    aggs += [F.count(with_age).alias("_ng_all"), F.var_pop(with_age).alias("_vg_all")]
+    aggs += [F.count(with_age).alias("_ng_all"), F.var_pop(with_age).alias("_vg_all"), F.avg(with_age).alias("_mg_all")]
     for name, _, g1, g2 in contrasts:
         a, b = F.when(g1, score), F.when(g2, score)
         aggs += [
@@ -159,7 +161,7 @@ def test_battery_of(rows: DataFrame) -> DataFrame:
             exact_mean(a, 2).alias(f"{name}__mean_1"), exact_mean(b, 2).alias(f"{name}__mean_2"),
             F.var_samp(a).alias(f"{name}__var_1"), F.var_samp(b).alias(f"{name}__var_2"),
         ]
-    moments = rows.groupingSets([["age_group"], []], "age_group").agg(*aggs).persist()
+    moments = checkpointed(rows.groupingSets([["age_group"], []], "age_group").agg(*aggs))
     total = moments.where(F.col("_gid") == 1)
     structs = [
         F.struct(
@@ -175,8 +177,9 @@ def test_battery_of(rows: DataFrame) -> DataFrame:
         F.col("mean_1"), F.col("mean_2"), F.lit(None).cast("long").alias("n_groups"),
     )
     groups = moments.where((F.col("_gid") == 0) & F.col("age_group").isNotNull() & (F.col("ng") > 0)).select(
-        F.lit(0).alias("_all"), "ng", "vg")
-    everything = total.select(F.lit(1).alias("_all"), F.col("_ng_all").alias("ng"), F.col("_vg_all").alias("vg"))
+        F.lit(0).alias("_all"), "ng", "vg", "mg")
+    everything = total.select(F.lit(1).alias("_all"), F.col("_ng_all").alias("ng"), F.col("_vg_all").alias("vg"),
+                              F.col("_mg_all").alias("mg"))
     anova = anova_from_moments(groups.unionByName(everything)).where(F.col("n_groups") >= 2).select(
         F.lit("age_groups").alias("test"), F.lit(5).alias("position"), F.lit("ANOVA").alias("method"),
         r("f_statistic", 3).alias("statistic"), F.col("p_value"), significant(F.col("p_value")).alias("significant"),
@@ -210,16 +213,17 @@ def significance_tables_of(u: DataFrame) -> dict[str, DataFrame]:
         "short": F.col("sleep_hours") < 6, "good": F.col("sleep_hours") >= 7,
     }
     aggs = [F.grouping_id("age_group", "high_risk", "sought_help").alias("_gid"),
-            F.count(F.lit(1)).alias("_rows"), F.count(score).alias("ng"), F.var_pop(score).alias("vg")]
+            F.count(F.lit(1)).alias("_rows"), F.count(score).alias("ng"), F.var_pop(score).alias("vg"),
+            F.avg(score).alias("mg")]
     with_age = F.when(F.col("age_group").isNotNull(), score)
-    aggs += [F.count(with_age).alias("_ng_all"), F.var_pop(with_age).alias("_vg_all")]
+    aggs += [F.count(with_age).alias("_ng_all"), F.var_pop(with_age).alias("_vg_all"), F.avg(with_age).alias("_mg_all")]
     for name, cond in sides.items():
         v = F.when(cond, score)
         aggs += [F.count(v).alias(f"_{name}_n"), exact_mean(v, 2).alias(f"_{name}_mean"),
                  F.var_samp(v).alias(f"_{name}_var")]
-    moments = u.groupingSets(
+    moments = checkpointed(u.groupingSets(
         [["age_group"], ["high_risk", "sought_help"], []], "age_group", "high_risk", "sought_help"
-    ).agg(*aggs).persist()
+    ).agg(*aggs))
 
     total = moments.where(F.col("_gid") == 0b111)
 
@@ -244,8 +248,9 @@ def significance_tables_of(u: DataFrame) -> dict[str, DataFrame]:
         r("cohens_d", 4).alias("cohens_d"), effect_size(F.col("cohens_d")).alias("effect_size"),
     )
     groups = moments.where((F.col("_gid") == 0b011) & F.col("age_group").isNotNull() & (F.col("ng") > 0)).select(
-        F.lit(0).alias("_all"), "ng", "vg")
-    everything = total.select(F.lit(1).alias("_all"), F.col("_ng_all").alias("ng"), F.col("_vg_all").alias("vg"))
+        F.lit(0).alias("_all"), "ng", "vg", "mg")
+    everything = total.select(F.lit(1).alias("_all"), F.col("_ng_all").alias("ng"), F.col("_vg_all").alias("vg"),
+                              F.col("_mg_all").alias("mg"))
     anova = anova_from_moments(groups.unionByName(everything)).select(
         "n_groups", "n", r("f_statistic", 4).alias("f_statistic"), r("p_value", 6).alias("p_value"),
         significant(F.col("p_value")).alias("significant"),
@@ -368,8 +373,6 @@ def correlation_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sleep and activity correlations, support profile and USA-Canada test over one
     materialised read of the unified table, stacked as (table, key, measure, value)."""
     from cohortlens.plans.bundles import stack_tables
-    from cohortlens.sources.storage import checkpointed
-
     u = checkpointed(unified_table(spark, data_dir))
     return stack_tables(correlation_bundle_of(u))
 

@@ -73,7 +73,7 @@ def median_impute_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """(record_id, features array<double> in model order, label)."""
-    return feature_array(imputed_rows(spark, data_dir))
+    return feature_array(median_impute(feature_rows(spark, data_dir), keep_types=False))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,9 +250,6 @@ def _stored_predictions(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 
 def _fit_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    out = latest_run(spark, data_dir)
-    if out is not None:
-        return _stored_predictions(spark, out, name)
     data = prepared_rows(spark, data_dir)
     model = fit_candidate(name, data.where(F.col("split") == "train"))
     return score(model, data.where(F.col("split") == "test"))

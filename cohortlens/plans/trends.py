@@ -15,6 +15,7 @@ from cohortlens.functions.columns import exact_mean, position_in, round_half_eve
 from cohortlens.operators.aggregates import grouped_means
 from cohortlens.plans.sqltext import list_sql, measures_sql, position_sql, r_sql
 from cohortlens.plans.unified import over_unified, unified_table
+from cohortlens.sources.storage import checkpointed
 
 CORE_FOUR = ["avg_risk_score", "high_risk_rate", "anxiety_rate", "depression_rate"]
 YEARLY_MEASURES = CORE_FOUR + ["help_seeking_rate", "avg_sleep_hours", "avg_activity_days"]
@@ -87,17 +88,17 @@ def trend_bundle_of(unified: DataFrame) -> dict[str, DataFrame]:
 
     Every measure any table needs is computed for every grouping set; each table
     then selects its grouping set and columns. Only the partial aggregates of the
-    five sets are shuffled, and the small aggregate is kept in memory for reuse.
+    five sets are shuffled, and the small aggregate is written once for all tables.
     """
     measure_cols = sorted(set(P.MEASURE_COLUMNS[m] for m in YEARLY_MEASURES + AGE_SUMMARY_MEASURES))
     keys = ["year", "country", "age_group", "gender"]
     sets = [["year"], ["year", "country"], ["year", "age_group"], ["age_group"], ["year", "gender"]]
-    grouped = unified.groupingSets(sets, *keys).agg(
+    grouped = checkpointed(unified.groupingSets(sets, *keys).agg(
         F.grouping_id(*keys).alias("_gid"),
         F.count(F.lit(1)).alias("_rows"),
         F.count("year").alias("_year_rows"),
         *[exact_mean(c, P.COLUMN_SCALE.get(c)).alias(f"_m_{c}") for c in measure_cols],
-    ).persist()
+    ))
 
     def pick(gid: int, keys: list[str], names: list[str], count=None) -> DataFrame:
         part = grouped.where(F.col("_gid") == gid)
