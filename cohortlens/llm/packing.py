@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tokens import Encoder, vocabulary_path
+from cohortlens.llm.tokens import encoder, vocabulary_path
 from cohortlens.sources.storage import fresh_dir
 
 PIECE_DDL = "doc_id long, start long, length long, ids binary, doc_tokens long"
@@ -46,13 +46,13 @@ def pack(
     path = vocabulary_path(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(path)
+        words = encoder(path)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
                 columns: list[list] = [[] for _ in range(5)]
                 for key, data in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-                    ids = encoder.encode(data, end_id)
+                    ids = words.encode(data, end_id)
                     start = 0
                     for length in piece_lengths(len(ids), longest):
                         piece = ids[start : start + length].tobytes()

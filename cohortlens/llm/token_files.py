@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tokens import ID_TYPE, Encoder, vocabulary_path
+from cohortlens.llm.tokens import ID_TYPE, encoder, vocabulary_path
 from cohortlens.sources.storage import fresh_dir
 
 BLOCK_DDL = "part int, start long, bits int, doc_ids array<long>, ends array<long>, packed binary"
@@ -58,7 +58,7 @@ def write_token_files(
     vocabulary = vocabulary_path(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = Encoder(vocabulary), TaskContext.get().partitionId(), 0
+        words, part, start = encoder(vocabulary), TaskContext.get().partitionId(), 0
         keys: list[int | None] = []
         found: list[np.ndarray] = []
 
@@ -67,17 +67,17 @@ def write_token_files(
             row = {
                 "part": part,
                 "start": start,
-                "bits": encoder.bits,
+                "bits": words.bits,
                 "doc_ids": keys,
                 "ends": ends.tolist(),
-                "packed": pack_bits(np.concatenate(found), encoder.bits),
+                "packed": pack_bits(np.concatenate(found), words.bits),
             }
             return pa.RecordBatch.from_pylist([row], schema)
 
         size = 0
         for batch in batches:
             for key, data in zip(batch.column(0), batch.column(1)):
-                ids = encoder.encode(data.as_py(), end_id)
+                ids = words.encode(data.as_py(), end_id)
                 if found and size + len(ids) > block_ids:
                     yield block()
                     start, size, keys, found = start + size, 0, [], []

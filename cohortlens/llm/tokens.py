@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from array import array
+from functools import lru_cache
 
 import numpy as np
 
@@ -55,5 +57,11 @@ class Encoder:
             self._known.clear()
             new = list(set(words))
         for word, ids in zip(new, self._encode([word.decode() for word in new])):
-            self._known[word] = np.array(ids, ID_TYPE).tobytes()
+            self._known[word] = array("I", ids).tobytes()
         return np.frombuffer(b"".join([*map(self._known.__getitem__, words), end]), ID_TYPE)
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The worker's encoder, which keeps its known words from task to task."""
+    return Encoder(path)
