@@ -12,6 +12,7 @@ token features by logistic regression, potentials from how often such pairs agre
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-TOKEN = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+TOKEN = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
 EDGE = "()[]{}<>\"'.,;:!?*#$%&|"
 
 Span = tuple[str, int, int]
@@ -39,11 +41,23 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def match_emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses, sought from their at signs so that long unbroken text takes one pass."""
+    done = 0
+    at = text.find("@")
+    while at >= 0:
+        before = text[done:at]
+        mailbox = len(before) - len(before.rstrip(MAILBOX))
+        host = HOST.match(text, at) if mailbox else None
+        if host:
+            yield at - mailbox, host.end()
+        done = host.end() if host else at + 1
+        at = text.find("@", done)
+
+
 def match_patterns(text: str) -> list[Span]:
     """Well-formed personal data: (kind, start, end) in code points, in order."""
-    found: list[Span] = []
-    if "@" in text:
-        found += [("email", *m.span()) for m in EMAIL.finditer(text)]
+    found: list[Span] = [("email", *span) for span in match_emails(text)]
     for m in IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
             found.append(("ip", *m.span()))
@@ -128,8 +142,18 @@ class Field:
         return 1 / (1 + np.exp(-np.clip(alone + np.bincount(target, sent, len(alone)), -50, 50)))
 
 
-def _inside(tokens: Tokens, base: list[Span]) -> list[bool]:
-    return [any(start < end_b and start_b < end for _, start_b, end_b in base) for start, end in tokens.spans]
+def _found_kinds(tokens: Tokens, base: list[Span]) -> list[str | None]:
+    """For each token, the kind of the found data that it overlaps, if any. Both are in order."""
+    kinds: list[str | None] = []
+    spans, kind, reach = iter([*base, ("", math.inf, math.inf)]), None, 0
+    following = next(spans)
+    for start, end in tokens.spans:
+        while following[1] < end:
+            if following[2] > reach:
+                kind, _, reach = following
+            following = next(spans)
+        kinds.append(kind if reach > start else None)
+    return kinds
 
 
 def learn(texts: list[str], rounds: int = 200) -> Field:
@@ -139,7 +163,7 @@ def learn(texts: list[str], rounds: int = 200) -> Field:
     agree = {"chain": np.ones(2), "skip": np.ones(2)}
     for text in texts:
         tokens = read_tokens(text)
-        known = _inside(tokens, match_patterns(text))
+        known = [kind is not None for kind in _found_kinds(tokens, match_patterns(text))]
         rows += [[names.setdefault(name, len(names)) for name in features(word)] for word in tokens.words]
         labels += known
         for kind in agree:
@@ -170,13 +194,10 @@ def find(text: str, model: Field) -> tuple[list[Span], list[Span]]:
     if not base:
         return base, []
     tokens = read_tokens(text)
-    known = _inside(tokens, base)
+    kinds = {i: kind for i, kind in enumerate(_found_kinds(tokens, base)) if kind}
+    known = [i in kinds for i in range(len(tokens.spans))]
     if all(known) or not tokens.skip:
         return base, []
-    kinds: dict[int, str] = {
-        i: next(kind for kind, start, end in base if start < tokens.spans[i][1] and tokens.spans[i][0] < end)
-        for i, sure in enumerate(known) if sure
-    }
     ties = defaultdict(list)
     for a, b in tokens.skip:
         ties[a].append(b)

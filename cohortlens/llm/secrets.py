@@ -26,10 +26,11 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-PERCENT = re.compile(r"[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
-ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|[!-\[\]-~])*\\u[0-9A-Fa-f]{4}(?:\\u[0-9A-Fa-f]{4}|[!-\[\]-~])*")
+# A stretch is tried only where it begins, so long unbroken text takes one pass.
+PERCENT = re.compile(r"(?<![!-~])[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
+ESCAPES = re.compile(r"(?<![!-\[\]-~])(?:\\u[0-9A-Fa-f]{4}|[!-\[\]-~])*\\u[0-9A-Fa-f]{4}(?:\\u[0-9A-Fa-f]{4}|[!-\[\]-~])*")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-MAX_LAYER = 1 << 24  # characters; a compressed layer that grows beyond is not text
+MAX_LAYER = 1 << 24  # bytes read of a compressed layer, so that a small one cannot fill the memory
 
 Span = tuple[str, int, int]
 SPAN_SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base string, spans string"

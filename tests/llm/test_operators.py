@@ -1,6 +1,7 @@
 """Operators on small corpora, against brute force; all texts are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -181,3 +182,18 @@ def test_secrets_in_nested_layers(docs):
         assert not base and ("assign", 4) in {span[:2] for span in inner}
     assert secrets.find("%2525 nothing %41 here") == ([], [])
     assert secrets.find_secrets(docs).where("spans != base").count() == 0
+
+
+def test_searches_agree_with_plain_patterns_and_take_long_unbroken_texts():
+    """Made-up addresses and encodings: what the plain patterns match, at any length."""
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    percent = re.compile(r"[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
+    draw = random.Random(5)
+    for _ in range(5000):
+        text = "".join(draw.choices("ab@.-_%4F é", k=draw.randint(0, 25)))
+        assert list(personal_data.match_emails(text)) == [m.span() for m in email.finditer(text)]
+        assert [m.span() for m in secrets.PERCENT.finditer(text)] == [m.span() for m in percent.finditer(text)]
+    long = "a" * 1_000_000
+    base, _ = personal_data.find(f"{long} % joe@site.example", personal_data.Field())
+    assert base == [("email", 1_000_003, 1_000_019)]
+    assert secrets.find(f"{long} %zz") == ([], [])
