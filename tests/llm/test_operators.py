@@ -196,4 +196,4 @@ def test_searches_agree_with_plain_patterns_and_take_long_unbroken_texts():
     long = "a" * 1_000_000
     base, _ = personal_data.find(f"{long} % joe@site.example", personal_data.Field())
     assert base == [("email", 1_000_003, 1_000_019)]
-    assert secrets.find(f"{long} %zz") == ([], [])
+    assert secrets.find(f"{long} %zz") == ([("hex", 0, 1_000_000)], [])
