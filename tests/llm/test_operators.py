@@ -197,3 +197,10 @@ def test_searches_agree_with_plain_patterns_and_take_long_unbroken_texts():
     base, _ = personal_data.find(f"{long} % joe@site.example", personal_data.Field())
     assert base == [("email", 1_000_003, 1_000_019)]
     assert secrets.find(f"{long} %zz") == ([("hex", 0, 1_000_000)], [])
+
+
+def test_words_put_together_from_parts_have_the_tokenizers_ids():
+    words, draw = tokens.Encoder(tokens.vocabulary_path()), random.Random(6)
+    for _ in range(5000):
+        text = "".join(draw.choices([*"aAéÉßİΣς.,;'*#1² \n”÷中", "'s", "ll", "\u0301"], k=draw.randint(0, 9)))
+        assert words.encode(text.encode()).tolist() == tokens.encode_whole(words._tokenizer, text)
