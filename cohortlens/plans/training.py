@@ -241,6 +241,14 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def saved_run(spark: SparkSession, data_dir: str) -> str:
+    """The latest run folder of this data folder; without one there is no model to use."""
+    out = latest_run(spark, data_dir)
+    if out is None:
+        raise FileNotFoundError(f"no saved model for {data_dir}; run train_and_select_model first")
+    return out
+
+
 # Queries reading the training run ------------------------------------------------
 
 
@@ -321,16 +329,22 @@ def train_and_select_model_query(spark: SparkSession, data_dir: str) -> DataFram
     return train_and_select_model(spark, data_dir)
 
 
-def evaluate_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Reload the saved model, rebuild the same split and report hold-out metrics
-    (unrounded) and the cross-validated macro-F1 with a two-standard-deviation spread."""
-    out = model_dir or ensure_trained(spark, data_dir)
+def _reloaded(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, list[float]]:
+    """Test predictions of a run's reloaded model on the rebuilt split, and its fold scores."""
     model = load_model(spark, f"{out}/model")
     data = prepared_rows(spark, data_dir)
     preds = checkpointed(score(model, data.where(F.col("split") == "test")))
+    folds = spark.read.parquet(f"{out}/cv_scores").where(F.col("model") == candidate_name(model)).orderBy("fold")
+    return preds, [r["f1_macro"] for r in folds.collect()]
+
+
+def evaluate_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Reload the saved model, rebuild the same split and report hold-out metrics
+    (unrounded) and the cross-validated macro-F1 with a two-standard-deviation spread.
+
+    An absent model is an error. ``saved_model_report`` gives the figures in full."""
+    preds, folds = _reloaded(spark, data_dir, model_dir or saved_run(spark, data_dir))
     m = evaluate(preds)
-    name = candidate_name(model)
-    folds = [r["f1_macro"] for r in spark.read.parquet(f"{out}/cv_scores").where(F.col("model") == name).collect()]
     mean, std = _mean_std(folds)
     return spark.createDataFrame(
         [(m["accuracy"], m["f1_macro"], m["f1_weighted"], m["roc_auc"], mean, 2 * std)],
@@ -338,18 +352,60 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, model_dir: str | No
     )
 
 
+def saved_model_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every figure of the saved model's evaluation, one per row and unrounded:
+    confusion matrix, quality by class, accuracy and ROC-AUC, fold scores, and the
+    scores of three example profiles. An absent model is an error."""
+    out = model_dir or saved_run(spark, data_dir)
+    preds, folds = _reloaded(spark, data_dir, out)
+    cells = confusion_matrix(preds).collect()
+    rows = [("confusion_matrix", f"actual {c.actual}", f"predicted {c.predicted}", c.n) for c in cells]
+    for r in classification_report(spark.createDataFrame(cells)).collect():
+        rows += [("classes", r.class_name, name, r[name]) for name in ("precision", "recall", "f1", "support")]
+    tests = sum(c.n for c in cells)
+    right = sum(c.n for c in cells if c.actual == c.predicted)
+    rows += [("overall", "test", "accuracy", right / tests if tests else 0.0),
+             ("overall", "test", "roc_auc", roc_auc(preds).collect()[0]["roc_auc"])]
+    mean, std = _mean_std(folds)
+    rows += [("folds", str(i), "f1_macro", value) for i, value in enumerate(folds, 1)]
+    rows += [("folds", "mean", "f1_macro", mean), ("folds", "spread", "f1_macro", 2 * std)]
+    examples = score_requests(spark, out, spark.createDataFrame(EXAMPLE_PROFILES, PROFILE_DDL))
+    for r in examples.orderBy("request_id").collect():
+        rows += [("examples", str(r.request_id), "probability", r.probability),
+                 ("examples", str(r.request_id), "high_risk", r.probability > 0.5)]
+    return spark.createDataFrame(
+        [(*names, None if value is None else float(value)) for *names, value in rows],
+        "section string, item string, measure string, value double",
+    )
+
+
+PROFILE_DDL = (
+    "request_id long, age_group string, gender string, sleep_hours double, activity_days_per_week int, "
+    "anxiety_diagnosis int, depression_diagnosis int, sought_help int, social_support string, country string"
+)
+EXAMPLE_PROFILES = [
+    (1, "18-24", "Female", 4.5, 0, 1, 1, 0, "Never", "USA"),
+    (2, "25-34", "Male", 8.0, 5, 0, 0, 0, "Always", "Canada"),
+    (3, "16-17", "Female", 5.5, 2, 1, 0, 1, "Sometimes", "Canada"),
+]
+
+
+def score_requests(spark: SparkSession, run: str, requests: DataFrame, age_map=P.AGE_NUMERIC) -> DataFrame:
+    """Predictions of a run's saved model for request rows; a missing feature counts as 0."""
+    features = fill_missing(encode_features(requests, age_map=age_map, label=None, keep=("request_id",)), 0.0)
+    return score(load_model(spark, f"{run}/model"), features, keep=("request_id",))
+
+
 def score_profiles(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                    age_map=P.AGE_NUMERIC) -> DataFrame:
     """Score every request row with the saved model: probability (4 decimals), the
     predicted class and a risk level from the unrounded probability.
 
     ``age_map`` defaults to the training encoding; ``P.AGE_NUMERIC_DASHBOARD``
-    gives the dashboard's variant, which encodes 11-12 as 11.5 (youth)."""
-    out = model_dir or ensure_trained(spark, data_dir)
-    model = load_model(spark, f"{out}/model")
-    requests = read_table(spark, data_dir, "score_requests")
-    features = fill_missing(encode_features(requests, age_map=age_map, label=None, keep=("request_id",)), 0.0)
-    scored = score(model, features, keep=("request_id",))
+    gives the dashboard's variant, which encodes 11-12 as 11.5 (youth). An absent
+    model is an error."""
+    out = model_dir or saved_run(spark, data_dir)
+    scored = score_requests(spark, out, read_table(spark, data_dir, "score_requests"), age_map)
     return scored.select(
         "request_id",
         round_half_even("probability", 4).alias("probability"),
@@ -365,6 +421,25 @@ def score_profiles_dashboard(spark: SparkSession, data_dir: str, model_dir: str
     return score_profiles(spark, data_dir, model_dir, age_map=P.AGE_NUMERIC_DASHBOARD)
 
 
+# Jobs that train first where no model was saved yet, then use it ------------------
+
+
+def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate_saved_model(spark, data_dir, ensure_trained(spark, data_dir))
+
+
+def train_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_model_report(spark, data_dir, ensure_trained(spark, data_dir))
+
+
+def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_profiles(spark, data_dir, ensure_trained(spark, data_dir))
+
+
+def train_and_score_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_profiles_dashboard(spark, data_dir, ensure_trained(spark, data_dir))
+
+
 METADATA_DDL = (
     "model_name string, trained_at timestamp, best_model string, training_samples bigint, "
     "test_samples bigint, features array<string>, n_features int, target string, "

@@ -165,6 +165,24 @@ def test_dashboard_scoring_differs_only_for_the_youngest(spark, small_dir):
             assert (r.probability, r.risk_level) == train[r.request_id]
 
 
+def test_report_of_the_saved_model(spark, small_dir):
+    report = {(r.section, r.item, r.measure): r.value for r in training.train_and_report(spark, small_dir).collect()}
+    assert len(report) == 35
+    cell = {(a, p): report["confusion_matrix", f"actual {a}", f"predicted {p}"] for a in (0, 1) for p in (0, 1)}
+    assert report["overall", "test", "accuracy"] == (cell[0, 0] + cell[1, 1]) / sum(cell.values())
+    assert report["classes", "macro avg", "support"] == sum(cell.values())
+    folds = [report["folds", str(i), "f1_macro"] for i in range(1, 6)]
+    assert report["folds", "mean", "f1_macro"] == pytest.approx(sum(folds) / 5)
+    for i in "123":
+        assert report["examples", i, "high_risk"] == (report["examples", i, "probability"] > 0.5)
+
+
+def test_using_a_model_before_training_fails(spark, tmp_path):
+    for use in (training.evaluate_saved_model, training.saved_model_report, training.score_profiles):
+        with pytest.raises(FileNotFoundError):
+            use(spark, str(tmp_path))
+
+
 def test_loading_an_absent_model_fails(spark):
     with pytest.raises(FileNotFoundError):
         training.load_model(spark, tempfile.mkdtemp(prefix="no-model-") + "/missing")
