@@ -61,10 +61,10 @@ class Encoder:
 
     Where a vocabulary drops white space, a text's ids are those of its words, one
     after another. Words repeat, so each is encoded once and remembered, up to
-    ``cache_words`` of them. Other vocabularies encode whole texts.
+    ``cache_words`` of them (some 200 MB). Other vocabularies encode whole texts.
     """
 
-    def __init__(self, path: str, cache_words: int = 400_000):
+    def __init__(self, path: str, cache_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
