@@ -119,7 +119,8 @@ def _members(lists: list[np.ndarray]):
 
 
 def _links(percent: int):
-    """Compare all documents of a group of rows and return links that connect them."""
+    """Compare all documents of a group of rows; return a link from each one that is
+    connected with others to the smallest id among them."""
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_pylist()
@@ -132,7 +133,7 @@ def _links(percent: int):
                 order.append(part)
         sizes, shared = np.array([len(x) for x in sets]), _members(sets)
         sharing = [_members(order) for order in firsts]
-        group, rows = np.arange(len(ids)), []
+        group = np.arange(len(ids))
         for i in range(len(ids)):
             near = group != group[i]
             for order, count in zip(firsts, sharing):
@@ -141,9 +142,11 @@ def _links(percent: int):
             if near.any():
                 common = shared(sets[i])
                 for j in np.flatnonzero(near & (100 * common >= percent * (sizes + sizes[i] - common))):
-                    if group[j] != group[i]:
-                        rows.append((ids[i], ids[j]))
-                        group[group == group[j]] = group[i]
+                    group[group == group[j]] = group[i]
+        least: dict[int, int] = {}
+        for key, own in zip(ids, group.tolist()):
+            least[own] = min(key, least.get(own, key))
+        rows = [(key, least[own]) for key, own in zip(ids, group.tolist()) if key != least[own]]
         return as_table(rows, ["a", "b"], "ll")
 
     return compare
