@@ -71,21 +71,17 @@ def feature_medians(features: DataFrame, columns: Sequence[str] = NULLABLE_FEATU
     ])
 
 
-def median_impute(features: DataFrame, columns: Sequence[str] = NULLABLE_FEATURES, keep_types: bool = True) -> DataFrame:
+def median_impute(features: DataFrame, columns: Sequence[str] = NULLABLE_FEATURES) -> DataFrame:
     """Replace nulls by each column's exact median over all rows.
 
     The medians are one small aggregate, attached as a scalar subquery, so the
     large side is not joined or shuffled again. Only the copied features can be
-    null, so only they are imputed; every other value is unchanged. An integer
-    feature stays one and takes a half-way median's integer part; without
-    ``keep_types`` the imputed columns are doubles with the median itself.
+    null, so only they are imputed; every other value is unchanged. The imputed
+    columns are doubles, as a median can lie halfway between two integers.
     """
     medians = feature_medians(features, columns).select(F.struct(*columns).alias("m")).scalar()
-    types = dict(features.dtypes)
     return features.withColumns({
-        c: F.coalesce(F.col(c), medians[c].cast(types[c])) if keep_types
-        else F.coalesce(F.col(c).cast("double"), medians[c].cast("double"))
-        for c in columns
+        c: F.coalesce(F.col(c).cast("double"), medians[c].cast("double")) for c in columns
     })
 
 

@@ -6,6 +6,7 @@ byte: no trimming or case folding, so dirty labels stay visible downstream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,11 @@ def finish_score(raw: Column) -> Column:
     return round_half_even(clip(raw, 0.0, 100.0), 2)
 
 
-def conform(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Project to the unified column order with the given expressions, cast to its types."""
+def conform(df: DataFrame, columns: dict[str, Column], keep: Sequence[Column] = ()) -> DataFrame:
+    """Project to the unified column order with the given expressions, cast to its types;
+    ``keep`` are further columns of ``df`` that stay."""
     types = dict(item.split(" ", 1) for item in (s.strip() for s in P.UNIFIED_DDL.split(",")))
-    return df.select(*[columns[name].cast(types[name]).alias(name) for name in P.UNIFIED_COLUMNS])
+    return df.select(*[columns[name].cast(types[name]).alias(name) for name in P.UNIFIED_COLUMNS], *keep)
 
 
 def adult_score(df: DataFrame) -> Column:
@@ -43,7 +45,7 @@ def adult_score(df: DataFrame) -> Column:
     return finish_score(raw)
 
 
-def harmonize_adult(df: DataFrame) -> DataFrame:
+def harmonize_adult(df: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
     """Adult survey -> unified rows. Poor-mental-health day codes are used as given."""
     score = adult_score(df)
     return conform(df, {
@@ -61,7 +63,7 @@ def harmonize_adult(df: DataFrame) -> DataFrame:
         "high_risk": risk_flag(score),
         "social_support": F.col("social_support"),
         "source": F.lit(P.SOURCE_ADULT),
-    })
+    }, keep)
 
 
 def canada_score(df: DataFrame) -> Column:
@@ -75,7 +77,7 @@ def canada_score(df: DataFrame) -> Column:
     return finish_score(raw)
 
 
-def harmonize_canada(df: DataFrame) -> DataFrame:
+def harmonize_canada(df: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
     """Canadian school survey -> unified rows; close friends become a support level."""
     score = canada_score(df)
     return conform(df, {
@@ -93,7 +95,7 @@ def harmonize_canada(df: DataFrame) -> DataFrame:
         "high_risk": risk_flag(score),
         "social_support": recode("close_friends", P.CLOSE_FRIENDS_SUPPORT, P.CLOSE_FRIENDS_DEFAULT),
         "source": F.lit(P.SOURCE_CANADA),
-    })
+    }, keep)
 
 
 def pakistan_score(df: DataFrame) -> Column:
@@ -108,7 +110,7 @@ def pakistan_score(df: DataFrame) -> Column:
     return finish_score(raw)
 
 
-def harmonize_pakistan(df: DataFrame) -> DataFrame:
+def harmonize_pakistan(df: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
     """Pakistani school survey -> unified rows."""
     score = pakistan_score(df)
     return conform(df, {
@@ -126,7 +128,7 @@ def harmonize_pakistan(df: DataFrame) -> DataFrame:
         "high_risk": risk_flag(score),
         "social_support": F.col("social_support"),
         "source": F.lit(P.SOURCE_PAKISTAN),
-    })
+    }, keep)
 
 
 def union_sources(*frames: DataFrame) -> DataFrame:

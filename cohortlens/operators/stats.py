@@ -40,8 +40,7 @@ def two_sample_ttest(
 
     Returns one row: n1, n2, mean_1, mean_2, var_1, var_2, t, dof, p_value, cohens_d.
     Only non-null (and non-NaN) values count. t and p are null when a side has fewer
-    than two values or the pooled variance is 0; d is then 0 if the sides have two
-    values each, else null.
+    than two values or the pooled variance is 0; d is then 0.
     """
     v = _finite(col_of(value))
     a = F.when(group1, v)
@@ -62,7 +61,7 @@ def finish_ttest(m: DataFrame) -> DataFrame:
     sp = F.sqrt(pooled_var)
     diff = F.col("mean_1") - F.col("mean_2")
     t = F.when(defined & (pooled_var > 0), diff / (sp * F.sqrt(1.0 / n1 + 1.0 / n2)))
-    d = F.when(defined, F.when(pooled_var > 0, diff / sp).otherwise(F.lit(0.0)))
+    d = F.when(defined & (pooled_var > 0), diff / sp).otherwise(F.lit(0.0))
     out = m.withColumn("dof", F.when(defined, dof)).withColumn("t", t).withColumn("cohens_d", d)
     return out.withColumn("p_value", student_t_two_sided(F.col("t"), F.col("dof")))
 

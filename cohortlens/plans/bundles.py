@@ -1,42 +1,62 @@
-"""Jobs that produce several reports together from one materialised unified table."""
+"""Jobs that produce several reports over the unified table together."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEY_COLUMNS = ("year", "country", "age_group", "gender", "sleep_bucket", "activity_bucket",
-               "social_support", "test", "category", "column_name")
+from cohortlens.plans.unified import unified_table
+
+#: Columns that name a row of each report; reports of one row have none.
+TABLE_KEYS = {
+    "yearly_trends": ["year"],
+    "trends_by_country": ["year", "country"],
+    "trends_by_age_group": ["year", "age_group"],
+    "age_group_summary": ["age_group"],
+    "gender_trends": ["year", "gender"],
+    "gender_mean_of_years": ["gender"],
+    "sleep_profile": ["sleep_bucket"],
+    "activity_profile": ["activity_bucket"],
+    "support_profile": ["social_support"],
+    "country_summary": ["country"],
+    "group_moments": ["age_group"],
+    "significance_bundle": ["test"],
+    "key_findings": ["category"],
+}
+SENTENCES = ("title", "description", "hypothesis", "conclusion")
 
 
 def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """Stack named result tables into one long table.
+    """Stack named reports into one long table with a row for each of their values.
 
-    Each output row carries the table name, the row's key columns as JSON text,
-    and one (measure, value) pair for every numeric or boolean column.
+    ``row_key`` joins the values of the report's key columns by ``|``. Numbers and
+    flags (1 or 0) stand in ``value``, labels in ``label`` and whole sentences in
+    ``note``; a missing result keeps its row.
     """
     frames = []
     for name, df in tables.items():
-        fields = df.schema.fields
-        key_cols = [f.name for f in fields if f.name in KEY_COLUMNS]
-        measures = [f.name for f in fields if f.name not in key_cols
-                    and f.dataType.typeName() in ("double", "long", "integer", "boolean")]
-        key = F.to_json(F.struct(*[F.col(k) for k in key_cols])) if key_cols else F.lit("{}")
+        keys = TABLE_KEYS.get(name, [])
+        cells = []
+        for column, kind in df.dtypes:
+            if column in keys:
+                continue
+            place = "note" if column in SENTENCES else "label" if kind == "string" else "value"
+            cells.append(F.struct(
+                F.lit(column).alias("measure"),
+                *[(F.col(column) if place == x else F.lit(None)).cast("double" if x == "value" else "string").alias(x)
+                  for x in ("value", "label", "note")],
+            ))
         frames.append(df.select(
-            F.lit(name).alias("table_name"), key.alias("row_key"),
-            F.inline(F.array(*[
-                F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
-            ])),
+            F.lit(name).alias("table_name"), F.concat_ws("|", *keys).alias("row_key"), F.inline(F.array(*cells))
         ))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
 
 
 def full_analysis_tables(u: DataFrame) -> dict[str, DataFrame]:
     from cohortlens.plans.findings import key_findings_of
-    from cohortlens.plans.profiles import sleep_profile_of
+    from cohortlens.plans.quality import group_moments_of
     from cohortlens.plans.significance import (
         correlation_bundle_of,
         significance_bundle_of,
@@ -44,21 +64,21 @@ def full_analysis_tables(u: DataFrame) -> dict[str, DataFrame]:
     )
     from cohortlens.plans.trends import trend_bundle_of
 
-    tables = dict(trend_bundle_of(u))
-    tables.update(correlation_bundle_of(u))
     tests = significance_tables_of(u)
+    tables = {**trend_bundle_of(u), **correlation_bundle_of(u), **tests, "group_moments": group_moments_of(u)}
     tables["significance_bundle"] = significance_bundle_of(u, tests)
-    tables["sleep_profile"] = sleep_profile_of(u)
-    tables["key_findings"] = key_findings_of(u, {**tables, **tests})
+    tables["key_findings"] = key_findings_of(u, tables)
     return tables
 
 
 def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis job: trend tables, correlations, significance tests and key
-    findings from one materialised copy of the unified table, stacked as
-    (table_name, row_key, measure, value) rows."""
-    from cohortlens.plans.unified import unified_table
-    from cohortlens.sources.storage import checkpointed
+    findings, stacked in one long table."""
+    return stack_tables(full_analysis_tables(unified_table(spark, data_dir)))
+
 
-    u = checkpointed(unified_table(spark, data_dir))
-    return stack_tables(full_analysis_tables(u))
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full analysis without the averages over years, which follow from its yearly tables."""
+    tables = full_analysis_tables(unified_table(spark, data_dir))
+    del tables["gender_mean_of_years"]
+    return stack_tables(tables)

@@ -291,12 +291,12 @@ FROM cohort WHERE social_support IS NOT NULL GROUP BY social_support
 
 
 def _cohort_sleep_sql() -> str:
-    from cohortlens.plans.profiles import _band_sql
+    from cohortlens.plans.profiles import band_sql
 
     return _over_cohort(f"""
 SELECT sleep_bucket, {position_sql("sleep_bucket", P.SLEEP_LABELS)}::INTEGER AS bucket_order,
        {mean_sql(P.SCORE)} AS avg_risk, {mean_sql("high_risk")} AS high_risk_rate
-FROM (SELECT *, {_band_sql("sleep_hours", P.SLEEP_EDGES, P.SLEEP_LABELS)} AS sleep_bucket FROM cohort) AS b
+FROM (SELECT *, {band_sql("sleep_hours", P.SLEEP_EDGES, P.SLEEP_LABELS)} AS sleep_bucket FROM cohort) AS b
 WHERE sleep_bucket IS NOT NULL GROUP BY sleep_bucket
 """)
 

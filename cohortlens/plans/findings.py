@@ -16,7 +16,6 @@ from cohortlens.plans.profiles import sleep_profile_of
 from cohortlens.plans.significance import country_test_of, gender_test_of, help_chi_square_of
 from cohortlens.plans.trends import age_group_summary_of, yearly_trends_of
 from cohortlens.plans.unified import unified_table
-from cohortlens.sources.storage import checkpointed
 
 FINDING_COLUMNS = ["position", "category", "severity", "value_1", "value_2", "value_3", "title", "description"]
 
@@ -161,6 +160,6 @@ def finding_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six headline findings in order, all from one materialised copy of the
-    unified table so that every finding sees the same version of it."""
-    return key_findings_of(checkpointed(_u(spark, data_dir)))
+    """The six headline findings in order. Each reads its few columns from the same
+    files, as the unified table is listed once."""
+    return key_findings_of(_u(spark, data_dir))

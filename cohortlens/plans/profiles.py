@@ -77,7 +77,7 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_summary_of(unified_table(spark, data_dir))
 
 
-def _band_sql(col: str, edges, labels) -> str:
+def band_sql(col: str, edges, labels) -> str:
     whens = " ".join(
         f"WHEN {col} > {lo} AND {col} <= {hi} THEN '{label}'"
         for lo, hi, label in zip(edges[:-1], edges[1:], labels)
@@ -89,7 +89,7 @@ def banded_sql(col, edges, labels, name, measures, with_count=True, digits=4) ->
     count = "count(*)::BIGINT AS count, " if with_count else ""
     return over_unified(f"""
 SELECT {name}, {position_sql(name, labels)}::INTEGER AS bucket_order, {count}{measures_sql(measures, digits)}
-FROM (SELECT *, {_band_sql(col, edges, labels)} AS {name} FROM unified) AS b
+FROM (SELECT *, {band_sql(col, edges, labels)} AS {name} FROM unified) AS b
 WHERE {name} IS NOT NULL GROUP BY {name}
 """)
 

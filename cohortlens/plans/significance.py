@@ -306,13 +306,18 @@ def significance_bundle_of(u: DataFrame, tests: dict[str, DataFrame] | None = No
 
 
 def correlation_bundle_of(u: DataFrame) -> dict[str, DataFrame]:
-    from cohortlens.plans.profiles import support_profile_of
+    from cohortlens.plans.profiles import (
+        activity_profile_of, country_summary_of, sleep_profile_of, support_profile_of,
+    )
 
     return {
         "sleep_correlation": sleep_correlation_of(u),
+        "sleep_profile": sleep_profile_of(u),
         "activity_correlation": activity_correlation_of(u),
+        "activity_profile": activity_profile_of(u),
         "support_profile": support_profile_of(u),
         "country_test": country_test_of(u),
+        "country_summary": country_summary_of(u),
     }
 
 
@@ -370,11 +375,11 @@ def significance_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sleep and activity correlations, support profile and USA-Canada test over one
-    materialised read of the unified table, stacked as (table, key, measure, value)."""
+    """Sleep and activity correlations and bands, support profile, country summary and
+    USA-Canada test, stacked in one long table."""
     from cohortlens.plans.bundles import stack_tables
-    u = checkpointed(unified_table(spark, data_dir))
-    return stack_tables(correlation_bundle_of(u))
+
+    return stack_tables(correlation_bundle_of(unified_table(spark, data_dir)))
 
 
 def orders_price_anova(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ SELECT n1, n2, mean_1, mean_2, t, dof, cohens_d,
        {ibeta_sql("dof / (dof + t * t)", "dof / 2.0", "0.5")} AS p_value
 FROM (
   SELECT *, CASE WHEN n1 >= 2 AND n2 >= 2 AND pv > 0 THEN (mean_1 - mean_2) / (sqrt(pv) * sqrt(1.0 / n1 + 1.0 / n2)) END AS t,
-         CASE WHEN n1 >= 2 AND n2 >= 2 THEN (CASE WHEN pv > 0 THEN (mean_1 - mean_2) / sqrt(pv) ELSE 0.0 END) END AS cohens_d,
+         CASE WHEN n1 >= 2 AND n2 >= 2 AND pv > 0 THEN (mean_1 - mean_2) / sqrt(pv) ELSE 0.0 END AS cohens_d,
          CASE WHEN n1 >= 2 AND n2 >= 2 THEN (n1 + n2 - 2)::DOUBLE END AS dof
   FROM (
     SELECT *, ((n1 - 1) * var_1 + (n2 - 1) * var_2) / nullif(n1 + n2 - 2, 0) AS pv

@@ -73,7 +73,7 @@ def median_impute_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """(record_id, features array<double> in model order, label)."""
-    return feature_array(median_impute(feature_rows(spark, data_dir), keep_types=False))
+    return feature_array(imputed_rows(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -544,10 +544,7 @@ def _impute_sql() -> str:
     cols = []
     for c in ["record_id", *P.FEATURE_COLUMNS, "label"]:
         if c in _MEDIAN_COLS:
-            cast = "DOUBLE" if c == "sleep_hours" else "INTEGER"
-            med = f"(SELECT median({c}) FROM encoded)"
-            fill = med if cast == "DOUBLE" else f"trunc({med})"
-            cols.append(f"coalesce({c}, CAST({fill} AS {cast})) AS {c}")
+            cols.append(f"coalesce({c}::DOUBLE, (SELECT median({c}) FROM encoded)) AS {c}")
         else:
             cols.append(c)
     return f"WITH encoded AS ({_encode_sql()}) SELECT {', '.join(cols)} FROM encoded"

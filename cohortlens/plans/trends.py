@@ -170,7 +170,7 @@ def gender_mean_of_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All trend tables from one pass, stacked as (table, key, measure, value) rows."""
+    """All trend tables from one pass, stacked in one long table."""
     from cohortlens.plans.bundles import stack_tables
 
     return stack_tables(trend_bundle_of(unified_table(spark, data_dir)))

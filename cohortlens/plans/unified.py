@@ -152,11 +152,14 @@ def read_unified(spark: SparkSession, path: str) -> DataFrame:
 def write_unified(unified: DataFrame, path: str) -> None:
     """Write the table to a new folder, partitioned by country and year.
 
-    Rows are sorted by the partition columns inside each task, so a task keeps one
-    file open at a time and cohort queries prune whole folders by country and year.
+    Rows are dealt out by the partition columns, where Spark splits large partitions
+    and joins small ones, so the number of files follows the data and not the tasks.
+    They are sorted inside each task, which keeps one file open at a time, and cohort
+    queries prune whole folders by country and year.
     """
     (
-        unified.sortWithinPartitions("country", "year")
+        unified.hint("rebalance", "country", "year")
+        .sortWithinPartitions("country", "year")
         .write.mode("errorifexists")
         .partitionBy("country", "year")
         .parquet(path)

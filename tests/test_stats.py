@@ -52,7 +52,7 @@ def test_ttest_by_hand(spark):
 def test_ttest_undefined_cases(spark):
     df = _groups(spark, {"a": [1.0], "b": [2.0, 3.0], "c": [5.0, 5.0], "d": [5.0, 5.0, 5.0]})
     one_side = two_sample_ttest(df, "v", F.col("g") == "a", F.col("g") == "b").collect()[0]
-    assert one_side.t is None and one_side.p_value is None and one_side.cohens_d is None
+    assert one_side.t is None and one_side.p_value is None and one_side.cohens_d == 0
     constant = two_sample_ttest(df, "v", F.col("g") == "c", F.col("g") == "d").collect()[0]
     assert constant.t is None and constant.p_value is None and constant.cohens_d == 0.0
     empty = two_sample_ttest(df, "v", F.col("g") == "x", F.col("g") == "b").collect()[0]
@@ -159,24 +159,27 @@ def test_full_analysis_runs(spark, small_dir):
     # The findings built from reused report tables equal the standalone findings.
     got = {(r.row_key, r.measure): r.value for r in out.where("table_name = 'key_findings'").collect()}
     for f in findings.key_findings(spark, small_dir).collect():
-        key = '{"category":"' + f.category + '"}'
+        key = f.category
         for m in ("position", "value_1", "value_2", "value_3"):
             want = None if f[m] is None else float(f[m])
             assert got.get((key, m)) == want, (f.category, m)
+    labels = {(r.row_key, r.measure): (r.label, r.note) for r in out.where("table_name = 'key_findings'").collect()}
+    for f in findings.key_findings(spark, small_dir).collect():
+        assert labels[(f.category, "severity")] == (f.severity, None)
+        assert labels[(f.category, "title")] == (None, f.title)
 
 
 def test_correlation_bundle_equals_its_parts(spark, odd_dir):
     out = significance.correlation_bundle(spark, odd_dir)
     got = {(r.table_name, r.row_key, r.measure): r.value for r in out.collect()}
     sleep = significance.sleep_correlation(spark, odd_dir).collect()[0]
-    assert got[("sleep_correlation", "{}", "correlation")] == sleep.correlation
-    assert got[("sleep_correlation", "{}", "p_value")] == sleep.p_value
+    assert got[("sleep_correlation", "", "correlation")] == sleep.correlation
+    assert got[("sleep_correlation", "", "p_value")] == sleep.p_value
     country = significance.country_test(spark, odd_dir).collect()[0]
-    assert got[("country_test", "{}", "t_statistic")] == country.t_statistic
+    assert got[("country_test", "", "t_statistic")] == country.t_statistic
     support = {r.social_support: r.avg_risk_score for r in profiles.support_profile(spark, odd_dir).collect()}
     for label, value in support.items():
-        key = '{"social_support":"' + label + '"}'
-        assert got[("support_profile", key, "avg_risk_score")] == value
+        assert got[("support_profile", label, "avg_risk_score")] == value
 
 
 def test_battery_omits_tests_without_both_sides(spark, odd_dir):
