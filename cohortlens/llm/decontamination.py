@@ -1,26 +1,31 @@
 """Training documents that hold a benchmark item, also one that was edited.
 
-Rare word n-grams of the items are seeds: a document that has one is a candidate for
-the items it comes from. Smith-Waterman alignment of the item with the words around
-the seed then tells how much of the item the document really has.
+Smith-Waterman alignment of an item with a passage tells how much of the item the
+passage really has. Only passages that can reach the wanted score are aligned: so many
+equal words always leave some runs of them unbroken, and their length and number follow
+from the score. Word n-grams of that length are seeds, and a passage with enough seeds
+of an item is a candidate for it. No document that reaches the score is missed.
 
 Documents are only read, never shuffled. Items go to every task in slices of a fixed
-number of seeds, so a benchmark of any size fits; each slice reads the documents once.
+size, so a benchmark of any size fits; each slice reads the documents once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.windows import as_table, span_hashes, words_of
+from cohortlens.llm.windows import span_hashes, words_of
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-SLICE_SEEDS = 2_000_000
+SLICE_BYTES = 8 << 20
+MAX_PAIRS = 1 << 22  # seeds found times items that have them, looked at together
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> int:
@@ -39,123 +44,141 @@ def _text_table(batch: pa.RecordBatch | pa.Table) -> pa.Table:
     return pa.table({"doc_id": batch.column(0), "text": batch.column(1)})
 
 
-def _seeds(items: DataFrame, gram: int) -> DataFrame:
-    """(item, at, seed): each item's word n-grams, or all its words if it has fewer."""
+def needs(size: int, least: float) -> tuple[int, int, int]:
+    """What a passage with ``least`` of an item of ``size`` words must have: the length of
+    its seeds, how many of them, and the most words that it can span.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = words_of(_text_table(batch), lower=True)
-            edges = np.searchsorted(units.doc, np.arange(batch.num_rows + 1))
-            rows = []
-            for key, a, b in zip(batch.column(0).to_pylist(), edges[:-1], edges[1:]):
-                at = np.arange(a, max(b - gram, a) + 1 if b > a else a)
-                hashes = span_hashes(units.values, at, np.minimum(at + gram, b)).astype(np.int64)
-                rows += zip([key] * len(at), (at - a).tolist(), hashes.tolist())
-            yield from as_table(rows, ["item", "at", "seed"], "lll").to_batches()
-
-    return items.mapInArrow(cut, "item long, at long, seed long")
+    Runs of equal words are apart by one edit at least. If none were longer than k, the
+    score would be 2 size - ceil(size / k) + 1 at most.
+    """
+    score = math.ceil(round(least * MATCH * size, 6))
+    edits = MATCH * size - score
+    gram = 1
+    while gram < size and MATCH * size - -(-size // gram) + 1 < score:
+        gram += 1
+    count = -(-score // MATCH) if gram == 1 else size - (edits + 1) * (gram - 1)
+    return gram, max(1, count), size + edits
+
+
+@dataclass(frozen=True)
+class Items:
+    """Items by number: ids, words, what ``needs`` says, and their seeds by length."""
+
+    keys: list[int]
+    words: list[np.ndarray]
+    count: np.ndarray
+    span: np.ndarray
+    seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # sorted hashes, first owner of each, owners
+
+
+def _read_items(rows: list, least: float) -> Items:
+    table = pa.table({"doc_id": [row["item"] for row in rows], "text": pa.array([bytes(row["text"]) for row in rows], pa.binary())})
+    units = words_of(table, lower=True)
+    words = np.split(units.values, np.searchsorted(units.doc, np.arange(1, len(rows)))) if rows else []
+    gram, count, span = np.array([needs(len(own), least) for own in words], np.int64).reshape(-1, 3).T
+    seeds = {}
+    for width in np.unique(gram[[len(own) > 0 for own in words]]).tolist() if rows else []:
+        at = units.windows(width)
+        at = at[gram[units.doc[at]] == width]
+        hashes, owners = span_hashes(units.values, at, at + width), units.doc[at]
+        order = np.lexsort([owners, hashes])
+        hashes, owners = hashes[order], owners[order]
+        fresh = np.ones(len(at), bool)
+        fresh[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+        distinct, first = np.unique(hashes[fresh], return_index=True)
+        seeds[width] = distinct, np.append(first, fresh.sum()), owners[fresh]
+    return Items([row["item"] for row in rows], words, count, span, seeds)
 
 
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
-    gram: int = 4,
     least: float = 0.6,
-    rare: float = 0.5,
     doc_id: str = "doc_id",
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
 ) -> DataFrame:
-    """(doc_id, item_id, score) for documents that hold at least ``least`` of an item.
+    """(doc_id, item_id, score) for all documents that hold at least ``least`` of an item.
 
     ``score`` is the alignment score over that of the whole item found unchanged.
-    Seeds are the ``rare`` share of each item's n-grams that fewest documents have,
-    ties included. Letters A-Z match in either case. Null and empty texts on either
-    side match nothing; a repeated row is reported like any other.
+    Letters A-Z match in either case. Null and empty texts on either side match
+    nothing; a repeated row is reported like any other.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     tests = items.select(F.col(item_id).cast("long").alias("item"), F.col(item_text).cast("binary").alias("text"))
-    seeds = _seeds(tests.where(F.octet_length("text") > 0), gram)
-    slices = max(1, -(-seeds.count() // SLICE_SEEDS))
+    tests = tests.where(F.octet_length("text") > 0)
+    slices = -(-(tests.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // SLICE_BYTES)
     found = []
     for k in range(slices):
-        part = F.pmod(F.xxhash64("item"), F.lit(slices)) == k
-        own = seeds.where(part)
-        counts = _documents_with(texts, np.unique([row.seed for row in own.select("seed").distinct().collect()]), gram)
-        rank = F.percent_rank().over(Window.partitionBy("item").orderBy(F.coalesce("documents", F.lit(0))))
-        chosen = own.join(counts, "seed", "left").withColumn("rank", rank).where(F.col("rank") <= rare).collect()
-        words = {row["item"]: bytes(row["text"]) for row in tests.where(part & F.col("text").isNotNull()).collect()}
-        found.append(_aligned(texts, words, chosen, gram, least))
+        part = tests.where(F.pmod(F.xxhash64("item"), F.lit(slices)) == k)
+        found.append(_aligned(texts, _read_items(part.collect(), least), least))
     result = found[0]
     for more in found[1:]:
         result = result.union(more)
     return result
 
 
-def _hits(batch: pa.RecordBatch, seeds: np.ndarray, gram: int):
-    """Words of a batch, and where the sorted ``seeds`` occur: word, number of the seed."""
-    units = words_of(_text_table(batch), lower=True)
-    edges = np.searchsorted(units.doc, np.arange(batch.num_rows + 1))
-    short = np.flatnonzero((np.diff(edges) > 0) & (np.diff(edges) < gram))
-    at = np.concatenate([units.windows(gram), edges[short]])
-    ends = np.minimum(at + gram, edges[units.doc[at] + 1]) if len(at) else at
-    hashes = span_hashes(units.values, at, ends).astype(np.int64)
-    if not len(seeds):
-        return units, edges, at[:0], at[:0]
-    number = np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)
-    hit = seeds[number] == hashes
-    return units, edges, at[hit], number[hit]
-
-
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, batch.num_rows, rows):
             yield batch.slice(first, rows)
 
 
-def _documents_with(texts: DataFrame, seeds: np.ndarray, gram: int) -> DataFrame:
-    """(seed, documents): how many documents have each seed."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds), np.int64)
-        for batch in _slices(batches):
-            units, _, at, number = _hits(batch, seeds, gram)
-            pairs = np.unique(np.stack([units.doc[at], number]), axis=1)
-            total += np.bincount(pairs[1], minlength=len(seeds))
-        some = np.flatnonzero(total)
-        yield from as_table(
-            list(zip(seeds[some].tolist(), total[some].tolist())), ["seed", "documents"], "ll"
-        ).to_batches()
-
-    return texts.mapInArrow(count, "seed long, documents long").groupBy("seed").agg(F.sum("documents").alias("documents"))
-
-
-def _aligned(texts: DataFrame, words: dict[int, bytes], chosen: list, gram: int, least: float) -> DataFrame:
-    seeds = np.unique([row.seed for row in chosen]).astype(np.int64)
-    places: dict[int, list[tuple[int, int]]] = {}
-    for row in chosen:
-        places.setdefault(int(np.searchsorted(seeds, row.seed)), []).append((row["item"], row["at"]))
-
+def _pairs(units, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where seeds occur and the items that have them, a document always in one piece."""
+    for width, (seeds, first, owners) in items.seeds.items():
+        at = units.windows(width)
+        hashes = span_hashes(units.values, at, at + width)
+        number = np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)
+        hit = seeds[number] == hashes
+        at, number = at[hit], number[hit]
+        if not len(at):
+            continue
+        many = first[number + 1] - first[number]
+        part = np.cumsum(many) // MAX_PAIRS
+        starts = np.flatnonzero(np.diff(units.doc[at], prepend=-1))
+        cuts = starts[1:][np.diff(part[starts]) > 0]
+        for a, b in zip([0, *cuts], [*cuts, len(at)]):
+            own = many[a:b]
+            turn = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+            yield np.repeat(at[a:b], own), owners[np.repeat(first[number[a:b]], own) + turn]
+
+
+def _passages(units, edges: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """Passages with enough seeds of an item: document, item, first word and end."""
+    for at, item in _pairs(units, items):
+        order = np.lexsort([at, item, units.doc[at]])
+        at, item = at[order], item[order]
+        doc = units.doc[at]
+        last = np.arange(len(at)) + items.count[item] - 1
+        inside = last < len(at)
+        last = np.minimum(last, len(at) - 1)
+        enough = inside & (doc[last] == doc) & (item[last] == item) & (at[last] - at < items.span[item])
+        at, item, doc = at[enough], item[enough], doc[enough]
+        if not len(at):
+            continue
+        start, end = np.maximum(at - items.span[item], edges[doc]), np.minimum(at + items.span[item], edges[doc + 1])
+        fresh = np.ones(len(at), bool)
+        fresh[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])
+        begins = np.flatnonzero(fresh)
+        ends = np.append(begins[1:], len(at)) - 1
+        yield from zip(doc[begins].tolist(), item[begins].tolist(), start[begins].tolist(), end[ends].tolist())
+
+
+def _aligned(texts: DataFrame, items: Items, least: float) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = list(words)
-        units = words_of(pa.table({"doc_id": keys, "text": pa.array([words[key] for key in keys], pa.binary())}), lower=True)
-        parts = np.split(units.values, np.searchsorted(units.doc, np.arange(1, len(keys)))) if keys else []
-        items = dict(zip(keys, parts))
         for batch in _slices(batches):
-            units, edges, at, number = _hits(batch, seeds, gram)
-            spots = {
-                (int(units.doc[word]), item, int(word - place) // 8)
-                for word, seed in zip(at.tolist(), number.tolist()) for item, place in places[seed]
-            }
+            units = words_of(_text_table(batch), lower=True)
+            edges = np.searchsorted(units.doc, np.arange(batch.num_rows + 1))
             best: dict[tuple[int, int], float] = {}
-            for doc, item, eighth in sorted(spots):
-                if best.get((doc, item), 0) >= 0.95:
+            for doc, item, a, b in _passages(units, edges, items):
+                words, passage = items.words[item], units.values[a:b]
+                if MATCH * np.isin(words, passage).sum() < least * MATCH * len(words) - 1e-6:
                     continue
-                size = len(items[item])
-                a, b = max(edges[doc], eighth * 8 - size // 4 - 8), min(edges[doc + 1], eighth * 8 + size * 5 // 4 + 16)
-                score = align(items[item], units.values[a:b]) / (MATCH * size)
-                best[doc, item] = max(score, best.get((doc, item), 0))
+                score = align(words, passage) / (MATCH * len(words))
+                key = doc, items.keys[item]
+                best[key] = max(score, best.get(key, 0))
             ids = batch.column(0).to_pylist()
             rows = [(ids[doc], item, score) for (doc, item), score in best.items() if score >= least]
             columns = list(zip(*rows)) or [(), (), ()]

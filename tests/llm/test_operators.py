@@ -158,6 +158,29 @@ def test_edited_benchmark_items_are_found(spark, docs, nothing):
     assert decontamination.find_leaks(nothing, items).count() == 0
 
 
+def test_every_edited_copy_that_reaches_the_score_is_found(spark):
+    """Copies with a tenth to a quarter of their words changed, and some with words put in."""
+    draw = random.Random(8)
+    items = [prose(n) for n in (15, 15, 18, 40, 40, 60)]
+    copies = [(0, (5, 11)), (3, (4, 12, 20, 28, 36)), (1, (3, 7, 11))]
+    copies += [(i, draw.sample(range(n), n // part)) for i, n in enumerate(map(len, map(str.split, items))) for part in (10, 6, 4)]
+    rows = []
+    for item, places in copies:
+        words = items[item].split()
+        for at in places:
+            words[at] = "edited"
+        rows.append(f"{prose(30)} {' '.join(words)} {prose(30)}")
+    rows += [f"{prose(9)} {re.sub('( [^ ]+ [^ ]+)', r'\1 more', item)} {prose(9)}" for item in items]
+    value = lambda text: np.array([hash(word) for word in text.split()])
+    best = {(i, k): decontamination.align(value(item), value(row)) / (2 * len(item.split()))
+            for i, row in enumerate(rows) for k, item in enumerate(items)}
+    want = {key: score for key, score in best.items() if score >= 0.6}
+    assert len(want) >= 20
+    table = spark.createDataFrame([(i, row, 0, "") for i, row in enumerate([*rows, items[0]])], SCHEMA)
+    found = decontamination.find_leaks(table, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(row.doc_id, row.item_id): row.score for row in found.collect()} == pytest.approx({**want, (len(rows), 0): 1.0})
+
+
 def test_personal_data_and_its_repetitions(spark, nothing):
     text = "Call +1 (389) 555-5010 or jo@example.org from 10.0.0.300 or 10.0.0.3; card 4111 1111 1111 1111, 4111 1111 1111 1112."
     assert [(kind, text[a:b]) for kind, a, b in personal_data.match_patterns(text)] == [
