@@ -2,7 +2,7 @@
 
 A text is scanned as it is. Then every stretch that looks encoded (percent signs,
 Unicode escapes, base64, compressed data) is unwrapped, the result is scanned, and
-what looks encoded in it goes back on the list, until nothing new appears. A secret
+what looks encoded in it is unwrapped in turn, until nothing new appears. A secret
 found in a layer is reported as the stretch of the text that holds the layer.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -43,22 +44,18 @@ def scan(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def _from_base64(data: str) -> str | None:
+def _from_base64(data: str) -> Iterator[str]:
     data = data.rstrip("=").translate(str.maketrans("-_", "+/"))
     try:
         raw = base64.b64decode(data + "=" * (-len(data) % 4), validate=True)
     except binascii.Error:
-        return None
+        return
+    yield raw.decode(errors="replace")
     if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78":
         try:
-            raw = zlib.decompressobj(wbits=47).decompress(raw, MAX_LAYER)
+            yield zlib.decompressobj(wbits=47).decompress(raw, MAX_LAYER).decode(errors="replace")
         except zlib.error:
-            return None
-    try:
-        text = raw.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text.isprintable() or text.replace("\n", "").replace("\t", "").isprintable() else None
+            return
 
 
 def _unescape(data: str) -> str:
@@ -72,8 +69,7 @@ def layers(text: str) -> Iterator[tuple[int, int, str]]:
     if "\\u" in text:
         yield from ((*m.span(), _unescape(m[0])) for m in ESCAPES.finditer(text))
     for m in BASE64.finditer(text):
-        if (inner := _from_base64(m[0])) is not None:
-            yield (*m.span(), inner)
+        yield from ((*m.span(), inner) for inner in _from_base64(m[0]))
 
 
 def find(text: str) -> tuple[list[Span], list[Span]]:
@@ -82,16 +78,21 @@ def find(text: str) -> tuple[list[Span], list[Span]]:
     A layer that was seen at the same place is not unwrapped again, so texts that
     decode to themselves end the search.
     """
-    base, inner = scan(text), []
-    work, seen = list(layers(text)), set()
+    base, inner, seen = scan(text), set(), set()
+    work = [(None, layers(text))]
     while work:
-        start, end, layer = work.pop()
-        if (start, layer) in seen:
+        outer, rest = work[-1]
+        if (found := next(rest, None)) is None:
+            work.pop()
             continue
-        seen.add((start, layer))
-        inner += [(kind, start, end) for kind, _, _ in scan(layer)]
-        work += [(start, end, deeper) for _, _, deeper in layers(layer)]
-    return base, sorted(set(inner) - set(base))
+        start, end = outer or found[:2]
+        layer = found[2]
+        key = start, hashlib.blake2b(layer.encode(errors="surrogatepass"), digest_size=16).digest()
+        if key not in seen:
+            seen.add(key)
+            inner.update((kind, start, end) for kind, _, _ in scan(layer))
+            work.append(((start, end), layers(layer)))
+    return base, sorted(inner - set(base))
 
 
 def spell(spans: list[Span]) -> str:

@@ -207,6 +207,17 @@ def test_secrets_in_nested_layers(docs):
     assert secrets.find_secrets(docs).where("spans != base").count() == 0
 
 
+def test_secrets_in_layers_of_any_text():
+    """Made-up credentials in layers that look compressed or hold control characters or other encodings."""
+    import base64
+
+    for plain in (b"x_api_key=abcdef123456", b"a=1\r\ntoken=abcdefgh12\r\n", "a\u00a0b token=abcdefgh12".encode(),
+                  b"\x1b[1mtoken=abcdefgh12", "caf\u00e9 token=abcdefgh12".encode("latin-1")):
+        code = base64.b64encode(plain).decode()
+        assert secrets.find(f"see {code} there") == ([], [("assign", 4, 4 + len(code))])
+    assert secrets.find("see " + "internationalization" * 3) == ([], [])
+
+
 def test_searches_agree_with_plain_patterns_and_take_long_unbroken_texts():
     """Made-up addresses and encodings: what the plain patterns match, at any length."""
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
