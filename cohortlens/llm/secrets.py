@@ -4,16 +4,20 @@ A text is scanned as it is. Then every stretch that looks encoded (percent signs
 Unicode escapes, base64, compressed data) is unwrapped, the result is scanned, and
 what looks encoded in it is unwrapped in turn, until nothing new appears. A secret
 found in a layer is reported as the stretch of the text that holds the layer.
+
+Compressed data is unpacked and scanned piece by piece to its end, however much it
+holds; only a stretch without white space is held whole.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -31,7 +35,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 PERCENT = re.compile(r"(?<![!-~])[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
 ESCAPES = re.compile(r"(?<![!-\[\]-~])(?:\\u[0-9A-Fa-f]{4}|[!-\[\]-~])*\\u[0-9A-Fa-f]{4}(?:\\u[0-9A-Fa-f]{4}|[!-\[\]-~])*")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-MAX_LAYER = 1 << 24  # bytes read of a compressed layer, so that a small one cannot fill the memory
+PIECE = 1 << 20  # bytes unpacked at a time, so that a small layer cannot fill the memory
+VISIBLE = "".join(map(chr, range(33, 127)))
 
 Span = tuple[str, int, int]
 SPAN_SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base string, spans string"
@@ -44,6 +49,43 @@ def scan(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def _unpack(data: bytes) -> Iterator[str]:
+    """What compressed data says, in pieces; damaged data, up to the damaged piece."""
+    text = codecs.getincrementaldecoder("utf-8")("replace")
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        stream = zlib.decompressobj(wbits=47)
+        try:
+            while not stream.eof:
+                part = stream.decompress(data, PIECE)
+                data = stream.unconsumed_tail
+                if not part and not data:
+                    break
+                yield text.decode(part)
+        except zlib.error:
+            return
+        data = stream.unused_data
+
+
+def _whole_matches(parts: Iterable[str]) -> Iterator[str]:
+    """``parts`` dealt anew so that each match in all of them together is whole in one.
+
+    The last stretch without white space waits for its end. The two before it are
+    given again with it, as a name, its sign and its value can be apart.
+    """
+    held: list[str] = []
+    for part in parts:
+        held.append(part)
+        if not part.rstrip(VISIBLE):
+            continue
+        text = "".join(held)
+        end = back = len(text.rstrip(VISIBLE))
+        for _ in range(2):
+            back = len(text[:back].rstrip(" ").rstrip(VISIBLE))
+        yield text[:end]
+        held = [text[back:]]
+    yield "".join(held)
+
+
 def _from_base64(data: str) -> Iterator[str]:
     data = data.rstrip("=").translate(str.maketrans("-_", "+/"))
     try:
@@ -51,11 +93,7 @@ def _from_base64(data: str) -> Iterator[str]:
     except binascii.Error:
         return
     yield raw.decode(errors="replace")
-    if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78":
-        try:
-            yield zlib.decompressobj(wbits=47).decompress(raw, MAX_LAYER).decode(errors="replace")
-        except zlib.error:
-            return
+    yield from _whole_matches(_unpack(raw))
 
 
 def _unescape(data: str) -> str:

@@ -218,6 +218,21 @@ def test_secrets_in_layers_of_any_text():
     assert secrets.find("see " + "internationalization" * 3) == ([], [])
 
 
+def test_secrets_anywhere_in_large_compressed_layers():
+    """Made-up credentials, also where two pieces of the unpacked text meet."""
+    import base64
+    import gzip
+    import zlib
+
+    kinds = lambda data: [span[0] for span in secrets.find(base64.b64encode(data).decode())[1]]
+    filler = "\u00e9 b\n".encode() * (5 << 20)
+    assert kinds(zlib.compress(filler + b"token=abcdefgh12")) == ["assign"]
+    assert kinds(gzip.compress(b"nothing here") + gzip.compress(b"token=abcdefgh12")) == ["assign"]
+    for secret, kind in ((b"token = 'abcdefgh12'", "assign"), (b"AKIA" + b"Q7" * 8, "access"), (b"0123456789abcdef" * 2, "hex")):
+        for before in range(0, len(secret) + 1, 3):
+            assert kinds(zlib.compress(b"a " * (secrets.PIECE // 2 - 20) + b" " * (40 - before) + secret + b" b" * 99)) == [kind]
+
+
 def test_searches_agree_with_plain_patterns_and_take_long_unbroken_texts():
     """Made-up addresses and encodings: what the plain patterns match, at any length."""
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
