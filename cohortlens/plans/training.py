@@ -30,9 +30,9 @@ from cohortlens.operators.models import WEIGHTED, build_pipeline, candidate_name
 from cohortlens.operators.split import balanced_weights, stratified_split, test_quotas
 from cohortlens.plans.unified import over_unified, unified_table
 from cohortlens.sources.storage import (
-    checkpointed, latest, new_version, output_dir, path_exists, publish, read_text, write_text,
+    checkpointed, file_states, latest, new_version, output_dir, path_exists, publish, read_text, write_text,
 )
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_table, table_path
 
 CONTENT = ["record_id", *P.FEATURE_COLUMNS, "label"]
 METRIC_NAMES = ["accuracy", "f1_macro", "f1_weighted", "roc_auc", "cv_f1_mean", "cv_f1_std"]
@@ -144,6 +144,12 @@ def runs_dir(spark: SparkSession, data_dir: str) -> str:
     return output_dir(spark, data_dir, "model_runs")
 
 
+def survey_state(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and times of the survey files, which change when rows do."""
+    tables = ("adult_survey", "school_survey_ca", "school_survey_pk")
+    return "\n".join(line for name in tables for line in file_states(spark, table_path(data_dir, name)))
+
+
 def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            candidates=tuple(P.CANDIDATES), unified: DataFrame | None = None) -> DataFrame:
     """Training job; returns the leaderboard (one row per candidate).
@@ -154,6 +160,7 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     base = runs_dir(spark, data_dir)
     out = out_dir or new_version(base)
+    state = survey_state(spark, data_dir) if unified is None else None
     data = prepared_rows(spark, data_dir, unified)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
@@ -215,6 +222,8 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
         "feature_importance": [{"feature": f, "importance": v} for f, v in importances],
     }
     write_text(spark, f"{out}/metadata.json", json.dumps(metadata))
+    if state is not None:
+        write_text(spark, f"{out}/survey_state.txt", state)
     if out_dir is None:
         publish(spark, base, out)
     return spark.read.parquet(f"{out}/leaderboard")
@@ -226,9 +235,11 @@ def latest_run(spark: SparkSession, data_dir: str) -> str | None:
 
 
 def ensure_trained(spark: SparkSession, data_dir: str) -> str:
-    """The latest run folder of this data folder, training first if there is none."""
+    """The latest run folder of this data folder, training first if there is none or
+    the survey files are not those that it was trained on."""
     out = latest_run(spark, data_dir)
-    if out is None:
+    known = f"{out}/survey_state.txt"
+    if out is None or not path_exists(spark, known) or read_text(spark, known) != survey_state(spark, data_dir):
         train_and_select_model(spark, data_dir)
         out = latest_run(spark, data_dir)
     return out

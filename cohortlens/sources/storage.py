@@ -109,6 +109,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of change of a file, or of every file under a folder."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toUri().getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
 def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)

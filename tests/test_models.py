@@ -1,3 +1,4 @@
+import functools
 import math
 import tempfile
 
@@ -153,6 +154,20 @@ def test_training_job_laws(spark, small_dir):
     assert bad == 0
 
 
+def test_reports_follow_the_survey_files(spark, small_dir, tmp_path, monkeypatch):
+    one = functools.partial(training.train_and_select_model, candidates=("logistic_regression",))
+    monkeypatch.setattr(training, "train_and_select_model", one)
+    names = ("adult_survey", "school_survey_ca", "school_survey_pk")
+    for name in names:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    first = training.ensure_trained(spark, str(tmp_path))
+    assert training.ensure_trained(spark, str(tmp_path)) == first
+    spark.read.parquet(f"{small_dir}/adult_survey.parquet").write.mode("append").parquet(f"{tmp_path}/adult_survey.parquet")
+    cells = training.confusion_matrix_query(spark, str(tmp_path)).collect()
+    tests = training.stratified_split_query(spark, str(tmp_path)).where("split = 'test'").count()
+    assert sum(cell.n for cell in cells) == tests
+
+
 def test_dashboard_scoring_differs_only_for_the_youngest(spark, small_dir):
     train = {r.request_id: (r.probability, r.risk_level) for r in training.score_profiles(spark, small_dir).collect()}
     dash = training.score_profiles_dashboard(spark, small_dir)
