@@ -227,16 +227,49 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[done:]])
 
 
-def learn_from(docs: DataFrame, text: str = "text", sample_docs: int = 2000, sample_chars: int = 20_000) -> Field:
-    """Learn from up to ``sample_docs`` texts with digits, none over ``sample_chars``."""
-    some = docs.where(F.col(text).rlike("[0-9]") & (F.length(text) <= sample_chars)).select(text).limit(sample_docs)
-    return learn([row[0] for row in some.collect()])
+def learn_from(docs: DataFrame, doc_id: str, text: str, sample_docs: int = 2000, sample_chars: int = 20_000) -> Field:
+    """Learn from up to ``sample_docs`` texts with digits or at signs: half of them hold
+    what the patterns find, wherever in the table they are, and half do not.
+
+    The smallest hashes are drawn, so the order of rows does not matter. Texts are first
+    counted by the length of their hash, so that only about as many as are wanted leave
+    the tasks. Of a long text, ``sample_chars`` characters around its first finding count.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(doc_id, text), 1)
+    some = docs.where(F.col(text).rlike("[0-9@]")).select(F.length(F.bin(draw)).alias("bits"), draw.alias("draw"), F.col(text).alias("text"))
+
+    def search(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, texts = [], []
+            for value in batch.column(2):
+                value = value.as_py()
+                base = match_patterns(value)
+                start = max(0, min(base[0][1] - chars // 2, len(value) - chars)) if base else 0
+                found.append(bool(base))
+                texts.append(value[start : start + chars])
+            columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(found, pa.bool_())]
+            yield pa.record_batch(columns, names=["bits", "draw", "text", "found"])
+
+    def searched(rows: DataFrame, chars: int) -> DataFrame:
+        return rows.mapInArrow(lambda batches: search(batches, chars), "bits int, draw long, text string, found boolean")
+
+    counts = searched(some, 0).groupBy("found", "bits").count().orderBy("bits").collect()
+    half, total, reach = sample_docs // 2, {True: 0, False: 0}, {True: 0, False: 0}
+    for row in counts:
+        if total[row.found] < half:
+            total[row.found] += row["count"]
+            reach[row.found] = row.bits
+    wanted = F.col("bits") <= F.when(F.col("found"), reach[True]).otherwise(reach[False])
+    rows = searched(some.where(F.col("bits") <= max(reach.values())), sample_chars).where(wanted)
+    drawn = sorted(rows.select("draw", "text", "found").distinct().collect())
+    found, others = ([row.text for row in drawn if row.found == kind][:half] for kind in (True, False))
+    return learn(found + others)
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: counts of patterns by kind, their spans (``base``)
     and all spans, the field's included. Null and empty texts have none."""
-    model = learn_from(docs, text)
+    model = learn_from(docs, doc_id, text)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,10 +287,10 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(search, SPAN_SCHEMA)
 
 
-def redact_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+def redact_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced by its kind; all rows and
     other columns stay, and null texts stay null."""
-    model, at = learn_from(docs, text), docs.columns.index(text)
+    model, at = learn_from(docs, doc_id, text), docs.columns.index(text)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -192,6 +192,17 @@ def test_personal_data_and_its_repetitions(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_repeated_numbers_are_learned_wherever_they_are(spark):
+    """Made-up phone numbers after many texts that have digits but no personal data."""
+    rows = [(i, f"Room {i % 90} opens at {i % 12} sharp.", 0, "") for i in range(3000)]
+    rows += [(3000 + i, f"Call +1389555{i:04} today, or +1389555{i:04} later.", 0, "") for i in range(100)]
+    rows += [(4000, "Call +13895550999 today. Later: 13895550999, not 2024.", 0, "")]
+    table = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    found = by_id(personal_data.find_personal_data(table))
+    assert (found[4000].base, found[4000].spans) == ("phone:5:17", "phone:5:17,phone:32:43")
+    assert by_id(personal_data.redact_texts(table))[4000].text == "Call <phone> today. Later: <phone>, not 2024."
+
+
 def test_secrets_in_nested_layers(docs):
     import base64
     import zlib
