@@ -181,6 +181,13 @@ def test_every_edited_copy_that_reaches_the_score_is_found(spark):
     assert {(row.doc_id, row.item_id): row.score for row in found.collect()} == pytest.approx({**want, (len(rows), 0): 1.0})
 
 
+def test_short_benchmark_items_are_found_in_long_documents(spark):
+    rows = [(0, f"{prose(50)} Zebra quagga okapi {prose(50)}", 0, ""), (1, prose(100), 0, ""), (2, f"{prose(9)} tapir", 0, "")]
+    items = spark.createDataFrame([(5, "zebra quagga okapi"), (6, "tapir")], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, SCHEMA), items).collect()
+    assert sorted((row.doc_id, row.item_id, row.score) for row in found) == [(0, 5, 1.0), (2, 6, 1.0)]
+
+
 def test_personal_data_and_its_repetitions(spark, nothing):
     text = "Call +1 (389) 555-5010 or jo@example.org from 10.0.0.300 or 10.0.0.3; card 4111 1111 1111 1111, 4111 1111 1111 1112."
     assert [(kind, text[a:b]) for kind, a, b in personal_data.match_patterns(text)] == [
