@@ -51,10 +51,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
+    """Apply all stages to the ``documents`` table of a folder; sequences of one length lie together."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = fresh_dir(spark, f"corpus-{name}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        result = stage(spark, docs, sf_dir)
+        if stage is pack_sequences:
+            packing.write_buckets(result, path)
+        else:
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path).select(result.columns)
     return docs

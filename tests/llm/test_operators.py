@@ -6,7 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortlens.llm import (
     components, decontamination, jaccard_join, packing, personal_data, quality, secrets, sharding, substring_dedup,
     suffix_dedup, token_files, tokens,
@@ -188,6 +190,16 @@ def test_short_benchmark_items_are_found_in_long_documents(spark):
     assert sorted((row.doc_id, row.item_id, row.score) for row in found) == [(0, 5, 1.0), (2, 6, 1.0)]
 
 
+def test_the_pipeline_puts_sequences_of_one_length_together(spark, tmp_path):
+    rows = [(i, "\n".join(f"{prose(12).capitalize()}." for _ in range(8)), 0) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string, n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, prose(20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    sequences = corpus_pipeline.run(spark, str(tmp_path))
+    assert {row.doc_id for row in sequences.select("doc_id").distinct().collect()} == set(range(40))
+    files = sequences.select("length", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("file").count().where("count > 1").count() == 0
+
+
 def test_personal_data_and_its_repetitions(spark, nothing):
     text = "Call +1 (389) 555-5010 or jo@example.org from 10.0.0.300 or 10.0.0.3; card 4111 1111 1111 1111, 4111 1111 1111 1112."
     assert [(kind, text[a:b]) for kind, a, b in personal_data.match_patterns(text)] == [
