@@ -56,14 +56,14 @@ def _profiles(docs: DataFrame, size: int, percent: int, doc_id: str, text: str)
         hashes, counts = np.unique(_shingles(table, size)[0], return_counts=True)
         rows = [
             (segment, table["block"][0].as_py(), (hashes[own] >> np.uint64(32)).astype(np.uint32).tobytes(),
-             counts[own].astype(np.uint16).tobytes())
+             counts[own].astype(np.uint32).tobytes())
             for segment, own in split_segments(hashes, segments)
         ]
         return as_table(rows, ["segment", "block", "cells", "counts"], "llbb")
 
     def classes(table: pa.Table) -> pa.Table:
         cells = [np.frombuffer(x, np.uint32) for x in table["cells"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.uint16) for x in table["counts"].to_pylist()])
+        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
         _, of_cell = np.unique(np.concatenate(cells), return_inverse=True)
         steps = np.ceil(4 * np.log2(np.bincount(of_cell, counts))).astype(np.uint8)[of_cell]
         parts = np.split(steps, np.cumsum([len(x) for x in cells])[:-1])

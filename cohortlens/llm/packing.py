@@ -72,15 +72,16 @@ def pack(
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Write sequences so that those of one length lie in one folder."""
-    sequences.write.partitionBy("length").option("compression", "zstd").parquet(path)
+    """Write sequences so that those of one length lie in one folder, in files of even size."""
+    sequences.hint("rebalance", "length").write.partitionBy("length").option("compression", "zstd").parquet(path)
 
 
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the sequences of the ``documents`` table and list them with a checksum."""
     path = fresh_dir(spark, "sequences")
-    write_buckets(pack(spark.read.parquet(f"{sf_dir}/documents.parquet")), path)
-    return spark.read.parquet(path).select(
+    sequences = pack(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    write_buckets(sequences, path)
+    return spark.read.schema(sequences.schema).parquet(path).select(
         "doc_id",
         "start",
         F.col("length").cast("long").alias("length"),

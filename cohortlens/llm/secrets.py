@@ -12,7 +12,6 @@ holds; only a stretch without white space is held whole.
 from __future__ import annotations
 
 import base64
-import binascii
 import codecs
 import hashlib
 import re
@@ -35,6 +34,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 PERCENT = re.compile(r"(?<![!-~])[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
 ESCAPES = re.compile(r"(?<![!-\[\]-~])(?:\\u[0-9A-Fa-f]{4}|[!-\[\]-~])*\\u[0-9A-Fa-f]{4}(?:\\u[0-9A-Fa-f]{4}|[!-\[\]-~])*")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}+(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++)++={0,2}")
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 PIECE = 1 << 20  # bytes unpacked at a time, so that a small layer cannot fill the memory
 VISIBLE = "".join(map(chr, range(33, 127)))
 
@@ -87,13 +88,19 @@ def _whole_matches(parts: Iterable[str]) -> Iterator[str]:
 
 
 def _from_base64(data: str) -> Iterator[str]:
-    data = data.rstrip("=").translate(str.maketrans("-_", "+/"))
-    try:
-        raw = base64.b64decode(data + "=" * (-len(data) % 4), validate=True)
-    except binascii.Error:
-        return
-    yield raw.decode(errors="replace")
-    yield from _whole_matches(_unpack(raw))
+    """What a stretch says as base64, line breaks left out.
+
+    Right before it may stand a path or name in the same letters. The stretch is
+    therefore read from each of its first four letters, one of which is in step with
+    it, and compressed data is looked for anywhere in the result.
+    """
+    letters = "".join(data.split()).rstrip("=").translate(str.maketrans("-_", "+/"))
+    for skip in range(4):
+        own = letters[skip : len(letters) - ((len(letters) - skip) % 4 == 1)]
+        raw = base64.b64decode(own + "=" * (-len(own) % 4))
+        yield raw.decode(errors="replace")
+        for at in sorted({0, *(m.start() for m in COMPRESSED.finditer(raw))}):
+            yield from _whole_matches(_unpack(raw[at:]))
 
 
 def _unescape(data: str) -> str:
@@ -106,8 +113,9 @@ def layers(text: str) -> Iterator[tuple[int, int, str]]:
         yield from ((*m.span(), unquote(m[0])) for m in PERCENT.finditer(text))
     if "\\u" in text:
         yield from ((*m.span(), _unescape(m[0])) for m in ESCAPES.finditer(text))
-    for m in BASE64.finditer(text):
-        yield from ((*m.span(), inner) for inner in _from_base64(m[0]))
+    for pattern in (BASE64, WRAPPED):
+        for m in pattern.finditer(text):
+            yield from ((*m.span(), inner) for inner in _from_base64(m[0]))
 
 
 def find(text: str) -> tuple[list[Span], list[Span]]:

@@ -16,6 +16,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.sources.storage import fresh_dir
 
@@ -51,14 +52,14 @@ def write_shards(
     ``record``, so columns of any name fit. Repeated rows are all kept (rows of
     one key share a shard), null texts are records without text, and an empty
     input writes an empty table. ``bucket_bytes`` is the mean text size of a
-    bucket, which a task holds in memory; a single longer text is a bucket's
-    only overrun.
+    bucket, which a task holds in memory; only a longer text or many equal rows
+    can overfill one.
     """
     total = docs.agg(F.sum(record_bytes(F.col(text)))).first()[0] or 0
     buckets = max(1, math.ceil(total / shards / bucket_bytes))
     scattered = docs.select(
         shard_of(F.col(key), shards, seed).alias("shard"),
-        F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key)), F.lit(buckets)).alias("bucket"),
+        F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key), F.col(text)), F.lit(buckets)).alias("bucket"),
         F.struct("*").alias("record"),
     ).repartition(shards * buckets, "shard", "bucket")
     shuffled = (
@@ -74,15 +75,19 @@ def write_shards(
     )
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of ``write_shards`` as shard, slot and record; slots count from 0 in each shard."""
-    schema_free = spark.read.parquet(path)
-    sizes = schema_free.groupBy("shard", "bucket").count()
+def read_shards(spark: SparkSession, path: str, record: StructType) -> DataFrame:
+    """Rows of ``write_shards`` as shard, slot and record; slots count from 0 in each shard.
+
+    ``record`` is the schema of the rows written, as an empty table leaves no file to take it from.
+    """
+    schema = StructType().add("bucket", "long").add("position", "integer").add("record", record).add("shard", "integer")
+    rows = spark.read.schema(schema).parquet(path)
+    sizes = rows.groupBy("shard", "bucket").count()
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first_slot")
     )
-    return schema_free.join(offsets, ["shard", "bucket"]).select(
+    return rows.join(offsets, ["shard", "bucket"]).select(
         "shard", (F.col("first_slot") + F.col("position")).alias("slot"), "record"
     )
 
@@ -93,9 +98,10 @@ def shard_documents(spark: SparkSession, sf_dir: str, shards: int = 40) -> DataF
     ``grown_shard`` is the document's shard if there were one more.
     """
     path = fresh_dir(spark, "shards")
-    write_shards(spark.read.parquet(f"{sf_dir}/documents.parquet"), path, shards)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    write_shards(docs, path, shards)
     doc_id, text = F.col("record.doc_id"), F.col("record.text")
-    return read_shards(spark, path).select(
+    return read_shards(spark, path, docs.schema).select(
         doc_id,
         record_bytes(text).alias("size"),
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),

@@ -128,7 +128,7 @@ def test_any_range_of_packed_ids_can_be_read(bits):
 
 def test_shards_hold_every_row_once_and_grow_in_place(spark, docs, nothing, tmp_path):
     sharding.write_shards(docs, f"{tmp_path}/shards", 4, bucket_bytes=2000)
-    rows = sharding.read_shards(spark, f"{tmp_path}/shards").collect()
+    rows = sharding.read_shards(spark, f"{tmp_path}/shards", docs.schema).collect()
     assert sorted(row.record.doc_id for row in rows) == list(range(len(TEXTS)))
     for shard in range(4):
         slots = sorted(row.slot for row in rows if row.shard == shard)
@@ -136,6 +136,7 @@ def test_shards_hold_every_row_once_and_grow_in_place(spark, docs, nothing, tmp_
     moved = spark.range(500).select(sharding.shard_of("id", 4).alias("a"), sharding.shard_of("id", 5).alias("b"))
     assert moved.where("a != b and b != 4").count() == 0
     sharding.write_shards(nothing, f"{tmp_path}/none", 4)
+    assert sharding.read_shards(spark, f"{tmp_path}/none", nothing.schema).count() == 0
 
 
 def test_quality_measures_and_verdict(spark, docs, nothing):
