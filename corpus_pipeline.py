@@ -19,9 +19,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document of smallest id of each group of near duplicates.
+
+    Rows of one id are one document, which goes or stays; a repeated row is kept once.
+    """
+    path = fresh_dir(spark, "near-duplicate-groups")
+    jaccard_join.near_duplicates(docs).write.parquet(path)
+    groups = spark.read.parquet(path)
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    often = groups.groupBy(F.col("doc_id").alias("often")).count().where("count > 1").select("often")
+    if often.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("often"))
+    once = kept.join(often, same, "left_anti")
+    return once.union(kept.join(often, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
