@@ -7,7 +7,7 @@ all scores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
@@ -17,10 +17,16 @@ from cohortlens.operators.ranking import range_bucket, running_total
 AUC_BUCKETS = 1 << 20
 
 
-def confusion_matrix(preds: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+def _rows(count: str | None, where: Column) -> Column:
+    """Number of rows that meet a condition; with ``count``, each stands for as many as it says."""
+    return F.count_if(where) if count is None else F.coalesce(F.sum(F.when(where, F.col(count))), F.lit(0))
+
+
+def confusion_matrix(preds: DataFrame, label: str = "label", prediction: str = "prediction",
+                     count: str | None = None) -> DataFrame:
     """(actual, predicted, n) for all four cells of a binary problem; empty cells are 0."""
     counts = preds.agg(*[
-        F.count_if((F.col(label) == a) & (F.col(prediction) == p)).alias(f"c{a}{p}")
+        _rows(count, (F.col(label) == a) & (F.col(prediction) == p)).alias(f"c{a}{p}")
         for a in (0, 1) for p in (0, 1)
     ])
     cells = F.array(*[
@@ -66,10 +72,11 @@ def classification_report(confusion: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
-def summary_metrics(preds: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+def summary_metrics(preds: DataFrame, label: str = "label", prediction: str = "prediction",
+                    count: str | None = None) -> DataFrame:
     """One row: accuracy, f1_macro, f1_weighted (unrounded)."""
-    report = classification_report(confusion_matrix(preds, label, prediction))
-    conf = confusion_matrix(preds, label, prediction)
+    conf = confusion_matrix(preds, label, prediction, count)
+    report = classification_report(conf)
     acc = conf.agg(_safe(F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n"))), F.sum("n")).alias("accuracy"))
     f1 = report.agg(
         F.max(F.when(F.col("class_name") == "macro avg", F.col("f1"))).alias("f1_macro"),
@@ -79,12 +86,13 @@ def summary_metrics(preds: DataFrame, label: str = "label", prediction: str = "p
                       f1.select("f1_weighted").scalar().alias("f1_weighted"))
 
 
-def roc_auc(preds: DataFrame, label: str = "label", probability: str = "probability") -> DataFrame:
+def roc_auc(preds: DataFrame, label: str = "label", probability: str = "probability",
+            count: str | None = None) -> DataFrame:
     """Exact area under the ROC curve: the share of (positive, negative) pairs where
     the positive has the higher probability, ties counting one half. Null when a
     label is absent. Probabilities must lie in [0, 1]."""
     per_score = preds.groupBy(probability).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
+        _rows(count, F.col(label) == 1).alias("_pos"), _rows(count, F.col(label) == 0).alias("_neg")
     )
     ranked = running_total(
         per_score, [], range_bucket(F.col(probability), F.lit(0.0), F.lit(1.0), AUC_BUCKETS),

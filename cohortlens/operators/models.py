@@ -10,48 +10,70 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
+from cohortlens.operators.split import balanced_weights
 
 VECTOR = "features_vector"
 WEIGHTED = {"logistic_regression": True, "random_forest": True, "gradient_boosting": False}
 
 
-def build_pipeline(name: str, n_train: int, features: Sequence[str] = P.FEATURE_COLUMNS) -> Pipeline:
-    """A fresh, unfitted pipeline for one candidate.
+def profiles_of(rows: DataFrame, *keys: str, features: Sequence[str] = P.FEATURE_COLUMNS) -> DataFrame:
+    """Distinct combinations of features, label and ``keys`` with their number of rows, ``n``.
 
-    Logistic regression: features standardised with training mean and deviation,
-    then an L2 penalty matching inverse strength C on the summed log-loss: with
-    row weights summing to n, regParam = 1 / (C * n). Trees keep up to 128 bins
+    Features take few values, so the number of profiles stops growing long before that
+    of the rows. Models are fitted to profiles, which count as often as they occur.
+    """
+    return rows.groupBy(*features, "label", *keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _deviations(profiles: DataFrame, features: Sequence[str]) -> list[float]:
+    """Sample standard deviation of each feature over the rows that the profiles stand for."""
+    n = F.sum("n").cast("double")
+    squares = [F.sum(F.col("n") * F.col(c) * F.col(c)) - F.pow(F.sum(F.col("n") * F.col(c)), 2) / n for c in features]
+    row = profiles.agg(*[F.sqrt(F.greatest(F.try_divide(x, n - 1), F.lit(0.0))) for x in squares]).first()
+    return [value or 0.0 for value in row]
+
+
+def fit_candidate(name: str, profiles: DataFrame, features: Sequence[str] = P.FEATURE_COLUMNS) -> PipelineModel:
+    """Fit one candidate to the rows that ``profiles`` (``n`` rows each) stand for.
+
+    Logistic regression: features are divided by their standard deviation, then get an
+    L2 penalty matching inverse strength C on the summed log-loss: with row weights
+    summing to the number of rows, regParam = 1 / (C * rows). Trees keep up to 128 bins
     per feature, so every distinct sleep value stays a split point.
     """
     assemble = VectorAssembler(inputCols=list(features), outputCol=VECTOR, handleInvalid="keep")
+    data = balanced_weights(profiles, "label", count="n") if WEIGHTED[name] else profiles.withColumn("weight", F.col("n"))
     if name == "logistic_regression":
-        scale = StandardScaler(inputCol=VECTOR, outputCol="scaled_features", withMean=True, withStd=True)
+        rows = profiles.agg(F.sum("n")).first()[0] or 1
+        factors = [1.0 / x if x else 0.0 for x in _deviations(profiles, features)]
+        scale = ElementwiseProduct(inputCol=VECTOR, outputCol="scaled_features", scalingVec=Vectors.dense(factors))
         model = LogisticRegression(
             featuresCol="scaled_features", labelCol="label", weightCol="weight",
-            regParam=1.0 / (P.LOGISTIC_C * max(n_train, 1)), elasticNetParam=0.0,
+            regParam=1.0 / (P.LOGISTIC_C * rows), elasticNetParam=0.0,
             standardization=False, maxIter=P.LOGISTIC_MAX_ITER,
         )
-        return Pipeline(stages=[assemble, scale, model])
-    if name == "random_forest":
-        model = RandomForestClassifier(
+        stages = [assemble, scale, model]
+    elif name == "random_forest":
+        stages = [assemble, RandomForestClassifier(
             featuresCol=VECTOR, labelCol="label", weightCol="weight",
             numTrees=P.FOREST_TREES, maxDepth=P.FOREST_DEPTH,
             featureSubsetStrategy=P.FOREST_FEATURES_PER_SPLIT, maxBins=P.TREE_MAX_BINS, seed=P.MODEL_SEED,
-        )
-        return Pipeline(stages=[assemble, model])
-    if name == "gradient_boosting":
-        model = GBTClassifier(
-            featuresCol=VECTOR, labelCol="label", maxIter=P.BOOSTING_STAGES, maxDepth=P.BOOSTING_DEPTH,
-            stepSize=P.BOOSTING_STEP, maxBins=P.TREE_MAX_BINS, seed=P.MODEL_SEED,
-        )
-        return Pipeline(stages=[assemble, model])
-    raise ValueError(f"unknown candidate {name!r}")
+        )]
+    elif name == "gradient_boosting":
+        stages = [assemble, GBTClassifier(
+            featuresCol=VECTOR, labelCol="label", weightCol="weight", maxIter=P.BOOSTING_STAGES,
+            maxDepth=P.BOOSTING_DEPTH, stepSize=P.BOOSTING_STEP, maxBins=P.TREE_MAX_BINS, seed=P.MODEL_SEED,
+        )]
+    else:
+        raise ValueError(f"unknown candidate {name!r}")
+    return Pipeline(stages=stages).fit(data)
 
 
 def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("record_id", "label")) -> DataFrame:

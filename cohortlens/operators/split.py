@@ -102,10 +102,13 @@ def stratified_split(df: DataFrame, label: str, content: Sequence[str], seed: in
     return out.drop("n_label", "test_quota")
 
 
-def balanced_weights(df: DataFrame, label: str, out: str = "weight") -> DataFrame:
-    """Row weight n / (k * n_label) so that every label's weights sum to n / k."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n_label"))
+def balanced_weights(df: DataFrame, label: str, out: str = "weight", count: str | None = None) -> DataFrame:
+    """Row weight n / (k * n_label) so that every label's weights sum to n / k.
+
+    With ``count``, a row stands for as many as that column says and weighs as much."""
+    copies = F.lit(1) if count is None else F.col(count)
+    counts = df.groupBy(label).agg(F.sum(copies).alias("_n_label"))
     n = F.sum("_n_label").over(Window.partitionBy())
     k = F.count(F.lit(1)).over(Window.partitionBy())
     factors = counts.select(label, (n / (k * F.col("_n_label"))).alias(out))
-    return df.join(F.broadcast(factors), on=label, how="inner")
+    return df.join(F.broadcast(factors), on=label, how="inner").withColumn(out, F.col(out) * copies)

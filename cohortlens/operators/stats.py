@@ -121,15 +121,17 @@ def one_way_anova(df: DataFrame, value: str | Column, group: str | Column) -> Da
 
     One grouping-sets aggregate gives the moments of every group and of all
     values together (partial aggregation, so a hot group costs nothing extra);
-    a second aggregate over that small table finishes. SSW comes from the group
-    variances and SSB from the group means. One row: n_groups, n, f_statistic, df_between, df_within,
+    a second aggregate over that small table finishes. Values are taken as distances
+    to one of them, so a large common offset costs no digits and the result does not
+    depend on how rows are dealt out. One row: n_groups, n, f_statistic, df_between, df_within,
     p_value. F and p are null when there are fewer than two groups, n <= k, or
     the within-group sum of squares is 0.
     """
     v = _finite(col_of(value)).cast("double")
     g = col_of(group)
     kept = df.select(g.alias("_g"), v.alias("_v")).where(F.col("_g").isNotNull() & F.col("_v").isNotNull())
-    moments = kept.groupingSets([["_g"], []], "_g").agg(
+    distance = F.col("_v") - kept.select("_v").limit(1).scalar()
+    moments = kept.withColumn("_v", distance).groupingSets([["_g"], []], "_g").agg(
         F.grouping_id("_g").alias("_all"),
         F.count("_v").alias("ng"),
         F.var_pop("_v").alias("vg"),
@@ -182,23 +184,20 @@ def anova_from_moments(moments: DataFrame) -> DataFrame:
     """The one-way ANOVA from per-group rows (``_all`` = 0) and one all-values row
     (``_all`` = 1), each with count ``ng``, population variance ``vg`` and mean ``mg``.
 
-    The sum of squares between groups is taken from the groups' distances to the
-    overall mean: as a difference of two large sums it would lose its digits."""
+    Means should be distances to a value inside the range of the data: the sum of squares
+    between groups is a difference of sums, which would lose digits to a large offset."""
     is_group = F.col("_all") == 0
-    totals = moments.agg(
+    out = moments.agg(
         F.count_if(is_group).alias("k"),
         F.max(F.when(~is_group, F.col("ng"))).alias("n"),
         F.sum(F.when(is_group, F.col("ng") * F.col("vg"))).alias("ssw"),
-        F.max(F.when(~is_group, F.col("mg"))).alias("mean"),
-        F.collect_list(F.when(is_group, F.struct("ng", "mg"))).alias("groups"),
+        (F.sum(F.when(is_group, F.col("ng") * F.col("mg") * F.col("mg")))
+         - F.max(F.when(~is_group, F.col("ng") * F.col("mg") * F.col("mg")))).alias("ssb"),
     )
     k, n = F.col("k").cast("double"), F.col("n").cast("double")
-    out = totals.withColumn("ssb", F.aggregate(
-        "groups", F.lit(0.0), lambda total, g: total + F.coalesce(g["ng"] * F.pow(g["mg"] - F.col("mean"), 2), F.lit(0.0))
-    ))
     out = out.withColumn("df_between", k - 1.0).withColumn("df_within", n - k)
     defined = (F.col("k") >= 2) & (F.col("n") > F.col("k")) & (F.col("ssw") > 0)
-    f = F.when(defined, (F.col("ssb") / F.col("df_between")) / (F.col("ssw") / F.col("df_within")))
+    f = F.when(defined, (F.greatest(F.col("ssb"), F.lit(0.0)) / F.col("df_between")) / (F.col("ssw") / F.col("df_within")))
     out = out.withColumn("f_statistic", f)
     return out.select(
         F.coalesce(F.col("k"), F.lit(0)).cast("long").alias("n_groups"),

@@ -151,9 +151,9 @@ def test_battery_of(rows: DataFrame) -> DataFrame:
     score = F.col(P.SCORE)
     contrasts = battery_contrasts()
     aggs = [F.grouping_id("age_group").alias("_gid"), F.count(score).alias("ng"), F.var_pop(score).alias("vg"),
-            F.avg(score).alias("mg")]
+            exact_mean(score, 2).alias("mg")]
     with_age = F.when(F.col("age_group").isNotNull(), score)
-    aggs += [F.count(with_age).alias("_ng_all"), F.var_pop(with_age).alias("_vg_all"), F.avg(with_age).alias("_mg_all")]
+    aggs += [F.count(with_age).alias("_ng_all"), F.var_pop(with_age).alias("_vg_all"), exact_mean(with_age, 2).alias("_mg_all")]
     for name, _, g1, g2 in contrasts:
         a, b = F.when(g1, score), F.when(g2, score)
         aggs += [
@@ -214,9 +214,9 @@ def significance_tables_of(u: DataFrame) -> dict[str, DataFrame]:
     }
     aggs = [F.grouping_id("age_group", "high_risk", "sought_help").alias("_gid"),
             F.count(F.lit(1)).alias("_rows"), F.count(score).alias("ng"), F.var_pop(score).alias("vg"),
-            F.avg(score).alias("mg")]
+            exact_mean(score, 2).alias("mg")]
     with_age = F.when(F.col("age_group").isNotNull(), score)
-    aggs += [F.count(with_age).alias("_ng_all"), F.var_pop(with_age).alias("_vg_all"), F.avg(with_age).alias("_mg_all")]
+    aggs += [F.count(with_age).alias("_ng_all"), F.var_pop(with_age).alias("_vg_all"), exact_mean(with_age, 2).alias("_mg_all")]
     for name, cond in sides.items():
         v = F.when(cond, score)
         aggs += [F.count(v).alias(f"_{name}_n"), exact_mean(v, 2).alias(f"_{name}_mean"),

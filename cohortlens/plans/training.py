@@ -8,8 +8,10 @@ hold-out predictions, fold scores, the leaderboard, feature importances and the
 run metadata. Report queries (confusion matrix, importances, ...) read that run;
 a run counts as present once its completion marker exists.
 
-Every fit is distributed by MLlib; the driver only loops over candidates and
-folds (18 fits) and collects the few metric values per fit.
+Every fit is distributed by MLlib and reads feature profiles with their numbers of
+rows, not the rows, so its time follows the variety of the answers. The driver only
+loops over candidates and folds (18 fits, at most ``fits_at_once`` side by side) and
+collects the few metric values per fit.
 """
 
 from __future__ import annotations
@@ -26,15 +28,17 @@ from cohortlens import presets as P
 from cohortlens.functions.columns import level_from_floor, round_half_even
 from cohortlens.operators.features import encode_features, feature_array, fill_missing, median_impute
 from cohortlens.operators.metrics import classification_report, confusion_matrix, roc_auc, summary_metrics
-from cohortlens.operators.models import WEIGHTED, build_pipeline, candidate_name, feature_importances, score
+from cohortlens.operators.models import candidate_name, feature_importances, fit_candidate, profiles_of, score
 from cohortlens.operators.split import balanced_weights, stratified_split, test_quotas
-from cohortlens.plans.unified import over_unified, unified_table
+from cohortlens.plans.unified import over_unified, survey_state, unified_table
 from cohortlens.sources.storage import (
-    checkpointed, file_states, latest, new_version, output_dir, path_exists, publish, read_text, write_text,
+    checkpointed, latest, new_version, output_dir, path_exists, publish, read_text, write_text,
 )
-from cohortlens.sources.tables import read_table, table_path
+from cohortlens.sources.tables import read_table
 
 CONTENT = ["record_id", *P.FEATURE_COLUMNS, "label"]
+#: Labels that a row keeps beside its features, for reports on groups of people.
+GROUPS = ["gender", "country", "age_group"]
 METRIC_NAMES = ["accuracy", "f1_macro", "f1_weighted", "roc_auc", "cv_f1_mean", "cv_f1_std"]
 
 
@@ -57,7 +61,7 @@ def split_rows(spark: SparkSession, data_dir: str, unified: DataFrame | None = N
     the median aggregate for each pass.
     """
     u = unified if unified is not None else unified_table(spark, data_dir)
-    imputed = checkpointed(median_impute(encode_features(u)))
+    imputed = checkpointed(median_impute(encode_features(u, keep=("record_id", *GROUPS))))
     return stratified_split(imputed, "label", CONTENT, P.SPLIT_SEED, P.TEST_SHARE, folds=P.CV_FOLDS)
 
 
@@ -97,32 +101,17 @@ def balanced_weights_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # Fitting and evaluation --------------------------------------------------------
 
 
-def fit_candidate(name: str, train: DataFrame) -> PipelineModel:
-    n_train = train.count()
-    data = balanced_weights(train, "label") if WEIGHTED[name] else train
-    return build_pipeline(name, n_train).fit(data)
-
-
-def evaluate(preds: DataFrame) -> dict[str, float]:
-    m = summary_metrics(preds).collect()[0].asDict()
-    m["roc_auc"] = roc_auc(preds).collect()[0]["roc_auc"]
+def evaluate(preds: DataFrame, count: str | None = None) -> dict[str, float]:
+    m = summary_metrics(preds, count=count).collect()[0].asDict()
+    m["roc_auc"] = roc_auc(preds, count=count).collect()[0]["roc_auc"]
     return m
 
 
-def cross_validate_candidate(name: str, data: DataFrame, folds: int = P.CV_FOLDS) -> list[float]:
-    """Macro-F1 of each fold when the candidate is fitted on the other folds.
-
-    The folds are independent, so their fits are submitted from parallel driver
-    threads; Spark schedules the jobs side by side on the cluster.
-    """
-
-    def one_fold(k: int) -> float:
-        model = fit_candidate(name, data.where(F.col("fold") != k))
-        preds = score(model, data.where(F.col("fold") == k))
-        return float(summary_metrics(preds).collect()[0]["f1_macro"])
-
-    with ThreadPoolExecutor(max_workers=folds) as pool:
-        return list(pool.map(one_fold, range(folds)))
+def fold_score(name: str, profiles: DataFrame, fold: int) -> float:
+    """Macro-F1 on one fold when the candidate is fitted to the others."""
+    model = fit_candidate(name, profiles.where(F.col("fold") != fold))
+    preds = score(model, profiles.where(F.col("fold") == fold), keep=("label", "n"))
+    return float(summary_metrics(preds, count="n").collect()[0]["f1_macro"])
 
 
 def _mean_std(values: list[float]) -> tuple[float, float]:
@@ -144,36 +133,36 @@ def runs_dir(spark: SparkSession, data_dir: str) -> str:
     return output_dir(spark, data_dir, "model_runs")
 
 
-def survey_state(spark: SparkSession, data_dir: str) -> str:
-    """Names, sizes and times of the survey files, which change when rows do."""
-    tables = ("adult_survey", "school_survey_ca", "school_survey_pk")
-    return "\n".join(line for name in tables for line in file_states(spark, table_path(data_dir, name)))
-
-
 def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           candidates=tuple(P.CANDIDATES), unified: DataFrame | None = None) -> DataFrame:
+                           candidates=tuple(P.CANDIDATES), unified: DataFrame | None = None,
+                           state: str | None = None, fits_at_once: int = 8) -> DataFrame:
     """Training job; returns the leaderboard (one row per candidate).
 
-    Without ``out_dir`` the run goes to a new folder under ``runs_dir`` and is
+    ``unified`` is a stored unified table to train on, and ``state`` the state of the
+    survey files that it was built from. Without ``out_dir`` the run goes to a new folder under ``runs_dir`` and is
     published when complete, so readers never see a half-written run and a
     failed run leaves the previous one in place.
     """
     base = runs_dir(spark, data_dir)
     out = out_dir or new_version(base)
-    state = survey_state(spark, data_dir) if unified is None else None
+    state = survey_state(spark, data_dir) if unified is None else state
     data = prepared_rows(spark, data_dir, unified)
-    train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-
-    def run_candidate(name: str):
-        model = fit_candidate(name, train)
-        preds = checkpointed(score(model, test).withColumn("model", F.lit(name)))
-        return model, preds, evaluate(preds), cross_validate_candidate(name, data)
-
-    # Candidates are independent: their jobs are submitted from parallel driver
-    # threads and Spark schedules them side by side; results keep candidate order.
-    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
-        results = list(pool.map(run_candidate, candidates))
+    profiles = checkpointed(profiles_of(data, "split", "fold"))
+
+    def hold_out(name: str):
+        model = fit_candidate(name, profiles.where(F.col("split") == "train"))
+        preds = checkpointed(score(model, test, keep=("record_id", "label", *GROUPS)).withColumn("model", F.lit(name)))
+        return model, preds, evaluate(preds)
+
+    # Fits are independent: their jobs are submitted from parallel driver threads and
+    # Spark schedules them side by side. Boosting takes longest, so it starts first.
+    with ThreadPoolExecutor(max_workers=fits_at_once) as pool:
+        models_of, folds_of = {}, {}
+        for name in reversed(candidates):
+            models_of[name] = pool.submit(hold_out, name)
+            folds_of[name] = [pool.submit(fold_score, name, profiles, k) for k in range(P.CV_FOLDS)]
+        results = [(*models_of[name].result(), [fold.result() for fold in folds_of[name]]) for name in candidates]
     board, models, all_preds, fold_rows = [], {}, None, []
     for position, (name, (model, preds, metrics, folds)) in enumerate(zip(candidates, results), start=1):
         mean, std = _mean_std(folds)
@@ -265,12 +254,12 @@ def saved_run(spark: SparkSession, data_dir: str) -> str:
 
 def _stored_predictions(spark: SparkSession, out: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{out}/predictions").where(F.col("model") == name).select(
-        "record_id", "label", "probability", "prediction")
+        "record_id", "label", "probability", "prediction", *GROUPS)
 
 
 def _fit_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     data = prepared_rows(spark, data_dir)
-    model = fit_candidate(name, data.where(F.col("split") == "train"))
+    model = fit_candidate(name, checkpointed(profiles_of(data.where(F.col("split") == "train"))))
     return score(model, data.where(F.col("split") == "test"))
 
 

@@ -22,8 +22,8 @@ from cohortlens.operators.harmonize import (
     harmonize_pakistan,
     union_sources,
 )
-from cohortlens.sources.storage import latest, new_version, output_dir, publish
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.storage import file_states, latest, new_version, output_dir, publish, write_text
+from cohortlens.sources.tables import read_table, table_path
 
 _BASE_CASE = (
     "CASE self_rated_mental_health WHEN 'Excellent' THEN 0 WHEN 'Very Good' THEN 10 "
@@ -166,6 +166,12 @@ def write_unified(unified: DataFrame, path: str) -> None:
     )
 
 
+def survey_state(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and times of the survey files, which change when rows do."""
+    tables = ("adult_survey", "school_survey_ca", "school_survey_pk")
+    return "\n".join(line for name in tables for line in file_states(spark, table_path(data_dir, name)))
+
+
 def build_unified_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loading job: build and write the unified table and its summary statistics.
 
@@ -175,9 +181,11 @@ def build_unified_table(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     base = out_dir or output_dir(spark, data_dir, "unified_table")
     version = new_version(base)
+    state = survey_state(spark, data_dir)
     write_unified(unified_table(spark, data_dir), f"{version}/table")
     written = read_unified(spark, f"{version}/table")
     summary_stats(written).coalesce(1).write.mode("errorifexists").parquet(f"{version}/summary_stats")
+    write_text(spark, f"{version}/survey_state.txt", state)
     publish(spark, base, version)
     return written
 

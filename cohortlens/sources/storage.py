@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.cohortlens.workspace"
 # Bumped when the layout or meaning of stored outputs changes, so old outputs are not reused.
-OUTPUT_VERSION = "v1"
+OUTPUT_VERSION = "v2"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:

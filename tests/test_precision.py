@@ -16,8 +16,9 @@ def test_mean_keeps_digits_beyond_the_usual_scale(spark):
     assert df.select(exact_mean("x", 1)).first()[0] == 7.25
 
 
-def test_anova_of_a_tiny_effect_on_a_large_offset(spark):
-    rows = spark.range(40_000).select(
+@pytest.mark.parametrize("partitions", [1, 2, 4, 16])
+def test_anova_of_a_tiny_effect_on_a_large_offset(spark, partitions):
+    rows = spark.range(0, 40_000, 1, partitions).select(
         (F.col("id") % 2).alias("g"), (1e6 + (F.col("id") / 2).cast("long") % 2 + F.col("id") % 2 * 1e-4).alias("v")
     )
     # Group means differ by 1e-4 and the variance in a group is 1/4.
