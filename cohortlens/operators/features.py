@@ -71,15 +71,16 @@ def feature_medians(features: DataFrame, columns: Sequence[str] = NULLABLE_FEATU
     ])
 
 
-def median_impute(features: DataFrame, columns: Sequence[str] = NULLABLE_FEATURES) -> DataFrame:
-    """Replace nulls by each column's exact median over all rows.
+def median_impute(features: DataFrame, columns: Sequence[str] = NULLABLE_FEATURES,
+                  population: DataFrame | None = None) -> DataFrame:
+    """Replace nulls by each column's exact median over all rows, or those of ``population``.
 
     The medians are one small aggregate, attached as a scalar subquery, so the
     large side is not joined or shuffled again. Only the copied features can be
     null, so only they are imputed; every other value is unchanged. The imputed
     columns are doubles, as a median can lie halfway between two integers.
     """
-    medians = feature_medians(features, columns).select(F.struct(*columns).alias("m")).scalar()
+    medians = feature_medians(features if population is None else population, columns).select(F.struct(*columns).alias("m")).scalar()
     return features.withColumns({
         c: F.coalesce(F.col(c).cast("double"), medians[c].cast("double")) for c in columns
     })

@@ -61,8 +61,11 @@ def split_rows(spark: SparkSession, data_dir: str, unified: DataFrame | None = N
     the median aggregate for each pass.
     """
     u = unified if unified is not None else unified_table(spark, data_dir)
-    imputed = checkpointed(median_impute(encode_features(u, keep=("record_id", *GROUPS))))
-    return stratified_split(imputed, "label", CONTENT, P.SPLIT_SEED, P.TEST_SHARE, folds=P.CV_FOLDS)
+    return split_imputed(median_impute(encode_features(u, keep=("record_id", *GROUPS))))
+
+
+def split_imputed(imputed: DataFrame) -> DataFrame:
+    return stratified_split(checkpointed(imputed), "label", CONTENT, P.SPLIT_SEED, P.TEST_SHARE, folds=P.CV_FOLDS)
 
 
 def encode_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,9 +345,16 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, model_dir: str | No
     """Reload the saved model, rebuild the same split and report hold-out metrics
     (unrounded) and the cross-validated macro-F1 with a two-standard-deviation spread.
 
+    The confusion matrix and the classification report are written beside the model.
     An absent model is an error. ``saved_model_report`` gives the figures in full."""
-    preds, folds = _reloaded(spark, data_dir, model_dir or saved_run(spark, data_dir))
+    out = model_dir or saved_run(spark, data_dir)
+    preds, folds = _reloaded(spark, data_dir, out)
     m = evaluate(preds)
+    reports = new_version(f"{out}/evaluations")
+    cells = confusion_matrix(preds)
+    cells.write.parquet(f"{reports}/confusion_matrix")
+    classification_report(cells).write.parquet(f"{reports}/classification_report")
+    publish(spark, f"{out}/evaluations", reports)
     mean, std = _mean_std(folds)
     return spark.createDataFrame(
         [(m["accuracy"], m["f1_macro"], m["f1_weighted"], m["roc_auc"], mean, 2 * std)],

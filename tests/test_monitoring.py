@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
-from cohortlens.plans import factors, monitoring, release, training
+from cohortlens.plans import factors, imports, monitoring, release, retraining, training
 from cohortlens.plans.unified import unified_table
+from cohortlens.sources.storage import latest
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,17 @@ def test_calibrated_probabilities_rise_and_come_true(spark, small_dir, trained):
         monitoring.calibrate_saved_model(spark, f"{small_dir}/nowhere")
 
 
+def test_the_better_of_two_models_is_promoted(spark, small_dir, trained, tmp_path):
+    rows = {r.model: r for r in retraining.retrain_with_new_surveys(spark, small_dir, out_dir=str(tmp_path)).collect()}
+    old, new = rows["current"], rows["retrained"]
+    arrived = imports.import_csv_exports(spark, small_dir).count()
+    assert old.test_rows == new.test_rows
+    assert new.train_rows + new.test_rows == unified_table(spark, small_dir).count() + arrived
+    assert (old.promoted, new.promoted) == (old.roc_auc >= new.roc_auc, old.roc_auc < new.roc_auc)
+    promoted = latest(spark, str(tmp_path))
+    assert training.score_profiles(spark, small_dir, promoted).count() > 0
+
+
 def test_odds_of_one_factor_by_hand():
     x = np.array([[1.0, 0.0], [1.0, 1.0]])
     effects, errors = factors.log_odds(x, np.array([20.0, 30.0]), np.array([100.0, 60.0]))
