@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.vectors import LARGEST_TO_MULTIPLY, scaled_matrix, usable_vectors
-from cohortlens.sources.storage import fresh_dir
 
 BLOCK_BYTES = 32 << 20
 TILE_CELLS = 1 << 22
