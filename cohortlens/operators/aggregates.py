@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import col_of, exact_mean, round_half_even
+from cohortlens.operators.moments import count_rows, count_values, mean
 
 
 def grouped_means(
@@ -27,7 +28,8 @@ def grouped_means(
 ) -> DataFrame:
     """Means of ``measures`` (output name -> column) per group of non-null ``keys``.
 
-    A mean skips nulls and is null for a group without values. ``count_name`` adds
+    ``df`` holds rows or their moments. A mean skips nulls and is null for a group
+    without values. ``count_name`` adds
     a row count (of non-null ``count_of`` values when given). ``digits`` rounds the
     means half to even.
     """
@@ -37,10 +39,10 @@ def grouped_means(
         data = data.where(F.col(k).isNotNull())
     aggs = []
     if count_name:
-        counted = F.count(F.col(count_of)) if count_of else F.count(F.lit(1))
+        counted = count_values(df, count_of) if count_of else count_rows(df)
         aggs.append(counted.cast("long").alias(count_name))
     for name, column in measures.items():
-        m = exact_mean(column, scales.get(column))
+        m = mean(df, column, scale=scales.get(column))
         aggs.append((round_half_even(m, digits) if digits is not None else m).alias(name))
     aggs.extend(extra)
     return data.groupBy(*keys).agg(*aggs) if keys else data.agg(*aggs)
@@ -49,25 +51,36 @@ def grouped_means(
 def contingency(df: DataFrame, row: str, col: str, count_name: str = "n") -> DataFrame:
     """Counts for every pair of observed row and column values; absent pairs count 0.
 
-    Rows with a null in either column are left out. The grid is generated from the
-    observed labels of the two columns, so its size is rows x columns of the table.
+    ``df`` holds rows or their moments. Rows with a null in either column are left out.
+    The grid is generated from the observed labels of the two columns, so its size is
+    rows x columns of the table.
     """
     kept = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    counts = kept.groupBy(row, col).agg(F.count(F.lit(1)).alias(count_name))
+    counts = kept.groupBy(row, col).agg(count_rows(df).alias(count_name))
     return fill_grid(counts, row, col, count_name)
 
 
 def fill_grid(counts: DataFrame, row: str, col: str, count_name: str) -> DataFrame:
     """Complete a table of observed (row, col, count) cells with 0 for absent pairs."""
-    labels = counts.agg(
-        F.collect_set(row).alias("_rows"), F.collect_set(col).alias("_cols")
-    )
-    grid = labels.select(F.explode("_rows").alias(row), "_cols").select(row, F.explode("_cols").alias(col))
-    return grid.join(counts, on=[row, col], how="left").select(
+    return _all_cells(counts, row, col, F.col(row), count_name).select(
         row, col, F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name)
     )
 
 
+def _all_cells(cells: DataFrame, row: str, col: str, row_label: Column, value: str) -> DataFrame:
+    """Every observed row label with every observed column label, and the cell's value or null.
+
+    The table is folded into one map and unfolded from it, so its input is read once.
+    """
+    folded = cells.agg(
+        F.collect_set(row_label).alias("_rows"), F.collect_set(col).alias("_cols"),
+        F.map_from_entries(F.collect_list(F.struct(F.struct(row, col), value))).alias("_cells"),
+    )
+    grid = folded.select(F.explode("_rows").alias(row), "_cols", "_cells").select(
+        row, F.explode("_cols").alias(col), "_cells")
+    return grid.select(row, col, F.try_element_at("_cells", F.struct(row, col)).alias(value))
+
+
 def equal_width_histogram(
     df: DataFrame, column: str, bins: int, lo: float, hi: float
 ) -> DataFrame:
@@ -115,6 +128,4 @@ def grid_means(
         (exact_mean(v) * F.lit(scale)).alias(name)
     )
     row_label = F.col(row) if row_labels is None else F.when(F.col(row).isin(list(row_labels)), F.col(row))
-    labels = cells.agg(F.collect_set(row_label).alias("_rows"), F.collect_set(col).alias("_cols"))
-    grid = labels.select(F.explode("_rows").alias(row), "_cols").select(row, F.explode("_cols").alias(col))
-    return grid.join(cells, on=[row, col], how="left")
+    return _all_cells(cells, row, col, row_label, name)

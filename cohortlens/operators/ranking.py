@@ -1,8 +1,8 @@
 """Running totals over an ordered column without a single-partition window.
 
 A window ordered over a whole group runs in one task. ``running_total`` splits
-the order into buckets that the caller derives from the order key (a range bin,
-or a hash prefix), so the work is shared by many tasks:
+the order into buckets that the caller derives from the order key (a range bin),
+so the work is shared by many tasks:
 
 1. totals per (group, bucket): a partial/final hash aggregate, at most
    ``groups x buckets`` rows;
@@ -72,12 +72,6 @@ def running_total(
     )
 
 
-def hash_bucket(hash_col: Column, bits: int = 16) -> Column:
-    """Top ``bits`` bits of a 64-bit hash as a non-negative bucket id, order-preserving."""
-    shifted = F.shiftrightunsigned(hash_col, 64 - bits)
-    return shifted.cast("int")
-
-
 def range_bucket(value: Column, lo: Column, hi: Column, buckets: int) -> Column:
     """Equal-width bucket of ``value`` in [lo, hi]; order-preserving."""
     width = hi - lo

@@ -1,11 +1,9 @@
 """Seeded stratified train/test split, stratified folds and class weights.
 
 Rows are put in a pseudo-random order by a seeded hash of their content, so the
-order does not depend on partitioning, file order or cluster size. The position
-of a row inside its label comes from ``ranking.running_total`` (hash-prefix
-buckets), never from a window over a whole label, which would run in one task
-per label, and copies of one row are numbered in salted sub-groups, so a large
-group of identical rows is not one task either.
+order does not depend on partitioning, file order or cluster size. They are sorted
+once across the cluster; no window or join runs over a whole label or over all
+copies of a row.
 """
 
 from __future__ import annotations
@@ -15,55 +13,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.ranking import hash_bucket, running_total
 from cohortlens.sources.storage import checkpointed
 
-HASH_BUCKET_BITS = 16
-# Sub-groups over which the copies of one row are numbered.
-COPY_SALTS = 256
 
-
-def label_positions(df: DataFrame, label: str, content: Sequence[str], seed: int,
-                    copy_salts: int = COPY_SALTS) -> DataFrame:
+def label_positions(df: DataFrame, label: str, content: Sequence[str], seed: int) -> DataFrame:
     """Add ``position``: the 0-based rank of the row inside its label, in seeded hash order.
 
-    Identical rows (same content) form one unit. Units are ranked with
-    ``running_total`` over hash-prefix buckets; each unit of ``c`` copies covers the
-    positions ``start .. start + c - 1``. Copies are then numbered inside their unit
-    with a salted two-level count, so even a unit holding a third of all rows is
-    spread over ``copy_salts`` tasks. Copies are indistinguishable, so which copy
-    takes which number does not change the result.
+    Rows are sorted across the cluster by label and hash and written so. A row's rank is
+    then its place in its partition and the number of rows in those before, of which only
+    the row counts of each partition are added up. Copies of a row are told apart by
+    where they were read, so many of them do not meet in one task; which copy takes which
+    rank does not change the result.
     """
     cols = [F.col(c) for c in content]
-    # Two independent hashes identify a unit (96 bits); the first also orders units.
-    keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), *cols)).withColumn(
-        "_h2", F.hash(F.lit(seed + 1), *cols))
-    unit = [label, "_h", "_h2"]
-    units = keyed.groupBy(*unit).agg(F.count(F.lit(1)).alias("_copies"))
-    ranked = running_total(
-        units, [label], hash_bucket(F.col("_h"), HASH_BUCKET_BITS), ["_h", "_h2"], weight="_copies",
-        max_buckets=1 << HASH_BUCKET_BITS, max_groups=16, out_before="_start", out_through="_end",
-    ).drop("_end")
-    rows = keyed.join(ranked, on=unit, how="inner")
-    single = rows.where(F.col("_copies") == 1).withColumn("position", F.col("_start"))
-    # The salt depends on where a copy sits in its partition, which a recomputation
-    # need not repeat; the salted copies are checkpointed so that the per-salt
-    # counts and the numbering below read the same assignment.
-    multi = checkpointed(rows.where(F.col("_copies") > 1).withColumn(
-        "_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(copy_salts))))
-    per_salt = multi.groupBy(*unit, "_salt").agg(F.count(F.lit(1)).alias("_in_salt"))
-    per_salt = per_salt.withColumn("_salt_start", F.coalesce(
-        F.sum("_in_salt").over(Window.partitionBy(*unit).orderBy("_salt")
-                               .rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0).cast("long"),
-    )).drop("_in_salt")
-    numbered = multi.withColumn(
-        "_i", F.row_number().over(Window.partitionBy(*unit, "_salt").orderBy(F.lit(1))) - 1)
-    multi = numbered.join(per_salt, on=[*unit, "_salt"], how="inner").withColumn(
-        "position", F.col("_start") + F.col("_salt_start") + F.col("_i"))
-    drop = ["_h", "_h2", "_copies", "_start", "_salt", "_salt_start", "_i"]
-    return single.drop(*[c for c in drop if c in single.columns]).unionByName(
-        multi.drop(*[c for c in drop if c in multi.columns]))
+    order = [label, "_h", "_h2", "_copy"]
+    # Two independent hashes identify a row's content (96 bits); the first also orders rows.
+    keyed = df.withColumns({
+        "_h": F.xxhash64(F.lit(seed), *cols), "_h2": F.hash(F.lit(seed + 1), *cols),
+        "_copy": F.xxhash64(F.monotonically_increasing_id()),
+    })
+    placed = checkpointed(keyed.repartitionByRange(*order).sortWithinPartitions(*order)).withColumns({
+        "_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1),
+    })
+    # One row per partition, and one more for each label that begins inside it.
+    runs = placed.groupBy("_part", label).agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
+    before = Window.partitionBy(label).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("_part", label, (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_start"))
+    return placed.join(F.broadcast(starts), on=["_part", label]).withColumn(
+        "position", F.col("_start") + F.col("_place")
+    ).drop("_h", "_h2", "_copy", "_part", "_place", "_start")
 
 
 def test_quotas(df: DataFrame, label: str, test_share: float) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
@@ -23,6 +23,7 @@ from cohortlens.functions.distributions import (
     student_t_two_sided,
 )
 from cohortlens.operators.aggregates import contingency
+from cohortlens.operators.moments import count_values, is_merged, mean, variance
 
 
 def significant(p: Column) -> Column:
@@ -39,9 +40,15 @@ def two_sample_ttest(
     """Student's t-test with pooled variance for ``group1`` minus ``group2``.
 
     Returns one row: n1, n2, mean_1, mean_2, var_1, var_2, t, dof, p_value, cohens_d.
-    Only non-null (and non-NaN) values count. t and p are null when a side has fewer
+    ``df`` holds rows or the moments of the column ``value``. Only non-null (and non-NaN) values count. t and p are null when a side has fewer
     than two values or the pooled variance is 0; d is then 0.
     """
+    if is_merged(df):
+        return finish_ttest(df.agg(*[
+            measure(df, value, group).alias(f"{name}{k}")
+            for k, group in (("1", group1), ("2", group2))
+            for name, measure in (("n", count_values), ("mean_", mean), ("var_", variance))
+        ]))
     v = _finite(col_of(value))
     a = F.when(group1, v)
     b = F.when(group2, v)
@@ -69,14 +76,24 @@ def finish_ttest(m: DataFrame) -> DataFrame:
 def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
     """Pearson r of complete (x, y) pairs with its two-sided p-value.
 
-    One row: n, r, p_value. r is null when n < 2 or a side is constant; the
-    p-value also needs n >= 3 and is 0 when |r| = 1.
+    ``df`` holds rows, or the moments of ``y`` for each ``x``. One row: n, r, p_value. r is
+    null when n < 2 or a side is constant; the p-value also needs n >= 3 and is 0 when |r| = 1.
     """
-    xs, ys = _finite(F.col(x)).cast("double"), _finite(F.col(y)).cast("double")
-    stats = df.agg(
-        F.regr_count(ys, xs).alias("n"),
-        F.regr_sxx(ys, xs).alias("sxx"), F.regr_syy(ys, xs).alias("syy"), F.regr_sxy(ys, xs).alias("sxy"),
-    )
+    if is_merged(df):
+        xs, own = F.col(x).cast("double"), df.where(F.col(x).isNotNull())
+        n, sum_x, sum_y = F.sum(f"{y}__n"), F.sum(xs * F.col(f"{y}__n")), F.sum(f"{y}__sum").cast("double")
+        stats = own.agg(
+            F.coalesce(n, F.lit(0)).alias("n"),
+            (F.sum(xs * xs * F.col(f"{y}__n")) - sum_x * sum_x / F.nullif(n, F.lit(0))).alias("sxx"),
+            (F.sum(f"{y}__squares") - sum_y * sum_y / F.nullif(n, F.lit(0))).alias("syy"),
+            (F.sum(xs * F.col(f"{y}__sum").cast("double")) - sum_x * sum_y / F.nullif(n, F.lit(0))).alias("sxy"),
+        )
+    else:
+        xs, ys = _finite(F.col(x)).cast("double"), _finite(F.col(y)).cast("double")
+        stats = df.agg(
+            F.regr_count(ys, xs).alias("n"),
+            F.regr_sxx(ys, xs).alias("sxx"), F.regr_syy(ys, xs).alias("syy"), F.regr_sxy(ys, xs).alias("sxy"),
+        )
     r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
                _bounded(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
     out = stats.select(F.col("n").cast("long").alias("n"), r.alias("r"))
@@ -117,7 +134,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def one_way_anova(df: DataFrame, value: str | Column, group: str | Column) -> DataFrame:
-    """One-way ANOVA of ``value`` across the non-null labels of ``group``.
+    """One-way ANOVA of ``value`` across the non-null labels of ``group``, from rows or moments.
 
     One grouping-sets aggregate gives the moments of every group and of all
     values together (partial aggregation, so a hot group costs nothing extra);
@@ -127,6 +144,12 @@ def one_way_anova(df: DataFrame, value: str | Column, group: str | Column) -> Da
     p_value. F and p are null when there are fewer than two groups, n <= k, or
     the within-group sum of squares is 0.
     """
+    if is_merged(df):
+        own = df.where(F.col(group).isNotNull() & (F.col(f"{value}__n") > 0))
+        return anova_from_moments(own.groupingSets([[group], []], group).agg(
+            F.grouping_id(group).alias("_all"), count_values(own, value).alias("ng"),
+            variance(own, value, sample=False).alias("vg"), mean(own, value).alias("mg"),
+        ))
     v = _finite(col_of(value)).cast("double")
     g = col_of(group)
     kept = df.select(g.alias("_g"), v.alias("_v")).where(F.col("_g").isNotNull() & F.col("_v").isNotNull())
@@ -151,17 +174,20 @@ def chi_square_independence(df: DataFrame, row: str, col: str, yates: bool = Tru
     return chi_square_from_cells(contingency(df, row, col, "o"), row, col, "o", yates)
 
 
-def chi_square_from_cells(cells: DataFrame, row: str, col: str, count: str = "o", yates: bool = True) -> DataFrame:
-    """The chi-square test from a full grid of cell counts (absent pairs as 0)."""
-    cells = cells.select(row, col, F.col(count).alias("o"))
-    margins_r = cells.groupBy(row).agg(F.sum("o").alias("_r"))
-    margins_c = cells.groupBy(col).agg(F.sum("o").alias("_c"))
-    full = cells.join(margins_r, row).join(margins_c, col)
-    # Table shape and grand total as scalar subqueries over the small cell table.
-    full = full.withColumns({
-        "_nr": cells.select(F.count_distinct(row)).scalar(),
-        "_nc": cells.select(F.count_distinct(col)).scalar(),
-        "_n": cells.select(F.sum("o")).scalar(),
+def chi_square_from_cells(cells: DataFrame, row: str, col: str, count: str = "o", yates: bool = True,
+                          also: Sequence[Column] = ()) -> DataFrame:
+    """The chi-square test from a full grid of cell counts (absent pairs as 0).
+
+    ``also`` are further aggregates over the cells, whose count is named ``o`` here.
+    """
+    # Margins and shape come from windows over the small cell table, which is read once.
+    everything = Window.partitionBy(F.lit(0))
+    full = cells.select(row, col, F.col(count).alias("o")).withColumns({
+        "_r": F.sum("o").over(Window.partitionBy(row)),
+        "_c": F.sum("o").over(Window.partitionBy(col)),
+        "_nr": F.size(F.collect_set(row).over(everything)),
+        "_nc": F.size(F.collect_set(col).over(everything)),
+        "_n": F.sum("o").over(everything),
     })
     dof = (F.col("_nr") - 1) * (F.col("_nc") - 1)
     expected = F.col("_r").cast("double") * F.col("_c").cast("double") / F.col("_n").cast("double")
@@ -170,12 +196,14 @@ def chi_square_from_cells(cells: DataFrame, row: str, col: str, count: str = "o"
     contrib = dev * dev / expected
     stat = full.agg(
         F.first("_nr").alias("_nr"), F.first("_nc").alias("_nc"), F.first("_n").alias("_n"),
-        F.sum(contrib).alias("_chi2"),
+        F.sum(contrib).alias("_chi2"), *also,
     )
+    further = [c for c in stat.columns if c not in ("_nr", "_nc", "_n", "_chi2")]
+    dof = (F.col("_nr") - 1) * (F.col("_nc") - 1)
     stat = stat.select(
         F.when(dof == 0, F.lit(0.0)).otherwise(F.coalesce(F.col("_chi2"), F.lit(0.0))).alias("chi2_statistic"),
         F.coalesce(dof, F.lit(0)).cast("long").alias("degrees_of_freedom"),
-        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n"), *further,
     )
     return stat.withColumn("p_value", chi2_upper_tail(F.col("chi2_statistic"), F.col("degrees_of_freedom")))
 

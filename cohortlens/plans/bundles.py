@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.plans.moments import BY_AGE, analysis_moments
 from cohortlens.plans.unified import unified_table
 
 #: Columns that name a row of each report; reports of one row have none.
@@ -55,6 +56,7 @@ def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def full_analysis_tables(u: DataFrame) -> dict[str, DataFrame]:
+    """All reports by name, from one scan of the unified table."""
     from cohortlens.plans.findings import key_findings_of
     from cohortlens.plans.quality import group_moments_of
     from cohortlens.plans.significance import (
@@ -64,10 +66,11 @@ def full_analysis_tables(u: DataFrame) -> dict[str, DataFrame]:
     )
     from cohortlens.plans.trends import trend_bundle_of
 
-    tests = significance_tables_of(u)
-    tables = {**trend_bundle_of(u), **correlation_bundle_of(u), **tests, "group_moments": group_moments_of(u)}
-    tables["significance_bundle"] = significance_bundle_of(u, tests)
-    tables["key_findings"] = key_findings_of(u, tables)
+    m = analysis_moments(u)
+    tests = significance_tables_of(m)
+    tables = {**trend_bundle_of(m), **correlation_bundle_of(m), **tests, "group_moments": group_moments_of(m[BY_AGE])}
+    tables["significance_bundle"] = significance_bundle_of(tests)
+    tables["key_findings"] = key_findings_of(m)
     return tables
 
 

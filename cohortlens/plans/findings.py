@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import presets as P
 from cohortlens.functions.columns import exact_mean
+from cohortlens.plans.moments import BY_AGE, BY_COUNTRY, BY_GENDER, BY_HELP, BY_SLEEP, analysis_moments
 from cohortlens.plans.profiles import sleep_profile_of
 from cohortlens.plans.significance import country_test_of, gender_test_of, help_chi_square_of
 from cohortlens.plans.trends import age_group_summary_of, yearly_trends_of
@@ -102,22 +103,15 @@ def finding_country_of(country: DataFrame) -> DataFrame:
                 F.when(F.col("significant"), 1.0).otherwise(0.0), title, desc)
 
 
-def key_findings_of(u: DataFrame, computed: dict[str, DataFrame] | None = None) -> DataFrame:
-    """The six findings over ``u``; ``computed`` may hold report tables already
-    built from the same ``u`` (by name: yearly_trends, age_group_summary,
-    sleep_profile, gender_test, help_chi_square, country_test), which are reused."""
-    have = computed or {}
-
-    def table(name, build):
-        return have[name] if name in have else build(u)
-
+def key_findings_of(m: dict[tuple[str, ...], DataFrame]) -> DataFrame:
+    """The six findings from moments of the unified table."""
     parts = [
-        finding_trend_of(table("yearly_trends", yearly_trends_of)),
-        finding_youth_of(table("age_group_summary", age_group_summary_of)),
-        finding_sleep_of(table("sleep_profile", sleep_profile_of)),
-        finding_gender_of(table("gender_test", gender_test_of)),
-        finding_help_of(table("help_chi_square", help_chi_square_of)),
-        finding_country_of(table("country_test", country_test_of)),
+        finding_trend_of(yearly_trends_of(m[BY_COUNTRY])),
+        finding_youth_of(age_group_summary_of(m[BY_AGE])),
+        finding_sleep_of(sleep_profile_of(m[BY_SLEEP])),
+        finding_gender_of(gender_test_of(m[BY_GENDER])),
+        finding_help_of(help_chi_square_of(m[BY_HELP])),
+        finding_country_of(country_test_of(m[BY_COUNTRY])),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -160,6 +154,5 @@ def finding_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six headline findings in order. Each reads its few columns from the same
-    files, as the unified table is listed once."""
-    return key_findings_of(_u(spark, data_dir))
+    """The six headline findings in order, from one scan of the unified table."""
+    return key_findings_of(analysis_moments(_u(spark, data_dir), BY_COUNTRY, BY_AGE, BY_SLEEP, BY_GENDER, BY_HELP))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
-from cohortlens.functions.columns import exact_mean, round_half_even
+from cohortlens.functions.columns import round_half_even
+from cohortlens.operators.moments import count_values, mean, variance
 from cohortlens.operators.aggregates import contingency
 from cohortlens.operators.describe import describe
 from cohortlens.operators.quantiles import approx_quantiles
@@ -91,11 +92,10 @@ def help_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_moments_of(unified: DataFrame) -> DataFrame:
-    score = F.col(P.SCORE)
     return unified.where(F.col("age_group").isNotNull()).groupBy("age_group").agg(
-        round_half_even(exact_mean(score, 2), 3).alias("mean"),
-        round_half_even(F.stddev_samp(score), 3).alias("std"),
-        F.count(score).cast("long").alias("count"),
+        round_half_even(mean(unified, P.SCORE, scale=2), 3).alias("mean"),
+        round_half_even(F.sqrt(variance(unified, P.SCORE)), 3).alias("std"),
+        count_values(unified, P.SCORE).cast("long").alias("count"),
     ).orderBy("age_group")
 
 

@@ -10,7 +10,7 @@ from cohortlens import presets as P
 from cohortlens.functions.columns import exact_mean, round_half_even as r
 from cohortlens.operators.cohort import Cohort
 from cohortlens.operators.describe import describe
-from cohortlens.operators.aggregates import fill_grid
+from cohortlens.operators.aggregates import contingency
 from cohortlens.operators.stats import (
     anova_from_moments,
     chi_square_from_cells,
@@ -24,6 +24,9 @@ from cohortlens.operators.stats import (
     two_sample_ttest,
 )
 from cohortlens.plans.dashboard import cohort_rows
+from cohortlens.plans.moments import (
+    BY_ACTIVITY, BY_AGE, BY_COUNTRY, BY_GENDER, BY_HELP, BY_SLEEP, BY_SUPPORT, analysis_moments,
+)
 from cohortlens.plans.sqltext import (
     anova_sql, chi_square_sql, corr_matrix_sql, mean_sql, pearson_sql, r_sql, ttest_sql,
 )
@@ -32,7 +35,6 @@ from cohortlens.sources.storage import checkpointed
 from cohortlens.sources.tables import read_table
 
 
-
 def _strength(rv: Column) -> Column:
     a = F.abs(rv)
     return F.when(rv.isNull(), F.lit(None).cast("string")).when(a > 0.5, "strong").when(a > 0.3, "moderate").otherwise("weak")
@@ -65,7 +67,7 @@ def correlation_matrix_report(df: DataFrame, columns) -> DataFrame:
 
 
 def gender_test_of(u: DataFrame) -> DataFrame:
-    t = two_sample_ttest(u, F.col(P.SCORE), F.col("gender") == "Male", F.col("gender") == "Female", scale=2)
+    t = two_sample_ttest(u, P.SCORE, F.col("gender") == "Male", F.col("gender") == "Female", scale=2)
     return t.select(
         r("mean_1", 3).alias("male_mean"), r("mean_2", 3).alias("female_mean"),
         r("t", 4).alias("t_statistic"), r("p_value", 6).alias("p_value"),
@@ -75,7 +77,7 @@ def gender_test_of(u: DataFrame) -> DataFrame:
 
 
 def sleep_test_of(u: DataFrame) -> DataFrame:
-    t = two_sample_ttest(u, F.col(P.SCORE), F.col("sleep_hours") < 6, F.col("sleep_hours") >= 7, scale=2)
+    t = two_sample_ttest(u, P.SCORE, F.col("sleep_hours") < 6, F.col("sleep_hours") >= 7, scale=2)
     return t.select(
         r("mean_1", 3).alias("low_sleep_mean"), r("mean_2", 3).alias("good_sleep_mean"),
         F.col("n1").cast("long").alias("low_sleep_n"), F.col("n2").cast("long").alias("good_sleep_n"),
@@ -86,7 +88,7 @@ def sleep_test_of(u: DataFrame) -> DataFrame:
 
 
 def country_test_of(u: DataFrame) -> DataFrame:
-    t = two_sample_ttest(u, F.col(P.SCORE), F.col("country") == "USA", F.col("country") == "Canada", scale=2)
+    t = two_sample_ttest(u, P.SCORE, F.col("country") == "USA", F.col("country") == "Canada", scale=2)
     return t.select(
         r("mean_1", 3).alias("usa_mean"), r("mean_2", 3).alias("canada_mean"),
         r("t", 4).alias("t_statistic"), r("p_value", 6).alias("p_value"),
@@ -117,15 +119,21 @@ def chi_square_report(df: DataFrame, row: str, col: str, with_n: bool) -> DataFr
 
 
 def help_chi_square_of(u: DataFrame) -> DataFrame:
-    chi = chi_square_report(u, "high_risk", "sought_help", with_n=False)
-    rates = u.agg(
-        r(exact_mean(F.when(F.col("high_risk") == 1, F.col("sought_help"))), 4).alias("high_risk_help_rate"),
-        r(exact_mean(F.when(F.col("high_risk") == 0, F.col("sought_help"))), 4).alias("low_risk_help_rate"),
+    """The test and both help rates, all from the counts of the four cells."""
+
+    def rate(high_risk: int) -> Column:
+        people = F.when(F.col("high_risk") == high_risk, F.col("o"))
+        return F.try_divide(F.sum(people * F.col("sought_help")).cast("double"), F.sum(people).cast("double"))
+
+    chi = chi_square_from_cells(
+        contingency(u, "high_risk", "sought_help", "o"), "high_risk", "sought_help",
+        also=[rate(1).alias("high"), rate(0).alias("low")],
+    )
+    return chi.select(
+        r("chi2_statistic", 4).alias("chi2_statistic"), r("p_value", 6).alias("p_value"), "degrees_of_freedom",
+        significant(F.col("p_value")).alias("significant"),
+        r("high", 4).alias("high_risk_help_rate"), r("low", 4).alias("low_risk_help_rate"),
     )
-    return chi.withColumns({
-        "high_risk_help_rate": rates.select("high_risk_help_rate").scalar(),
-        "low_risk_help_rate": rates.select("low_risk_help_rate").scalar(),
-    })
 
 
 # Dashboard battery ------------------------------------------------------------
@@ -199,84 +207,15 @@ HYPOTHESES = {
 }
 
 
-def significance_tables_of(u: DataFrame) -> dict[str, DataFrame]:
-    """The gender, age, sleep and help-seeking tests from one scan of ``u``.
-
-    One grouping-sets aggregate yields the conditional moments of the two
-    t-tests (grand total), the score moments per age group, and the counts per
-    (high_risk, sought_help) cell; the small result is kept in memory and each
-    test is finished from it exactly as its single-test query does.
-    """
-    score = F.col(P.SCORE)
-    sides = {
-        "male": F.col("gender") == "Male", "female": F.col("gender") == "Female",
-        "short": F.col("sleep_hours") < 6, "good": F.col("sleep_hours") >= 7,
+def significance_tables_of(m: dict[tuple[str, ...], DataFrame]) -> dict[str, DataFrame]:
+    """The gender, age, sleep and help-seeking tests from moments of the unified table."""
+    return {
+        "gender_test": gender_test_of(m[BY_GENDER]), "age_anova": age_anova_of(m[BY_AGE]),
+        "sleep_test": sleep_test_of(m[BY_SLEEP]), "help_chi_square": help_chi_square_of(m[BY_HELP]),
     }
-    aggs = [F.grouping_id("age_group", "high_risk", "sought_help").alias("_gid"),
-            F.count(F.lit(1)).alias("_rows"), F.count(score).alias("ng"), F.var_pop(score).alias("vg"),
-            exact_mean(score, 2).alias("mg")]
-    with_age = F.when(F.col("age_group").isNotNull(), score)
-    aggs += [F.count(with_age).alias("_ng_all"), F.var_pop(with_age).alias("_vg_all"), exact_mean(with_age, 2).alias("_mg_all")]
-    for name, cond in sides.items():
-        v = F.when(cond, score)
-        aggs += [F.count(v).alias(f"_{name}_n"), exact_mean(v, 2).alias(f"_{name}_mean"),
-                 F.var_samp(v).alias(f"_{name}_var")]
-    moments = checkpointed(u.groupingSets(
-        [["age_group"], ["high_risk", "sought_help"], []], "age_group", "high_risk", "sought_help"
-    ).agg(*aggs))
-
-    total = moments.where(F.col("_gid") == 0b111)
-
-    def ttest(a: str, b: str) -> DataFrame:
-        return finish_ttest(total.select(
-            F.col(f"_{a}_n").alias("n1"), F.col(f"_{b}_n").alias("n2"),
-            F.col(f"_{a}_mean").alias("mean_1"), F.col(f"_{b}_mean").alias("mean_2"),
-            F.col(f"_{a}_var").alias("var_1"), F.col(f"_{b}_var").alias("var_2"),
-        ))
-
-    gender = ttest("male", "female").select(
-        r("mean_1", 3).alias("male_mean"), r("mean_2", 3).alias("female_mean"),
-        r("t", 4).alias("t_statistic"), r("p_value", 6).alias("p_value"),
-        significant(F.col("p_value")).alias("significant"),
-        r(-F.col("cohens_d"), 4).alias("cohens_d"), effect_size(F.col("cohens_d")).alias("effect_size"),
-    )
-    sleep = ttest("short", "good").select(
-        r("mean_1", 3).alias("low_sleep_mean"), r("mean_2", 3).alias("good_sleep_mean"),
-        F.col("n1").cast("long").alias("low_sleep_n"), F.col("n2").cast("long").alias("good_sleep_n"),
-        r("t", 4).alias("t_statistic"), r("p_value", 6).alias("p_value"),
-        significant(F.col("p_value")).alias("significant"),
-        r("cohens_d", 4).alias("cohens_d"), effect_size(F.col("cohens_d")).alias("effect_size"),
-    )
-    groups = moments.where((F.col("_gid") == 0b011) & F.col("age_group").isNotNull() & (F.col("ng") > 0)).select(
-        F.lit(0).alias("_all"), "ng", "vg", "mg")
-    everything = total.select(F.lit(1).alias("_all"), F.col("_ng_all").alias("ng"), F.col("_vg_all").alias("vg"),
-                              F.col("_mg_all").alias("mg"))
-    anova = anova_from_moments(groups.unionByName(everything)).select(
-        "n_groups", "n", r("f_statistic", 4).alias("f_statistic"), r("p_value", 6).alias("p_value"),
-        significant(F.col("p_value")).alias("significant"),
-    )
-    observed = moments.where(
-        (F.col("_gid") == 0b100) & F.col("high_risk").isNotNull() & F.col("sought_help").isNotNull()
-    ).select("high_risk", "sought_help", F.col("_rows").alias("o"))
-    cells = fill_grid(observed, "high_risk", "sought_help", "o")
-    chi = chi_square_from_cells(cells, "high_risk", "sought_help", "o")
-
-    def help_rate(flag: int) -> Column:
-        part = cells.where(F.col("high_risk") == flag)
-        rate = part.select(F.try_divide(
-            F.sum(F.when(F.col("sought_help") == 1, F.col("o"))).cast("double"), F.sum("o").cast("double")))
-        return r(rate.scalar(), 4)
-
-    help_seeking = chi.select(
-        r("chi2_statistic", 4).alias("chi2_statistic"), r("p_value", 6).alias("p_value"),
-        "degrees_of_freedom", significant(F.col("p_value")).alias("significant"),
-        help_rate(1).alias("high_risk_help_rate"), help_rate(0).alias("low_risk_help_rate"),
-    )
-    return {"gender_test": gender, "age_anova": anova, "sleep_test": sleep, "help_chi_square": help_seeking}
 
 
-def significance_bundle_of(u: DataFrame, tests: dict[str, DataFrame] | None = None) -> DataFrame:
-    tests = tests or significance_tables_of(u)
+def significance_bundle_of(tests: dict[str, DataFrame]) -> DataFrame:
     parts = [
         tests["gender_test"].select(F.lit("gender").alias("test"), F.lit(1).alias("position"),
                                     F.lit("t").alias("statistic_name"), F.col("t_statistic").alias("statistic"),
@@ -305,19 +244,19 @@ def significance_bundle_of(u: DataFrame, tests: dict[str, DataFrame] | None = No
     ).orderBy("position")
 
 
-def correlation_bundle_of(u: DataFrame) -> dict[str, DataFrame]:
+def correlation_bundle_of(m: dict[tuple[str, ...], DataFrame]) -> dict[str, DataFrame]:
     from cohortlens.plans.profiles import (
         activity_profile_of, country_summary_of, sleep_profile_of, support_profile_of,
     )
 
     return {
-        "sleep_correlation": sleep_correlation_of(u),
-        "sleep_profile": sleep_profile_of(u),
-        "activity_correlation": activity_correlation_of(u),
-        "activity_profile": activity_profile_of(u),
-        "support_profile": support_profile_of(u),
-        "country_test": country_test_of(u),
-        "country_summary": country_summary_of(u),
+        "sleep_correlation": sleep_correlation_of(m[BY_SLEEP]),
+        "sleep_profile": sleep_profile_of(m[BY_SLEEP]),
+        "activity_correlation": activity_correlation_of(m[BY_ACTIVITY]),
+        "activity_profile": activity_profile_of(m[BY_ACTIVITY]),
+        "support_profile": support_profile_of(m[BY_SUPPORT]),
+        "country_test": country_test_of(m[BY_COUNTRY]),
+        "country_summary": country_summary_of(m[BY_COUNTRY]),
     }
 
 
@@ -371,7 +310,8 @@ def test_battery(spark: SparkSession, data_dir: str, cohort: Cohort | None = Non
 
 def significance_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The significance report: gender t, age ANOVA, sleep t and help chi-square, one row each."""
-    return significance_bundle_of(unified_table(spark, data_dir))
+    m = analysis_moments(unified_table(spark, data_dir), BY_GENDER, BY_AGE, BY_SLEEP, BY_HELP)
+    return significance_bundle_of(significance_tables_of(m))
 
 
 def correlation_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,7 +319,8 @@ def correlation_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     USA-Canada test, stacked in one long table."""
     from cohortlens.plans.bundles import stack_tables
 
-    return stack_tables(correlation_bundle_of(unified_table(spark, data_dir)))
+    m = analysis_moments(unified_table(spark, data_dir), BY_SLEEP, BY_ACTIVITY, BY_SUPPORT, BY_COUNTRY)
+    return stack_tables(correlation_bundle_of(m))
 
 
 def orders_price_anova(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Trend tables over the unified survey table.
 
 Each is one grouped aggregate over a handful of low-cardinality keys (year,
-country, age group, gender). ``trend_bundle`` computes all five from one scan
-with grouping sets.
+country, age group, gender). ``trend_bundle`` computes all of them from one scan.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 from cohortlens import presets as P
 from cohortlens.functions.columns import exact_mean, position_in, round_half_even
 from cohortlens.operators.aggregates import grouped_means
+from cohortlens.plans.moments import BY_AGE, BY_COUNTRY, BY_GENDER, analysis_moments
 from cohortlens.plans.sqltext import list_sql, measures_sql, position_sql, r_sql
 from cohortlens.plans.unified import over_unified, unified_table
-from cohortlens.sources.storage import checkpointed
 
 CORE_FOUR = ["avg_risk_score", "high_risk_rate", "anxiety_rate", "depression_rate"]
 YEARLY_MEASURES = CORE_FOUR + ["help_seeking_rate", "avg_sleep_hours", "avg_activity_days"]
@@ -83,53 +82,14 @@ def gender_mean_of_years_of(gender_trends: DataFrame) -> DataFrame:
     ).orderBy("gender")
 
 
-def trend_bundle_of(unified: DataFrame) -> dict[str, DataFrame]:
-    """All trend tables from one scan: a grouping-sets aggregate keyed by grouping id.
-
-    Every measure any table needs is computed for every grouping set; each table
-    then selects its grouping set and columns. Only the partial aggregates of the
-    five sets are shuffled, and the small aggregate is written once for all tables.
-    """
-    measure_cols = sorted(set(P.MEASURE_COLUMNS[m] for m in YEARLY_MEASURES + AGE_SUMMARY_MEASURES))
-    keys = ["year", "country", "age_group", "gender"]
-    sets = [["year"], ["year", "country"], ["year", "age_group"], ["age_group"], ["year", "gender"]]
-    grouped = checkpointed(unified.groupingSets(sets, *keys).agg(
-        F.grouping_id(*keys).alias("_gid"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.count("year").alias("_year_rows"),
-        *[exact_mean(c, P.COLUMN_SCALE.get(c)).alias(f"_m_{c}") for c in measure_cols],
-    ))
-
-    def pick(gid: int, keys: list[str], names: list[str], count=None) -> DataFrame:
-        part = grouped.where(F.col("_gid") == gid)
-        for k in keys:
-            part = part.where(F.col(k).isNotNull())
-        cols = [F.col(k) for k in keys]
-        if count:
-            cols.append(F.col(count[1]).cast("long").alias(count[0]))
-        cols += [round_half_even(F.col(f"_m_{P.MEASURE_COLUMNS[n]}"), 4).alias(n) for n in names]
-        return part.select(*cols)
-
-    # grouping_id bits: year=8, country=4, age_group=2, gender=1 (a set bit = rolled up).
-    yearly = with_period_change(
-        pick(0b0111, ["year"], YEARLY_MEASURES, ("total_records", "_rows")),
-        "avg_risk_score", "risk_score_yoy_change",
-    )
-    by_country = pick(0b0011, ["year", "country"], COUNTRY_MEASURES)
-    by_age = pick(0b0101, ["year", "age_group"], AGE_TREND_MEASURES).where(
-        F.col("age_group").isin(P.YOUTH_AGE_GROUPS)
-    )
-    age_summary = pick(0b1101, ["age_group"], AGE_SUMMARY_MEASURES, ("count", "_year_rows")).select(
-        "age_group",
-        position_in("age_group", P.ANALYSIS_AGE_ORDER).cast("int").alias("age_order"),
-        "count", *AGE_SUMMARY_MEASURES,
-    )
-    by_gender = pick(0b0110, ["year", "gender"], CORE_FOUR)
+def trend_bundle_of(m: dict[tuple[str, ...], DataFrame]) -> dict[str, DataFrame]:
+    """All trend tables from moments of the unified table."""
+    by_gender = gender_trends_of(m[BY_GENDER])
     return {
-        "yearly_trends": yearly,
-        "trends_by_country": by_country,
-        "trends_by_age_group": by_age,
-        "age_group_summary": age_summary,
+        "yearly_trends": yearly_trends_of(m[BY_COUNTRY]),
+        "trends_by_country": trends_by_country_of(m[BY_COUNTRY]),
+        "trends_by_age_group": trends_by_age_group_of(m[BY_AGE]),
+        "age_group_summary": age_group_summary_of(m[BY_AGE]),
         "gender_trends": by_gender,
         "gender_mean_of_years": gender_mean_of_years_of(by_gender),
     }
@@ -173,7 +133,7 @@ def trend_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trend tables from one pass, stacked in one long table."""
     from cohortlens.plans.bundles import stack_tables
 
-    return stack_tables(trend_bundle_of(unified_table(spark, data_dir)))
+    return stack_tables(trend_bundle_of(analysis_moments(unified_table(spark, data_dir), BY_COUNTRY, BY_AGE, BY_GENDER)))
 
 
 # Reference SQL ---------------------------------------------------------------

@@ -209,7 +209,11 @@ def test_positions_cover_each_label_once_with_a_large_copy_group(spark):
     # A third of the rows are copies of one row, the rest distinct.
     rows = [(7, 1, 0.5)] * 1500 + [(i, i % 2, float(i % 11)) for i in range(3000)]
     df = spark.createDataFrame(rows, "record_id long, label int, x double").repartition(9)
-    pos = label_positions(df, "label", ["record_id", "x", "label"], 42, copy_salts=16)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pos = label_positions(df, "label", ["record_id", "x", "label"], 42)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    largest = pos.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 4500 / 8 * 2  # the copies are dealt over tasks, too
     for lab in (0, 1):
         got = sorted(r.position for r in pos.where(F.col("label") == lab).select("position").collect())
         assert got == list(range(len(got)))

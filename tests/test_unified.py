@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.harmonize import harmonize_adult, harmonize_canada, harmonize_pakistan
 from cohortlens.plans import trends, unified
+from cohortlens.plans.moments import analysis_moments
 from cohortlens.sources.tables import ADULT_SURVEY_DDL, CANADA_SURVEY_DDL, PAKISTAN_SURVEY_DDL
 from oracle import assert_same_rows, run_sql
 
@@ -99,7 +100,7 @@ def test_trends_match_sql(spark, request, which, name):
 
 def test_trend_bundle_equals_single_tables(spark, odd_dir):
     u = unified.unified_table(spark, odd_dir)
-    bundle = trends.trend_bundle_of(u)
+    bundle = trends.trend_bundle_of(analysis_moments(u))
     for name in ["yearly_trends", "trends_by_country", "trends_by_age_group", "age_group_summary",
                  "gender_trends", "gender_mean_of_years"]:
         if name == "gender_mean_of_years":
