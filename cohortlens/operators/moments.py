@@ -24,25 +24,33 @@ def collect_moments(
 ) -> dict[tuple[str, ...], DataFrame]:
     """Moments of the columns in ``scales`` for each set of keys, from one scan of ``rows``.
 
-    A column with a scale has that many decimals as a rule and is summed as a decimal of
-    ten or more; others are summed as they are. Sums of squares are kept for ``squared``.
+    A column with a scale has that many decimals as a rule and is summed exactly; others
+    are summed as they are. Sums of squares are kept for ``squared``.
     The keys of a set should have few combinations. The result is written once.
     """
     keys = list(dict.fromkeys(key for own in sets for key in own))
-    sums = []
+    sums, exact = [], []
     for column, scale in scales.items():
-        value = F.col(column)
-        exact = value if scale is None else value.cast(f"decimal(28,{max(scale, 10)})")
-        sums += [F.count(value).alias(f"{column}__n"), F.sum(exact).alias(f"{column}__sum")]
+        sums.append(F.count(column).alias(f"{column}__n"))
+        if scale is None:
+            sums.append(F.sum(column).alias(f"{column}__sum"))
+            continue
+        # Whole steps of the scale add up fast as longs; what is left is mostly nothing.
+        steps = F.rint(F.col(column) * 10**scale)
+        sums += [F.sum(steps.cast("long")).alias(f"{column}__steps"),
+                 F.sum(F.col(column) - steps / 10**scale).alias(f"{column}__rest")]
+        total = F.col(f"{column}__steps").cast("decimal(27,0)") * F.lit(10**-scale).cast("decimal(10,10)")
+        exact.append((total + F.col(f"{column}__rest").cast("decimal(28,10)")).alias(f"{column}__sum"))
     sums += [F.sum(F.col(c).cast("double") * F.col(c)).alias(f"{c}__squares") for c in squared]
     together = checkpointed(rows.groupingSets([list(own) for own in sets], *keys).agg(
         F.grouping_id(*keys).alias("_set"), F.count(F.lit(1)).alias(ROWS), *sums
-    ))
-    moments = [c for c in together.columns if c not in keys and c != "_set"]
+    ).select("*", *exact))
+    moments = [c for c in together.columns if c not in keys and not c.endswith(("__steps", "__rest")) and c != "_set"]
     found = {}
     for own in sets:
         number = int("".join("0" if key in own else "1" for key in keys), 2)
-        found[tuple(own)] = together.where(F.col("_set") == number).select(*own, *moments)
+        # In one partition, what reads this small table needs no further exchange.
+        found[tuple(own)] = together.where(F.col("_set") == number).select(*own, *moments).coalesce(1)
     return found
 
 

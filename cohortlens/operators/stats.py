@@ -133,14 +133,15 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*cells)))
 
 
-def one_way_anova(df: DataFrame, value: str | Column, group: str | Column) -> DataFrame:
+def one_way_anova(df: DataFrame, value: str | Column, group: str | Column, origin: float | None = None) -> DataFrame:
     """One-way ANOVA of ``value`` across the non-null labels of ``group``, from rows or moments.
 
     One grouping-sets aggregate gives the moments of every group and of all
     values together (partial aggregation, so a hot group costs nothing extra);
     a second aggregate over that small table finishes. Values are taken as distances
-    to one of them, so a large common offset costs no digits and the result does not
-    depend on how rows are dealt out. One row: n_groups, n, f_statistic, df_between, df_within,
+    to ``origin``, which should lie among them and is one of them if not given, so a
+    large common offset costs no digits and the result does not depend on how rows are
+    dealt out. One row: n_groups, n, f_statistic, df_between, df_within,
     p_value. F and p are null when there are fewer than two groups, n <= k, or
     the within-group sum of squares is 0.
     """
@@ -153,7 +154,7 @@ def one_way_anova(df: DataFrame, value: str | Column, group: str | Column) -> Da
     v = _finite(col_of(value)).cast("double")
     g = col_of(group)
     kept = df.select(g.alias("_g"), v.alias("_v")).where(F.col("_g").isNotNull() & F.col("_v").isNotNull())
-    distance = F.col("_v") - kept.select("_v").limit(1).scalar()
+    distance = F.col("_v") - (kept.select("_v").limit(1).scalar() if origin is None else F.lit(origin))
     moments = kept.withColumn("_v", distance).groupingSets([["_g"], []], "_g").agg(
         F.grouping_id("_g").alias("_all"),
         F.count("_v").alias("ng"),

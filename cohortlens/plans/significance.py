@@ -96,8 +96,8 @@ def country_test_of(u: DataFrame) -> DataFrame:
     )
 
 
-def anova_report(df: DataFrame, value, group) -> DataFrame:
-    a = one_way_anova(df, value, group)
+def anova_report(df: DataFrame, value, group, origin: float | None = None) -> DataFrame:
+    a = one_way_anova(df, value, group, origin)
     return a.select(
         "n_groups", "n", r("f_statistic", 4).alias("f_statistic"), r("p_value", 6).alias("p_value"),
         significant(F.col("p_value")).alias("significant"),
@@ -105,7 +105,7 @@ def anova_report(df: DataFrame, value, group) -> DataFrame:
 
 
 def age_anova_of(u: DataFrame) -> DataFrame:
-    return anova_report(u, P.SCORE, "age_group")
+    return anova_report(u, P.SCORE, "age_group", origin=P.HIGH_RISK_THRESHOLD)
 
 
 def chi_square_report(df: DataFrame, row: str, col: str, with_n: bool) -> DataFrame:
