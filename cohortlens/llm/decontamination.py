@@ -3,11 +3,13 @@
 Smith-Waterman alignment of an item with a passage tells how much of the item the
 passage really has. Only passages that can reach the wanted score are aligned: so many
 equal words always leave some runs of them unbroken, and their length and number follow
-from the score. Word n-grams of that length are seeds, and a passage with enough seeds
-of an item is a candidate for it. No document that reaches the score is missed.
+from the score. If a copy must keep c of an item's G word n-grams of that length, it has
+one of any G - c + 1 of them. The seeds are those that fewest documents have: a passage
+with a seed is a candidate, and no document that reaches the score is missed.
 
 Documents are only read, never shuffled. Items go to every task in slices of a fixed
-size, so a benchmark of any size fits; each slice reads the documents once.
+size, so a benchmark of any size fits; each slice reads the documents twice, to count
+n-grams and to join seeds.
 """
 
 from __future__ import annotations
@@ -62,16 +64,17 @@ def needs(size: int, least: float) -> tuple[int, int, int]:
 
 @dataclass(frozen=True)
 class Items:
-    """Items by number: ids, words, what ``needs`` says, and their seeds by length."""
+    """Items by number: ids, words, the most words of a copy, and their seeds by length."""
 
     keys: list[int]
     words: list[np.ndarray]
-    count: np.ndarray
     span: np.ndarray
     seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # sorted hashes, first owner of each, owners
 
 
-def _read_items(rows: list, least: float) -> Items:
+def _read_items(rows: list, least: float, counts: dict[int, np.ndarray] | None = None) -> Items:
+    """Items with all their n-grams as seeds or, once ``counts`` tells how often each
+    occurs in the documents, with the rarest that are enough."""
     table = pa.table({"doc_id": [row["item"] for row in rows], "text": pa.array([bytes(row["text"]) for row in rows], pa.binary())})
     units = words_of(table, lower=True)
     words = np.split(units.values, np.searchsorted(units.doc, np.arange(1, len(rows)))) if rows else []
@@ -81,13 +84,20 @@ def _read_items(rows: list, least: float) -> Items:
         at = units.windows(width)
         at = at[gram[units.doc[at]] == width]
         hashes, owners = span_hashes(units.values, at, at + width), units.doc[at]
+        if counts is not None:
+            often = counts[width][np.unique(hashes, return_inverse=True)[1]]
+            order = np.lexsort([hashes, often, owners])
+            hashes, owners = hashes[order], owners[order]
+            own = np.bincount(owners, minlength=len(rows))
+            kept = np.arange(len(owners)) - (np.cumsum(own) - own)[owners] <= (own - count)[owners]
+            hashes, owners = hashes[kept], owners[kept]
         order = np.lexsort([owners, hashes])
         hashes, owners = hashes[order], owners[order]
-        fresh = np.ones(len(at), bool)
+        fresh = np.ones(len(hashes), bool)
         fresh[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
         distinct, first = np.unique(hashes[fresh], return_index=True)
         seeds[width] = distinct, np.append(first, fresh.sum()), owners[fresh]
-    return Items([row["item"] for row in rows], words, count, span, seeds)
+    return Items([row["item"] for row in rows], words, span, seeds)
 
 
 def find_leaks(
@@ -112,7 +122,8 @@ def find_leaks(
     found = []
     for k in range(slices):
         part = tests.where(F.pmod(F.xxhash64("item"), F.lit(slices)) == k)
-        found.append(_aligned(texts, _read_items(part.collect(), least), least))
+        rows = part.collect()
+        found.append(_aligned(texts, _read_items(rows, least, _count_seeds(texts, _read_items(rows, least))), least))
     result = found[0]
     for more in found[1:]:
         result = result.union(more)
@@ -125,14 +136,43 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.
             yield batch.slice(first, rows)
 
 
+def _hits(units, width: int, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows begin that are seeds, and the number of each one's seed."""
+    at = units.windows(width)
+    hashes = span_hashes(units.values, at, at + width)
+    number = np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)
+    hit = seeds[number] == hashes
+    return at[hit], number[hit]
+
+
+def _count_seeds(texts: DataFrame, items: Items) -> dict[int, np.ndarray]:
+    """How often the texts have each seed, by length and in the order of the seeds."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {width: np.zeros(len(seeds), np.int64) for width, (seeds, _, _) in items.seeds.items()}
+        for batch in _slices(batches):
+            units = words_of(_text_table(batch), lower=True)
+            for width, (seeds, _, _) in items.seeds.items():
+                sums[width] += np.bincount(_hits(units, width, seeds)[1], minlength=len(seeds))
+        for width, own in sums.items():
+            number = np.flatnonzero(own)
+            yield pa.record_batch(
+                [pa.array(np.full(len(number), width)), pa.array(number), pa.array(own[number])],
+                names=["width", "number", "n"],
+            )
+
+    found = texts.mapInArrow(count, "width long, number long, n long").groupBy("width", "number").agg(F.sum("n").alias("n")).toArrow()
+    width, number, n = (found[name].to_numpy() for name in ("width", "number", "n"))
+    counts = {own: np.zeros(len(seeds), np.int64) for own, (seeds, _, _) in items.seeds.items()}
+    for own, sums in counts.items():
+        sums[number[width == own]] = n[width == own]
+    return counts
+
+
 def _pairs(units, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Where seeds occur and the items that have them, a document always in one piece."""
     for width, (seeds, first, owners) in items.seeds.items():
-        at = units.windows(width)
-        hashes = span_hashes(units.values, at, at + width)
-        number = np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)
-        hit = seeds[number] == hashes
-        at, number = at[hit], number[hit]
+        at, number = _hits(units, width, seeds)
         if not len(at):
             continue
         many = first[number + 1] - first[number]
@@ -146,18 +186,11 @@ def _pairs(units, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _passages(units, edges: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
-    """Passages with enough seeds of an item: document, item, first word and end."""
+    """Passages around the seeds of an item: document, item, first word and end."""
     for at, item in _pairs(units, items):
         order = np.lexsort([at, item, units.doc[at]])
         at, item = at[order], item[order]
         doc = units.doc[at]
-        last = np.arange(len(at)) + items.count[item] - 1
-        inside = last < len(at)
-        last = np.minimum(last, len(at) - 1)
-        enough = inside & (doc[last] == doc) & (item[last] == item) & (at[last] - at < items.span[item])
-        at, item, doc = at[enough], item[enough], doc[enough]
-        if not len(at):
-            continue
         start, end = np.maximum(at - items.span[item], edges[doc]), np.minimum(at + items.span[item], edges[doc + 1])
         fresh = np.ones(len(at), bool)
         fresh[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])
