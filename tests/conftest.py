@@ -1,9 +1,15 @@
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the library too, so they need its folder on their path.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    filter(None, [str(Path(__file__).resolve().parents[1]), os.environ.get("PYTHONPATH")])
+)
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
