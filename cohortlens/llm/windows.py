@@ -145,11 +145,12 @@ class RepeatSketch:
     A window is counted by its representative, which it contains, so the estimate is
     never below the window's true count. Each block sketches its own texts; the
     sketches are added up, by segments that each fit a task and whose number follows
-    the size of the corpus.
+    the size of the corpus. For each of ``limits`` a block learns which of its
+    representatives reach that count.
     """
 
-    def __init__(self, units, width: int, gram: int, total_units: float):
-        self.units, self.width, self.gram = units, width, gram
+    def __init__(self, units, width: int, gram: int, total_units: float, limits: tuple[int, ...] = (2,)):
+        self.units, self.width, self.gram, self.limits = units, width, gram, limits
         self.segments = math.ceil(total_units * 2 / (width - gram + 2) / SEGMENT_ITEMS) or 1
 
     def scan(self, table: pa.Table):
@@ -166,13 +167,14 @@ class RepeatSketch:
         return units, windows, at, distinct, counts, of_place[of_window]
 
     def estimate(self, texts: DataFrame) -> DataFrame:
-        """For each block and segment, a bit for each representative: counted twice or more."""
+        """For each block, segment and limit, a bit for each representative: counted as often."""
+        most = min(255, max(self.limits))
 
         def sketch(table: pa.Table) -> pa.Table:
             _, _, _, distinct, counts, _ = self.scan(sorted_rows(table))
             rows = [
                 (segment, table["block"][0].as_py(), self._cells(distinct[own]).tobytes(),
-                 np.minimum(counts[own], 2).astype(np.uint8).tobytes())
+                 np.minimum(counts[own], most).astype(np.uint8).tobytes())
                 for segment, own in split_segments(distinct, self.segments)
             ]
             return as_table(rows, ["segment", "block", "cells", "counts"], "llbb")
@@ -184,10 +186,8 @@ class RepeatSketch:
                 np.bincount(np.concatenate([own[row] for own in cells]), np.concatenate(counts), SKETCH_WIDTH)
                 for row in range(SKETCH_ROWS)
             ]
-            masks = [
-                np.packbits(np.min([sums[row][own[row]] for row in range(SKETCH_ROWS)], axis=0) >= 2).tobytes()
-                for own in cells
-            ]
+            least = [np.min([sums[row][own[row]] for row in range(SKETCH_ROWS)], axis=0) for own in cells]
+            masks = [b"".join(np.packbits(own >= limit).tobytes() for limit in self.limits) for own in least]
             return as_table(
                 list(zip(table["block"].to_pylist(), table["segment"].to_pylist(), masks)),
                 ["block", "segment", "mask"], "llb",
@@ -201,12 +201,13 @@ class RepeatSketch:
         width = np.uint64(SKETCH_WIDTH)
         return np.concatenate([mix(hashes, 11 + row) % width for row in range(SKETCH_ROWS)]).astype(np.uint32)
 
-    def repeated(self, distinct: np.ndarray, notes: pa.Table) -> np.ndarray:
-        """Which of a block's representatives ``estimate`` found twice or more."""
+    def repeated(self, distinct: np.ndarray, notes: pa.Table, limit: int = 0) -> np.ndarray:
+        """Which of a block's representatives ``estimate`` found as often as ``limits[limit]``."""
         out = np.zeros(len(distinct), bool)
         masks = dict(zip(notes["segment"].to_pylist(), notes["mask"].to_pylist()))
         for segment, own in split_segments(distinct, self.segments):
-            out[own] = np.unpackbits(np.frombuffer(masks[segment], np.uint8), count=len(own)).astype(bool)
+            mask = np.frombuffer(masks[segment], np.uint8).reshape(len(self.limits), -1)[limit]
+            out[own] = np.unpackbits(mask, count=len(own)).astype(bool)
         return out
 
 

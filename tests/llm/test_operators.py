@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cohortlens.llm import (
     components, decontamination, jaccard_join, packing, personal_data, quality, secrets, sharding, substring_dedup,
-    suffix_dedup, token_files, tokens,
+    suffix_dedup, suffix_index, token_files, tokens,
 )
 
 SCHEMA = "doc_id long, text string, shard int, label string"
@@ -58,10 +58,11 @@ def test_passages_that_start_earlier_are_removed(docs, nothing):
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
-def test_strings_that_occur_twice_are_removed(docs, nothing):
+@pytest.mark.parametrize("common", [1 << 14, 3, 2])
+def test_strings_that_occur_twice_are_removed(docs, nothing, common):
     data = [(text or "").encode() for text in TEXTS]
     counts = Counter(t[k : k + 200] for t in data for k in range(len(t) - 199))
-    found = by_id(suffix_dedup.remove_repeats(docs))
+    found = by_id(suffix_dedup.remove_repeats(docs, common=common))
     for i, t in enumerate(data):
         gone = np.zeros(len(t), bool)
         for k in range(len(t) - 199):
@@ -72,6 +73,20 @@ def test_strings_that_occur_twice_are_removed(docs, nothing):
     assert suffix_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_batches_added_to_an_index_give_the_result_of_one_run(spark, docs, nothing, tmp_path):
+    index = suffix_index.SuffixIndex(spark, f"{tmp_path}/index")
+    assert index.clean(nothing).count() == 0
+    whole = docs.union(docs.where("doc_id in (0, 9, 14)"))
+    parts = [whole.where(f"doc_id % 4 = {part}") for part in (1, 2, 0, 3)]
+    before = nothing
+    for part in [*parts, nothing]:
+        index.add(part, before)
+        before = before.union(part)
+        assert sorted(index.clean(before).collect()) == sorted(suffix_dedup.remove_repeats(before).collect())
+    sizes = [level["rows"] for level in index._state()["levels"]]
+    assert all(a > 2 * b for a, b in zip(sizes, sizes[1:]))
+
+
 def test_suffix_levels_find_matches_across_batches():
     index = suffix_dedup.SuffixLevels()
     batches = [np.array(x, np.uint64) for x in ([1, 2, 3], [4, 5], [3, 6], [7, 7], [1])]
