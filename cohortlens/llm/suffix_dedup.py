@@ -48,23 +48,34 @@ class SuffixLevels:
         """Index a batch and note which of its suffixes have a match, here or before."""
         batch = np.sort(suffixes)
         self._repeated.append(batch[1:][batch[1:] == batch[:-1]])
-        batch = np.unique(batch)
+        batch = distinct_of(batch)
         for level in self._levels:
             self._repeated.append(batch[contains(level, batch)])
         while self._levels and len(self._levels[-1]) <= 2 * len(batch):
-            batch = np.union1d(self._levels.pop(), batch)
+            batch = distinct_of(np.concatenate([self._levels.pop(), batch]))
         self._levels.append(batch)
 
     def repeated(self) -> np.ndarray:
         """All suffixes that occur twice or more, in order."""
-        return np.unique(np.concatenate(self._repeated))
+        return distinct_of(np.concatenate(self._repeated))
+
+
+def distinct_of(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order; for 64-bit values, sorting is many times faster than ``np.unique``."""
+    values = np.sort(values)
+    fresh = np.ones(len(values), bool)
+    fresh[1:] = values[1:] != values[:-1]
+    return values[fresh]
 
 
 def contains(level: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which of ``values`` the sorted ``level`` has."""
-    if not len(level):
-        return np.zeros(len(values), bool)
-    return level[np.minimum(np.searchsorted(level, values), len(level) - 1)] == values
+    """Which of ``values`` the sorted ``level`` has. They are looked up in order, which keeps to the cache."""
+    found = np.zeros(len(values), bool)
+    if len(level):
+        order = np.argsort(values)
+        ordered = values[order]
+        found[order] = level[np.minimum(np.searchsorted(level, ordered), len(level) - 1)] == ordered
+    return found
 
 
 def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
