@@ -49,6 +49,12 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed:
     return mix((sums[ends] - sums[starts]) * back[starts] + ends.astype(np.uint64) - starts.astype(np.uint64), seed)
 
 
+def gram_hashes(values: np.ndarray, gram: int) -> np.ndarray:
+    """``span_hashes`` of every ``gram`` neighbouring values, without looking each span up."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(values * _powers(STEP, len(values)))])
+    return mix((sums[gram:] - sums[:-gram]) * _powers(UNSTEP, len(values) - gram + 1) + np.uint64(gram))
+
+
 @dataclass(frozen=True)
 class Units:
     """Words or bytes of a block in document order: a value for each, and its document."""
@@ -98,21 +104,20 @@ def words_of(table: pa.Table, lower: bool = False) -> Units:
     return Units(span_hashes(BYTE_VALUES[data], starts, ends), doc[starts], starts, ends, data)
 
 
-def representatives(units: Units, width: int, gram: int, slice_units: int = 1 << 20) -> np.ndarray:
+def representatives(units: Units, width: int, gram: int, slice_units: int = 1 << 15) -> np.ndarray:
     """For each start, where the gram that stands for its window begins.
 
     It is the one with the smallest hash of the window's grams, the first among
     equals, so equal windows have it at the same place, and neighbouring windows
-    mostly share it.
+    mostly share it. Slices are small enough for the processor's cache.
     """
     n, span = len(units.values) - width + 1, width - gram + 1
     out = np.zeros(max(0, n), np.int64)
     for first in range(0, n, slice_units):
         size = min(slice_units, n - first)
-        at = np.arange(size + span - 1)
-        hashes = span_hashes(units.values[first : first + size + width - 1], at, at + gram)
+        hashes = gram_hashes(units.values[first : first + size + width - 1], gram)
         low = np.uint64((1 << 24) - 1)
-        best, reach = (hashes & ~low) | at.astype(np.uint64), 1
+        best, reach = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), 1
         while 2 * reach <= span:
             best, reach = np.minimum(best[:-reach], best[reach:]), 2 * reach
         best = np.minimum(best[:size], best[span - reach : span - reach + size])
