@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import presets as P
 from cohortlens.functions.columns import flag, recode
-from cohortlens.operators.quantiles import exact_quantiles, long_values
+from cohortlens.operators.quantiles import exact_quantiles, value_brackets
 
 # Features copied from the input, which can therefore be null; all others are
 # derived with a default and never are.
@@ -63,26 +63,24 @@ def encode_features(df: DataFrame, age_map: Mapping[str, float] = P.AGE_NUMERIC,
     return df.select(*cols)
 
 
-def feature_medians(features: DataFrame, columns: Sequence[str] = NULLABLE_FEATURES) -> DataFrame:
-    """One row with the exact median of each column (null for a column without values)."""
-    q = exact_quantiles(long_values(features, columns), [0.5], max_groups=len(columns))
-    return q.agg(*[
-        F.max(F.when(F.col("column_name") == c, F.col("quantile"))).alias(c) for c in columns
-    ])
+def feature_medians(features: DataFrame, columns: Sequence[str] = NULLABLE_FEATURES) -> dict[str, float]:
+    """The exact median of each column that has values."""
+    brackets = features.agg(value_brackets(columns, [0.5]).alias("found")).first().found
+    return {row.column_name: row.quantiles[0] for row in exact_quantiles(features, columns, [0.5], brackets).collect()}
 
 
 def median_impute(features: DataFrame, columns: Sequence[str] = NULLABLE_FEATURES,
                   population: DataFrame | None = None) -> DataFrame:
     """Replace nulls by each column's exact median over all rows, or those of ``population``.
 
-    The medians are one small aggregate, attached as a scalar subquery, so the
-    large side is not joined or shuffled again. Only the copied features can be
-    null, so only they are imputed; every other value is unchanged. The imputed
-    columns are doubles, as a median can lie halfway between two integers.
+    The medians, one number a column, are found at once, so the result is a plain
+    projection of its input. Only the copied features can be null, so only they are
+    imputed; every other value is unchanged. The imputed columns are doubles, as a
+    median can lie halfway between two integers.
     """
-    medians = feature_medians(features if population is None else population, columns).select(F.struct(*columns).alias("m")).scalar()
+    medians = feature_medians(features if population is None else population, columns)
     return features.withColumns({
-        c: F.coalesce(F.col(c).cast("double"), medians[c].cast("double")) for c in columns
+        c: F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)).cast("double")) for c in columns
     })
 
 

@@ -1,103 +1,93 @@
 """Exact and approximate quantiles of several numeric columns at once.
 
-``exact_quantiles`` never gathers a column into one buffer. It counts each
-distinct value (a partial/final aggregate, so a value held by a third of all
-rows costs one row after the map side), cuts each column's value range into
-equal-width buckets, takes running counts bucket by bucket (see
-``ranking.running_total``), and keeps only the distinct values whose running
-count straddles a wanted rank. Quantiles interpolate linearly between the order
-statistics at position ``(n - 1) * q``, like NumPy's default.
-
-``approx_quantiles`` uses Spark's ``percentile_approx`` sketch for tables where
-even the distinct-value count is too large to shuffle.
+``exact_quantiles`` reads its input twice and never gathers or shuffles a column. The
+first pass is an aggregate of mergeable sketches (``value_brackets``), which can share
+its scan with other aggregates; it gives two values that surely lie around each
+wanted rank. They are a few numbers, known before the second pass is planned. That pass counts each distinct value between them, and only the
+number of all others. Values held by many rows cost one row per task. Quantiles
+interpolate linearly between the order statistics at position ``(n - 1) * q``, like
+NumPy's default.
+
+``approx_quantiles`` takes the sketch's own answer, also by groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortlens.operators.ranking import range_bucket, running_total
 
-DEFAULT_BUCKETS = 1 << 14
 APPROX_ACCURACY = 10_000  # relative rank error 1e-4
+BRACKET_MARGIN = 2 / APPROX_ACCURACY  # twice the sketch's error
+BRACKET_PARTS = 256  # tasks that can share the values of one bracket
 
 
-def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value) for every non-null, non-NaN value of the given columns."""
-    pairs = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-        for c in columns
-    ])
-    out = df.select(F.inline(pairs))
-    return out.where(F.col("value").isNotNull() & ~F.isnan("value"))
+def valid_number(column: str) -> Column:
+    """A column as double, null instead of NaN."""
+    x = F.col(column).cast("double")
+    return F.when(~F.isnan(x), x)
 
 
-def _grouped_keys(keys: Sequence[str]) -> list[str]:
-    return list(keys) + ["column_name"]
+def value_brackets(columns: Sequence[str], probs: Sequence[float]) -> Column:
+    """Aggregate for ``exact_quantiles``: for each column its number ``n`` of values and
+    ``edges``, a lower and an upper bound of each quantile. ``probs`` must ascend.
 
+    Columns of few values have their minimum and maximum as bounds.
+    """
+    points = [min(max(q + side * BRACKET_MARGIN, 0.0), 1.0) for q in probs for side in (-1, 1)]
+    found = []
+    for x in map(valid_number, columns):
+        edges = F.when(F.count(x) < APPROX_ACCURACY, F.array(*[F.min(x), F.max(x)] * len(probs)))
+        edges = edges.otherwise(F.percentile_approx(x, points, APPROX_ACCURACY))
+        found.append(F.struct(F.count(x).alias("n"), edges.alias("edges")))
+    return F.array(*found)
 
-def exact_quantiles(
-    values: DataFrame,
-    probs: Sequence[float],
-    keys: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    max_groups: int | None = None,
-) -> DataFrame:
-    """Exact interpolated quantiles.
 
-    ``values`` holds ``column_name``, ``value`` and optional grouping ``keys``.
-    Returns one row per (keys, column_name, q) with ``quantile``; groups with no
-    values give no rows.
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], brackets: Sequence[Row]) -> DataFrame:
+    """(column_name, quantiles) for each column with values; ``quantiles`` has one for each of ``probs``.
+
+    ``brackets`` is the result of ``value_brackets`` over the same rows.
     """
-    gk = _grouped_keys(keys)
-    counts = values.groupBy(*gk, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    stats = counts.groupBy(*gk).agg(
-        F.sum("cnt").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
-    )
-    # Buckets are equal-width on sign(v) * log(1 + |v|): the transform keeps the
-    # order, and a few far outliers no longer squeeze every other value into one bucket.
-    if max_groups is not None:
-        stats = F.broadcast(stats)
-    with_range = counts.join(stats, on=gk, how="inner")
+    placed = []
+    for name, bracket in zip(columns, brackets):
+        if not bracket.n:
+            continue
+        x = valid_number(name)
+        bucket, value = F.lit(2 * len(probs) * BRACKET_PARTS), F.lit(None).cast("double")
+        for k in reversed(range(len(probs))):
+            low, high = bracket.edges[2 * k : 2 * k + 2]
+            part = range_bucket(x, F.lit(low), F.lit(high), BRACKET_PARTS)
+            before, inside = x < low, x <= high
+            bucket = F.when(before, 2 * k * BRACKET_PARTS).when(inside, (2 * k + 1) * BRACKET_PARTS + part).otherwise(bucket)
+            value = F.when(before, None).when(inside, x).otherwise(value)
+        placed.append(F.struct(
+            F.lit(name).alias("column_name"), F.lit(bracket.n).cast("long").alias("n"),
+            F.when(x.isNotNull(), bucket).alias("bucket"), value.alias("value"),
+        ))
+    if not placed:
+        return df.sparkSession.createDataFrame([], "column_name string, quantiles array<double>")
+    keys = ["column_name", "n"]
+    counts = df.select(F.inline(F.array(*placed))).where("bucket IS NOT NULL")
+    counts = counts.groupBy(*keys, "bucket", "value").agg(F.count("*").alias("rows"))
     ranked = running_total(
-        with_range,
-        gk,
-        range_bucket(_spread(F.col("value")), _spread(F.col("lo")), _spread(F.col("hi")), buckets),
-        ["value"],
-        weight="cnt",
-        max_buckets=buckets,
-        max_groups=max_groups,
-    )
-    targets = stats.select(
-        *gk,
-        F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q"),
-        F.col("n"),
-    ).withColumn("pos", (F.col("n") - 1).cast("double") * F.col("q"))
-    targets = targets.withColumn("k_lo", F.floor("pos").cast("long")).withColumn(
-        "k_hi", F.ceil("pos").cast("long")
-    )
-    if max_groups is not None:
-        targets = F.broadcast(targets)
-    hit_lo = (F.col("cum_before") <= F.col("k_lo")) & (F.col("k_lo") < F.col("cum_through"))
-    hit_hi = (F.col("cum_before") <= F.col("k_hi")) & (F.col("k_hi") < F.col("cum_through"))
-    picked = ranked.select(*gk, "value", "cum_before", "cum_through").join(
-        targets, on=gk, how="inner"
-    ).where(hit_lo | hit_hi)
-    order_stats = picked.groupBy(*gk, "q", "pos", "k_lo").agg(
-        F.max(F.when(hit_lo, F.col("value"))).alias("v_lo"),
-        F.max(F.when(hit_hi, F.col("value"))).alias("v_hi"),
+        counts, keys, F.col("bucket"), ["value"], weight="rows",
+        max_buckets=(2 * len(probs) + 1) * BRACKET_PARTS, max_groups=len(columns),
     )
-    t = F.col("pos") - F.col("k_lo")
-    diff = F.col("v_hi") - F.col("v_lo")
-    lerp = F.when(t >= 0.5, F.col("v_hi") - diff * (F.lit(1.0) - t)).otherwise(F.col("v_lo") + diff * t)
-    return order_stats.select(*gk, "q", lerp.alias("quantile"))
 
+    def value_at(rank: Column) -> Column:
+        value = F.coalesce("value", F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+        return F.max(F.when((F.col("cum_before") <= rank) & (rank < F.col("cum_through")), value))
 
-def _spread(v):
-    return F.signum(v) * F.log1p(F.abs(v))
+    found = []
+    for q in probs:
+        position = (F.col("n") - 1) * F.lit(float(q))
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        t = position - F.floor(position)
+        found.append(F.when(t >= 0.5, high - (high - low) * (1 - t)).otherwise(low + (high - low) * t))
+    return ranked.groupBy(*keys).agg(F.array(*found).alias("quantiles")).drop("n")
 
 
 def approx_quantiles(
@@ -106,8 +96,9 @@ def approx_quantiles(
     keys: Sequence[str] = (),
     accuracy: int = APPROX_ACCURACY,
 ) -> DataFrame:
-    """Quantiles from Spark's mergeable percentile sketch (rank error about 1/accuracy)."""
-    gk = _grouped_keys(keys)
+    """Quantiles of ``value`` by ``keys`` and ``column_name``, from Spark's mergeable
+    percentile sketch (rank error about 1/accuracy)."""
+    gk = [*keys, "column_name"]
     sketch = values.groupBy(*gk).agg(
         F.percentile_approx("value", [float(q) for q in probs], accuracy).alias("_qs")
     )
@@ -115,12 +106,3 @@ def approx_quantiles(
     return sketch.select(*gk, F.posexplode("_qs").alias("_i", "quantile")).select(
         *gk, F.element_at(probs_arr, F.col("_i") + 1).alias("q"), "quantile"
     )
-
-
-def quantile_columns(quantiles: DataFrame, names: Mapping[float, str], keys: Sequence[str] = ()) -> DataFrame:
-    """Pivot (keys, column_name, q, quantile) into one column per quantile."""
-    gk = _grouped_keys(keys)
-    return quantiles.groupBy(*gk).agg(*[
-        F.max(F.when(F.col("q") == F.lit(float(q)), F.col("quantile"))).alias(name)
-        for q, name in names.items()
-    ])

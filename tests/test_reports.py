@@ -128,3 +128,30 @@ def test_exact_quantiles_with_far_outliers(spark):
     assert row.q25 == round(float(np.percentile(xs, 25)), 3)
     assert row.q50 == round(float(np.percentile(xs, 50)), 3)
     assert row.q75 == round(float(np.percentile(xs, 75)), 3)
+
+
+def test_exact_quantiles_of_large_crowded_and_empty_columns(spark):
+    import numpy as np
+
+    from cohortlens.operators.describe import describe
+
+    crowded = F.when(F.col("id") % 3 > 0, 7.5).otherwise(F.col("id") % 20)
+    df = spark.range(0, 60_011, 1, 16).select(
+        F.exp(F.randn(5) * 9).alias("wide"), crowded.alias("crowded"), F.lit(None).cast("double").alias("empty"),
+        F.when(F.col("id") % 2 == 0, float("nan")).otherwise(-F.col("id")).alias("falling"),
+    )
+    df = df.checkpoint()
+    found = {row.column_name: row for row in describe(df, df.columns, digits=6).collect()}
+    for name in ("wide", "crowded", "falling"):
+        values = np.array([row[0] for row in df.select(name).where(~F.isnan(name)).collect()])
+        expected = np.percentile(values, [25, 50, 75])
+        assert np.allclose([found[name].q25, found[name].q50, found[name].q75], expected, rtol=1e-9, atol=1e-6)
+        assert found[name]["count"] == len(values)
+    assert tuple(found["empty"])[1:] == (0, *[None] * 7)
+
+
+def test_quartiles_take_one_more_scan(spark, small_dir):
+    found = quality.summary_stats(spark, small_dir)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 3  # one for each survey
