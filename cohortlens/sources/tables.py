@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from cohortlens.sources.csv_lines import read_csv
+
 ADULT_SURVEY_DDL = (
     "response_id bigint, year int, state string, age_group string, gender string, "
     "poor_mental_health_days int, sleep_hours double, physical_activity_days int, "
@@ -67,8 +69,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     ``fmt`` is "parquet" (one ``<name>.parquet`` file or folder) or "csv" (a
     ``<name>.csv`` file or folder of CSV parts with a header line). CSV exports
     need the fixed schema: empty fields and the text NaN become null. Free-text
-    fields may hold quoted line breaks, so CSV files are parsed whole (one task
-    per file); deliver large CSV exports as many files.
+    fields may hold quoted line breaks; large files are still shared by many tasks.
     """
     reader = spark.read
     if name in RAW_SCHEMAS:
@@ -79,10 +80,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
         # Doubles are read as text and cast, which accepts NaN in any letter case.
         fields = [item.strip().split(" ", 1) for item in RAW_SCHEMAS[name].split(",")]
         text_ddl = ", ".join(f"{c} {'string' if t == 'double' else t}" for c, t in fields)
-        raw = spark.read.schema(text_ddl).options(
-            header="true", mode="FAILFAST", multiLine="true", escape='"',
-            ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-        ).csv(table_path(data_dir, name, "csv"))
+        raw = read_csv(spark, table_path(data_dir, name, "csv"), text_ddl)
         typed = raw.select(*[F.col(c).cast(t).alias(c) if t == "double" else F.col(c) for c, t in fields])
         return without_nan(typed)
     return without_nan(reader.parquet(table_path(data_dir, name)))
