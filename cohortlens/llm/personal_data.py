@@ -3,8 +3,8 @@
 Patterns find well-formed addresses and numbers. What they miss, such as a number
 repeated without its prefix, looks like nothing on its own but like data found
 elsewhere in the text. The field labels tokens as private or not. Neighbouring tokens
-share a potential, and so do distant tokens that are the same or have the same
-digits; loopy message passing then brings the labels of a document in line.
+share a potential, and so do distant tokens that are the same or end with the same
+digits, as a phone number does with and without its area code; loopy message passing then brings the labels of a document in line.
 
 Weights are learned from the patterns' own findings in a bounded number of texts:
 token features by logistic regression, potentials from how often such pairs agree.
@@ -30,6 +30,7 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+LOCAL_DIGITS = 7  # what a number keeps when it is written without its country and area codes
 EDGE = "()[]{}<>\"'.,;:!?*#$%&|"
 
 Span = tuple[str, int, int]
@@ -97,7 +98,7 @@ def read_tokens(text: str) -> Tokens:
     skip = []
     for i, word in enumerate(words):
         digits = re.sub("[^0-9]", "", word)
-        for key in {word.lower(), digits if len(digits) >= 6 else word.lower()}:
+        for key in {word.lower(), digits[-LOCAL_DIGITS:] if len(digits) >= 6 else word.lower()}:
             if key in last:
                 skip.append((last[key], i))
             last[key] = i

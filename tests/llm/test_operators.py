@@ -238,6 +238,25 @@ def test_repeated_numbers_are_learned_wherever_they_are(spark):
     assert by_id(personal_data.redact_texts(table))[4000].text == "Call <phone> today. Later: <phone>, not 2024."
 
 
+def test_messages_between_like_tokens_find_numbers_written_otherwise():
+    """Made-up phone numbers, later without their area code, and part numbers that look like them."""
+    from dataclasses import replace
+
+    draw = random.Random(8)
+    number = lambda: (draw.randint(200, 999), draw.randint(200, 999), draw.randint(1000, 9999))
+    texts = [f"Part {a}-{b}-{c} fits, so does {b}-{c}." for a, b, c in (number() for _ in range(300))]
+    texts += ["Call +1 ({0}) {1}-{2} or +1 ({0}) {1}-{2}.".format(*number()) for _ in range(200)]
+    model = personal_data.learn(texts)
+    silent = replace(model, chain=0.0, skip=0.0)
+    hits = {"model": 0, "silent": 0}
+    for a, b, c in (number() for _ in range(100)):
+        text = f"Call +1 ({a}) {b}-{c} today. Later: {a}-{b}-{c}, not part 389-{b}-1234."
+        wanted = [("phone", text.index("Later: ") + 7, text.index(", not"))]
+        hits["model"] += personal_data.find(text, model)[1] == wanted
+        hits["silent"] += personal_data.find(text, silent)[1] == wanted
+    assert hits["model"] >= 95 and hits["silent"] <= 5
+
+
 def test_secrets_in_nested_layers(docs):
     import base64
     import zlib
