@@ -116,6 +116,23 @@ def test_auc_matches_brute_force(spark):
     assert roc_auc(df.where("label = 1")).collect()[0].roc_auc is None
 
 
+def test_a_fit_reads_each_profile_once_in_few_tasks(spark, small_dir):
+    from cohortlens.operators.models import fit_candidate, merged_profiles, profiles_of, score
+
+    rows = training.imputed_rows(spark, small_dir).withColumn("fold", F.col("record_id") % 5).cache()
+    whole, by_fold = profiles_of(rows), profiles_of(rows, "fold").repartition(40)
+    merged = merged_profiles(by_fold)
+    assert merged.count() == whole.count() < by_fold.count()
+    assert merged.agg(F.sum("n")).first()[0] == rows.count()
+    assert merged.rdd.getNumPartitions() == 1
+    # Samples are drawn from the merged profiles, so how they came does not change the model.
+    first, second = (
+        {(r.record_id, r.probability) for r in score(fit_candidate("random_forest", p), rows.limit(500)).collect()}
+        for p in (whole, by_fold)
+    )
+    assert first == second
+
+
 def test_training_job_laws(spark, small_dir):
     board = {r.model: r for r in training.train_and_select_model(spark, small_dir).collect()}
     assert set(board) == set(P.CANDIDATES)
