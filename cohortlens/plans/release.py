@@ -14,6 +14,8 @@ from cohortlens.sources.storage import checkpointed, new_version, output_dir, pu
 GROUP = ["year", "country", "region", "age_group", "gender"]
 #: Columns given up for small groups, in this order.
 COARSENED = ["region", "gender", "age_group", "year"]
+#: So many groups can be sent to every task.
+GROUPS_SENT = 200_000
 RELEASED = ["year", "country", "region", *[c for c in P.UNIFIED_COLUMNS if c not in ("record_id", "year", "country", "source")]]
 
 
@@ -27,16 +29,28 @@ def hide_small_groups(rows: DataFrame, k: int = 5) -> DataFrame:
     A group has the same year, country, region, age group and gender, null being a value
     of its own. Where it holds fewer persons, region, gender, age group and year are set
     to null, one after another, and then its rows are left out. Copies of a row count as
-    one person. Only the distinct persons of each group are worked on, and rows then take
-    over what became of their group.
+    one person.
+
+    Most groups are far above ``k``, which shows without comparing persons: each person
+    sets one of 64 marks of the group, so it holds at least as many persons as marks.
+    Groups only lose rows while they are small, so these stay as they are. Only persons of
+    the other groups are told apart and counted.
     """
-    persons = checkpointed(rows.select(
+    mark = F.expr("shiftleft(1L, cast(pmod(xxhash64(source, record_id), 64) AS int))")
+    groups = checkpointed(rows.groupBy(*GROUP).agg((F.bit_count(F.bit_or(mark)) >= k).alias("large")))
+    few = groups.count() <= GROUPS_SENT
+
+    def sent(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if few else table
+
+    large, others = groups.where("large").select(*GROUP), groups.where("NOT large").select(*GROUP)
+    persons = checkpointed(rows.alias("r").join(sent(others).alias("o"), _same(GROUP, "r", "o"), "left_semi").select(
         "source", "record_id", F.struct(*GROUP).alias("first"), *GROUP
     ).distinct())
 
     def small(now: DataFrame) -> DataFrame:
         held = now.select("source", "record_id", *GROUP).distinct().groupBy(*GROUP).count()
-        return held.where(F.col("count") < k)
+        return held.where(F.col("count") < k).alias("h").join(large.alias("l"), _same(GROUP, "h", "l"), "left_anti")
 
     for column in COARSENED:
         joined = persons.alias("p").join(small(persons).alias("s"), _same(GROUP, "p", "s"), "left")
@@ -45,9 +59,10 @@ def hide_small_groups(rows: DataFrame, k: int = 5) -> DataFrame:
             "p.source", "p.record_id", "p.first", *[kept if c == column else F.col(f"p.{c}") for c in GROUP]
         ))
     safe = persons.alias("p").join(small(persons).alias("s"), _same(GROUP, "p", "s"), "left_anti")
-    groups = safe.select(*[F.col(f"first.{c}").alias(f"old_{c}") for c in GROUP], *GROUP).distinct()
+    became = safe.select(*[F.col(f"first.{c}").alias(f"old_{c}") for c in GROUP], *GROUP).distinct().union(
+        large.select(*[F.col(c).alias(f"old_{c}") for c in GROUP], *GROUP))
     match = reduce(Column.__and__, [F.col(f"r.{c}").eqNullSafe(F.col(f"g.old_{c}")) for c in GROUP])
-    return rows.alias("r").join(groups.alias("g"), match).select(
+    return rows.alias("r").join(sent(became).alias("g"), match).select(
         *[F.col(f"{'g' if c in GROUP else 'r'}.{c}").alias(c) for c in RELEASED]
     )
 

@@ -116,3 +116,23 @@ def test_release_replaces_the_earlier_one(spark, small_dir, tmp_path):
     found = release.public_release_table(spark, small_dir, out_dir=str(tmp_path))
     assert found.columns == release.RELEASED
     assert found.groupBy(*release.GROUP).count().where("count < 5").count() == 0
+
+
+def test_release_shuffles_no_rows_of_large_groups(spark, monkeypatch):
+    base = spark.range(400).select(
+        F.lit("S").alias("source"), F.col("id").alias("record_id"), F.lit(2020).alias("year"), F.lit("C").alias("country"),
+        F.when(F.col("id") < 390, "R").otherwise(F.col("id").cast("string")).alias("region"), F.lit("A").alias("age_group"),
+        F.when(F.col("id") % 2 == 0, "F").alias("gender"))
+    full = base.select("*", *[F.lit(0).alias(c) for c in P.UNIFIED_COLUMNS if c not in base.columns])
+    joins, found = [], []
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for sent in (release.GROUPS_SENT, 0):
+            monkeypatch.setattr(release, "GROUPS_SENT", sent)
+            released = release.hide_small_groups(full)
+            joins.append("BroadcastHashJoin" in released._jdf.queryExecution().executedPlan().toString())
+            found.append(sorted(map(str, released.collect())))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert joins == [True, False]
+    assert found[0] == found[1] and len(found[0]) == 400
