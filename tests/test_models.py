@@ -238,3 +238,18 @@ def test_positions_cover_each_label_once_with_a_large_copy_group(spark):
     again = stratified_split(df.repartition(4), "label", ["record_id", "x", "label"], 42, 0.2)
     key = ["record_id", "label", "x", "split"]
     assert sorted(map(tuple, split.select(*key).collect())) == sorted(map(tuple, again.select(*key).collect()))
+
+
+def test_boosting_is_fitted_before_the_other_candidates(spark, small_dir, monkeypatch, tmp_path):
+    fitted = []
+
+    def fit(name, profiles, subsets):
+        fitted.append(name)
+        if name != "gradient_boosting":
+            raise InterruptedError("the order is known")
+        return [None] * len(subsets)
+
+    monkeypatch.setattr(training, "fit_to_each", fit)
+    with pytest.raises(InterruptedError):
+        training.train_and_select_model(spark, small_dir, out_dir=str(tmp_path / "run"))
+    assert fitted[0] == "gradient_boosting" and len(fitted) == 3
