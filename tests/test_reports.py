@@ -155,3 +155,14 @@ def test_quartiles_take_one_more_scan(spark, small_dir):
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("FileScan parquet") == 3  # one for each survey
+
+
+def test_rows_that_fall_alike_are_taken_apart_once(spark):
+    from cohortlens.operators.quantiles import exact_quantiles, value_brackets
+
+    df = spark.range(0, 40_000, 1, 4).select((F.col("id") % 2).alias("a"), (F.col("id") % 4).alias("b")).checkpoint()
+    probs = [0.25, 0.5, 0.75]
+    found = exact_quantiles(df, ["a", "b"], probs, df.agg(value_brackets(["a", "b"], probs).alias("x")).first().x)
+    assert {r.column_name: r.quantiles for r in found.collect()} == {"a": [0.0, 0.5, 1.0], "b": [0.75, 1.5, 2.25]}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.rindex("Generate inline"):]  # below it, rows are already counted
