@@ -253,3 +253,17 @@ def test_boosting_is_fitted_before_the_other_candidates(spark, small_dir, monkey
     with pytest.raises(InterruptedError):
         training.train_and_select_model(spark, small_dir, out_dir=str(tmp_path / "run"))
     assert fitted[0] == "gradient_boosting" and len(fitted) == 3
+
+
+def test_regressions_of_several_subsets_share_merged_profiles(spark, small_dir, monkeypatch):
+    from cohortlens.operators import models
+
+    merged, merge = [], models.merged_profiles
+    monkeypatch.setattr(models, "merged_profiles", lambda *args: merged.append(merge(*args)) or merged[-1])
+    rows = training.imputed_rows(spark, small_dir).withColumn("fold", F.col("record_id") % 5).cache()
+    profiles = models.profiles_of(rows, "fold").cache()
+    together = models.fit_to_each("logistic_regression", profiles, [F.lit(True), F.col("fold") != 1])
+    assert len(merged) == 1
+    alone = models.fit_candidate("logistic_regression", profiles.where("fold != 1"))
+    first, second = (m.stages[-1].coefficients.toArray() for m in (together[1], alone))
+    assert first == pytest.approx(second, rel=1e-6)
